@@ -197,12 +197,15 @@ def flag_censored_visits(cohort: DataFrame, patients: DataFrame, admissions: Dat
 def build_cohort(patients: DataFrame, admissions: DataFrame, icustays: DataFrame, *,
                  grain: str, task: str, gap_days: int = 30, long_stay_days: float = 3,
                  disease_admissions: DataFrame | None = None,
-                 disease_before_label: bool = False) -> tuple[DataFrame, DataFrame]:
+                 disease_before_label: bool = False,
+                 materialize_visits=None) -> tuple[DataFrame, DataFrame]:
     """Raw tables -> (labelled cohort, set-aside visits) for one grain and task.
 
     ``disease_admissions`` (one ``hadm_id`` column) restricts the cohort to
     admissions carrying a disease: before labelling for the phenotype task (the
     readmission must carry it too), after labelling otherwise.
+    ``materialize_visits``, when given, stores the labelled-to-be visits first,
+    since the readmission label reads them several times.
     """
     check_grain(grain)
     check_task(task)
@@ -220,6 +223,8 @@ def build_cohort(patients: DataFrame, admissions: DataFrame, icustays: DataFrame
         labelled = label_long_stay(valid, long_stay_days)
         columns = COHORT_COLUMNS + ["label"]
     else:
+        if materialize_visits is not None:
+            valid = materialize_visits(valid)
         labelled = label_readmission(valid, gap_days)
         columns = COHORT_COLUMNS + ["label"]
     if disease_admissions is not None and not (disease_before_label or task == "phenotype"):

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from cohortkit.plans import cohorts
+from cohortkit.plans import cohorts, extracts, feature_jobs, series_jobs
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
@@ -23,6 +23,55 @@ JOBS = {
     "prior_visit_count": cohorts.prior_visit_count_job,
     "anchor_years": cohorts.anchor_years_job,
     "scan_code_maps": cohorts.scan_code_maps_job,
+    "assign_events_to_visits": extracts.assign_events_to_visits_job,
+    "elapsed_hours": extracts.elapsed_hours_job,
+    "extract_chart_events": extracts.extract_chart_events_job,
+    "extract_infusions": extracts.extract_infusions_job,
+    "extract_hosp_procedures": extracts.extract_hosp_procedures_job,
+    "extract_diagnoses": extracts.extract_diagnoses_job,
+    "extract_labs": extracts.extract_labs_job,
+    "extract_prescriptions": extracts.extract_prescriptions_job,
+    "normalize_ndc": extracts.normalize_ndc_job,
+    "map_ndc_to_generic": extracts.map_ndc_to_generic_job,
+    "normalize_drug_name": extracts.normalize_drug_name_job,
+    "coerce_dose": extracts.coerce_dose_job,
+    "extract_drug_classes": extracts.extract_drug_classes_job,
+    "map_hyphenated_ndc": extracts.map_hyphenated_ndc_job,
+    "dominant_unit_filter": extracts.dominant_unit_filter_job,
+    "outlier_bounds": extracts.outlier_bounds_job,
+    "outlier_bounds_approx": extracts.outlier_bounds_approx_job,
+    "outlier_clip": extracts.outlier_clip_job,
+    "outlier_remove": extracts.outlier_remove_job,
+    "event_profile": extracts.event_profile_job,
+    "feature_frequency": extracts.feature_frequency_job,
+    "feature_missingness": extracts.feature_missingness_job,
+    "top_k_features": extracts.top_k_features_job,
+    "filter_by_feature_list": extracts.filter_by_feature_list_job,
+    "pivot_events": extracts.pivot_events_job,
+    "filter_events_in_stay": series_jobs.filter_events_in_stay_job,
+    "clip_intervals_to_stay": series_jobs.clip_intervals_to_stay_job,
+    "window_first_hours": series_jobs.window_first_hours_job,
+    "window_first_hours_with_gap": series_jobs.window_first_hours_with_gap_job,
+    "window_last_hours": series_jobs.window_last_hours_job,
+    "bucket_measurements": series_jobs.bucket_measurements_job,
+    "bucket_medications": series_jobs.bucket_medications_job,
+    "bucket_presence": series_jobs.bucket_presence_job,
+    "densify_time_grid": series_jobs.densify_time_grid_job,
+    "impute_series": series_jobs.impute_series_job,
+    "observation_mask": series_jobs.observation_mask_job,
+    "medication_exposure": series_jobs.medication_exposure_job,
+    "collapse_time": series_jobs.collapse_time_job,
+    "sequence_size_stats": series_jobs.sequence_size_stats_job,
+    "build_vocabularies": feature_jobs.build_vocabularies_job,
+    "dynamic_matrix": feature_jobs.dynamic_matrix_job,
+    "flatten_time": feature_jobs.flatten_time_job,
+    "diagnosis_multi_hot": feature_jobs.diagnosis_multi_hot_job,
+    "visit_records": feature_jobs.visit_records_job,
+    "one_hot_encode": feature_jobs.one_hot_encode_job,
+    "assemble_feature_table": feature_jobs.assemble_feature_table_job,
+    "pivot_multilabel": feature_jobs.pivot_multilabel_job,
+    "export_xy": feature_jobs.export_xy_job,
+    "sink_visit_tables": feature_jobs.sink_visit_tables_job,
 }
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.operators import codes, cohort, events
 from cohortkit.operators.ordering import with_file_order
-from cohortkit.session import apply_job_settings, output_dir
+from cohortkit.session import apply_job_settings, materialize, output_dir
 from cohortkit.sources.tables import Tables
 
 
@@ -27,6 +27,10 @@ class JobContext:
             self._memo[key] = build()
         return self._memo[key]
 
+    def stage(self, key: tuple, build):
+        """Like ``memo`` but the table is materialized once it is built."""
+        return self.memo(key, lambda: materialize(build()))
+
     def table(self, name: str) -> DataFrame:
         return self.tables.get(name)
 
@@ -50,36 +54,36 @@ class JobContext:
             if disease is not None:
                 diseased = codes.disease_admissions(self.table("diagnoses_icd"), self.icd_map(),
                                                     cohort.disease_root(disease))
-            return cohort.build_cohort(self.table("patients"), self.table("admissions"),
-                                       self.table("icustays"), grain=grain, task=task,
-                                       gap_days=gap_days, long_stay_days=long_stay_days,
-                                       disease_admissions=diseased,
-                                       disease_before_label=disease_before_label)
+            built, invalid = cohort.build_cohort(
+                self.table("patients"), self.table("admissions"), self.table("icustays"), grain=grain,
+                task=task, gap_days=gap_days, long_stay_days=long_stay_days, disease_admissions=diseased,
+                disease_before_label=disease_before_label, materialize_visits=materialize)
+            return materialize(built), invalid
         return self.memo(key, build)
 
     # Extracted modalities, each over the mortality cohort of its grain.
     def chart_events(self) -> DataFrame:
-        return self.memo(("chart",), lambda: events.extract_chart_events(
+        return self.stage(("chart",), lambda: events.extract_chart_events(
             self.table("chartevents"), self.cohort("icu")))
 
     def infusions(self) -> DataFrame:
-        return self.memo(("infusions",), lambda: events.extract_infusions(
+        return self.stage(("infusions",), lambda: events.extract_infusions(
             self.table("inputevents"), self.cohort("icu")))
 
     def labs(self) -> DataFrame:
-        return self.memo(("labs",), lambda: events.extract_labs(
+        return self.stage(("labs",), lambda: events.extract_labs(
             self.table("labevents"), self.table("admissions"), self.cohort("hosp")))
 
     def prescriptions(self, naming: str = "generic") -> DataFrame:
-        return self.memo(("rx", naming), lambda: events.extract_prescriptions(
+        return self.stage(("rx", naming), lambda: events.extract_prescriptions(
             self.table("prescriptions"), self.ndc_map(), self.cohort("hosp"), naming))
 
     def hosp_procedures(self, version: str = "all") -> DataFrame:
-        return self.memo(("proc", version), lambda: events.extract_hosp_procedures(
+        return self.stage(("proc", version), lambda: events.extract_hosp_procedures(
             self.table("procedures_icd"), self.cohort("hosp"), version))
 
     def diagnoses(self, grain: str = "icu") -> DataFrame:
-        return self.memo(("diag", grain), lambda: events.extract_diagnoses(
+        return self.stage(("diag", grain), lambda: events.extract_diagnoses(
             self.table("diagnoses_icd"), self.cohort(grain), self.icd_map()))
 
     def output_dir(self, job: str) -> str:

@@ -64,3 +64,14 @@ def output_dir(spark: SparkSession, job: str) -> str:
     base = spark.conf.get("spark.cohortkit.outputDir", None) or os.path.join(
         shared_dir(spark), "cohortkit-output")
     return os.path.join(base, f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Used for stage tables read by several later steps (cohorts, extracted
+    events, vocabularies): they are computed once, and a lost executor
+    re-reads the stored copy instead of replaying the whole lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
