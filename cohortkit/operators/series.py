@@ -66,9 +66,10 @@ def densify(cells: DataFrame, length: int, values: Sequence[str], keys: Sequence
     then the grid is generated by ``sequence`` and looked up, so no join and no
     second shuffle are needed.
     """
-    inside = cells.where((F.col("t") >= 0) & (F.col("t") < length))
-    packed = inside.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("t"), F.struct(*values)))).alias("__cells"))
+    inside = (F.col("t") >= 0) & (F.col("t") < length)
+    # Every observed series gets a grid, even one whose cells all fall past it.
+    packed = cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(
+        F.when(inside, F.struct(F.col("t"), F.struct(*values))))).alias("__cells"))
     grid = packed.select(*keys, "__cells", F.explode(F.sequence(F.lit(0), F.lit(length - 1))).alias("t"))
     cell = F.col("__cells")[F.col("t")]
     return grid.select(*keys, "t", *[cell.getField(v).alias(v) for v in values])

@@ -77,7 +77,9 @@ JOBS = {
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL (DuckDB dialect, tables as views by name) per job."""
-    out = {}
+    from cohortkit.plans.reference_sql import REFERENCE_SQL
+
+    out = dict(REFERENCE_SQL)
     for fname in sorted(os.listdir(SQL_DIR)):
         if fname.endswith(".sql"):
             with open(os.path.join(SQL_DIR, fname)) as fh:
