@@ -44,22 +44,26 @@ SAMPLE_PER_SLICE = 40
 def _slice_column(df: DataFrame, keys: Sequence[Column], num_slices: int) -> Column:
     """A deterministic slice number, monotone in ``keys`` order.
 
-    Cut points come from a small seeded sample of the keys, sorted by Spark
-    and brought to the driver (at most about ``SAMPLE_PER_SLICE`` rows per
-    slice).  The slice is then a literal binary search over those points, so
-    every branch of a plan, and every recomputation after a lost executor,
-    assigns the same slice to the same row.
+    Cut points come from a hash-chosen sample of the keys, sorted by Spark
+    and brought to the driver (``SAMPLE_PER_SLICE`` rows per slice).  The
+    slice is then a literal binary search over those points, so every branch
+    of a plan, and every recomputation after a lost executor, assigns the
+    same slice to the same row.
     """
     named = [k.alias(f"__key{i}") for i, k in enumerate(keys)]
     key_frame = df.select(*named)
-    n = key_frame.count()
-    if n <= SAMPLE_PER_SLICE or num_slices <= 1:
-        return F.lit(0)
-    fraction = min(1.0, SAMPLE_PER_SLICE * num_slices / n)
     names = [f"__key{i}" for i in range(len(keys))]
-    sample = key_frame.sample(False, fraction, seed=20240).orderBy(*names).collect()
-    if len(sample) < 2:
+    if num_slices <= 1:
         return F.lit(0)
+    # The rows with the smallest key hashes form a uniform sample of a fixed
+    # size; orderBy + limit keeps only that many rows per task.
+    size = SAMPLE_PER_SLICE * num_slices
+    sample = (key_frame.orderBy(F.xxhash64(*names)).limit(size).orderBy(*names).collect())
+    if len(sample) < 2 * num_slices:
+        # Small input: a few slices of the whole table are enough.
+        num_slices = max(1, len(sample) // SAMPLE_PER_SLICE)
+        if num_slices <= 1:
+            return F.lit(0)
     types = [f.dataType for f in key_frame.schema.fields]
     cuts = []
     for i in range(1, num_slices):
@@ -85,7 +89,8 @@ def running_sums(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[
                  sums: dict[str, Column], num_slices: int | None = None) -> DataFrame:
     """Add inclusive running sums within each ``partition_by`` group.
 
-    ``order_by`` should make rows unique within a group (add an id last), so
+    ``order_by`` holds ascending expressions (negate a number to sort it
+    descending) and should make rows unique within a group (add an id last), so
     that ties never decide a total and any group can be cut into slices.
     Each entry of ``sums`` maps an output column to the value summed.
     """
@@ -103,7 +108,8 @@ def running_sums(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[
                 .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select("__slice", *part, *[
         F.coalesce(F.sum(f"__t_{a}").over(before_w), F.lit(0)).alias(f"__o_{a}") for a in values])
-    joined = local.join(bounded_broadcast(offsets), on=["__slice", *part], how="inner")
+    # One row per (slice, group): AQE broadcasts it when its measured size allows.
+    joined = local.join(offsets, on=["__slice", *part], how="inner")
     return joined.select(*df.columns, *[
         (F.col(f"__o_{alias}") + F.col(f"__l_{alias}")).alias(name)
         for name, alias in zip(sums, values)])

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import os
 
-from cohortkit.plans import cohorts, extracts, feature_jobs, series_jobs
+from cohortkit.plans import (cohorts, dataset_jobs, extracts, feature_jobs, ingest_jobs, learning_jobs,
+                             series_jobs, stream_jobs)
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
@@ -72,6 +73,35 @@ JOBS = {
     "pivot_multilabel": feature_jobs.pivot_multilabel_job,
     "export_xy": feature_jobs.export_xy_job,
     "sink_visit_tables": feature_jobs.sink_visit_tables_job,
+    "scan_samples": learning_jobs.scan_samples_job,
+    "site_label_balance": learning_jobs.site_label_balance_job,
+    "sample_cohort": learning_jobs.sample_cohort_job,
+    "oversample_minority": learning_jobs.oversample_minority_job,
+    "split_train_test": learning_jobs.split_train_test_job,
+    "split_site_validation": learning_jobs.split_site_validation_job,
+    "partition_iid": learning_jobs.partition_iid_job,
+    "partition_natural": learning_jobs.partition_natural_job,
+    "partition_dirichlet": learning_jobs.partition_dirichlet_job,
+    "fit_scaler": learning_jobs.fit_scaler_job,
+    "standardize": learning_jobs.standardize_job,
+    "score_samples": learning_jobs.score_samples_job,
+    "binary_metrics": learning_jobs.binary_metrics_job,
+    "auroc": learning_jobs.auroc_job,
+    "auroc_approx": learning_jobs.auroc_approx_job,
+    "aggregate_site_metrics": learning_jobs.aggregate_site_metrics_job,
+    "average_parameters": learning_jobs.average_parameters_job,
+    "train_per_site": learning_jobs.train_per_site_job,
+    "train_shared": learning_jobs.train_shared_job,
+    "train_personalized": learning_jobs.train_personalized_job,
+    "train_local_only": learning_jobs.train_local_only_job,
+    "resume_training": learning_jobs.resume_training_job,
+    "sink_model_params": learning_jobs.sink_model_params_job,
+    "sink_round_metrics": learning_jobs.sink_round_metrics_job,
+    "learning_curve": learning_jobs.learning_curve_job,
+    "lab_hourly_stream": stream_jobs.lab_hourly_stream_job,
+    "ingest_clinical_tables": ingest_jobs.ingest_clinical_tables_job,
+    "build_icu_dataset": dataset_jobs.build_icu_dataset_job,
+    "build_hosp_dataset": dataset_jobs.build_hosp_dataset_job,
 }
 
 
