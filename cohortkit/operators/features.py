@@ -165,21 +165,23 @@ def assemble_feature_table(visits: DataFrame, summaries: DataFrame, summary_name
         F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("__s"))
     code_sets = codes.groupBy("visit_id").agg(F.collect_set("feature").alias("__codes"))
     joined = visits.join(summary_maps, "visit_id", "left").join(code_sets, "visit_id", "left")
-    keys: list[Column] = []
-    vals: list[Column] = []
-    for n in summary_names:
-        keys.append(F.lit(n))
-        vals.append(F.coalesce(F.col("__s")[n], F.lit(0.0)))
-    for c in code_vocab:
-        keys.append(F.lit(f"DIAG_{c}"))
-        vals.append(F.coalesce(F.array_contains("__codes", F.lit(c)), F.lit(False)).cast("double"))
-    for col, lvs in levels.items():
-        for lv in lvs:
-            keys.append(F.lit(f"{col}_{lv}"))
-            vals.append(F.col(col).eqNullSafe(F.lit(lv)).cast("double"))
-    keys.append(F.lit("age"))
-    vals.append(F.coalesce(F.col("age").cast("double"), F.lit(0.0)))
-    features = F.map_from_arrays(F.array(*keys), F.array(*[F.coalesce(v.cast("double"), F.lit(0.0)) for v in vals]))
+    # Names are literal arrays and values come from one transform each, so the
+    # expression stays the same size however large the vocabularies grow.
+    summary_names = list(summary_names)
+    code_vocab = list(code_vocab)
+    names_arr = F.array(*[F.lit(n) for n in summary_names]).cast("array<string>")
+    codes_arr = F.array(*[F.lit(c) for c in code_vocab]).cast("array<string>")
+    summary_vals = F.transform(names_arr, lambda n: F.coalesce(F.col("__s")[n], F.lit(0.0)).cast("double"))
+    code_vals = F.transform(codes_arr, lambda c: F.coalesce(
+        F.array_contains(F.coalesce(F.col("__codes"), F.array().cast("array<string>")), c), F.lit(False)
+    ).cast("double"))
+    level_keys = [f"{col}_{lv}" for col, lvs in levels.items() for lv in lvs]
+    level_vals = [F.col(col).eqNullSafe(F.lit(lv)).cast("double") for col, lvs in levels.items() for lv in lvs]
+    keys = F.concat(names_arr, F.transform(codes_arr, lambda c: F.concat(F.lit("DIAG_"), c)),
+                    F.array(*[F.lit(k) for k in level_keys], F.lit("age")).cast("array<string>"))
+    vals = F.concat(summary_vals, code_vals,
+                    F.array(*level_vals, F.coalesce(F.col("age").cast("double"), F.lit(0.0))).cast("array<double>"))
+    features = F.map_from_arrays(keys, vals)
     return joined.select("visit_id", features.alias("features"), "label")
 
 

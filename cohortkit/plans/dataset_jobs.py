@@ -27,13 +27,16 @@ def build_icu_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None
     diag_vocab = features.vocabulary_list(b.icu_vocab(), "DIAG")
     code_sets = b.ctx.diagnoses("icu").groupBy("visit_id").agg(F.collect_set("feature").alias("__codes"))
     levels = features.category_levels(cohort, DEMOGRAPHICS)
-    static = [F.coalesce(F.array_contains("__codes", F.lit(c)), F.lit(False)).cast("double") for c in diag_vocab]
+    codes_arr = F.array(*[F.lit(c) for c in diag_vocab]).cast("array<string>")
+    static = F.transform(codes_arr, lambda c: F.coalesce(
+        F.array_contains(F.coalesce(F.col("__codes"), F.array().cast("array<string>")), c), F.lit(False)
+    ).cast("double"))
     demo = [F.col(c).eqNullSafe(F.lit(lv)).cast("double") for c, lvs in levels.items() for lv in lvs]
     table = (visits.join(dynamic, "visit_id", "left").join(code_sets, "visit_id", "left")
              .select("visit_id", "label", F.concat(
-                 F.coalesce("values", F.array().cast("array<double>")),
-                 F.array(*static) if static else F.array().cast("array<double>"),
-                 F.array(F.coalesce(F.col("age").cast("double"), F.lit(0.0)), *demo)).alias("features")))
+                 F.coalesce("values", F.array().cast("array<double>")), static,
+                 F.array(F.coalesce(F.col("age").cast("double"), F.lit(0.0)), *demo).cast("array<double>")
+             ).alias("features")))
     columns = (features.flatten_column_names(names, b.icu_T) + [f"DIAG_{c}" for c in diag_vocab] + ["age"]
                + [f"{c}_{lv}" for c, lvs in levels.items() for lv in lvs])
     spark.createDataFrame(list(enumerate(columns)), "position int, name string").coalesce(1).write.mode(

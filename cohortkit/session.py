@@ -22,7 +22,8 @@ JOB_SETTINGS = {
 def build_session(master: str | None = None, app_name: str = "cohortkit",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the job settings applied."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
@@ -67,11 +68,14 @@ def output_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     Used for stage tables read by several later steps (cohorts, extracted
-    events, vocabularies): they are computed once, and a lost executor
-    re-reads the stored copy instead of replaying the whole lineage.
+    events, vocabularies): they are computed once, later steps start from
+    stored data with real size statistics, and a lost executor re-reads the
+    stored copy instead of replaying the whole lineage.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(shared_dir(spark), "cohortkit-stages", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
