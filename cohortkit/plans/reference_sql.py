@@ -209,3 +209,262 @@ REFERENCE_SQL = {
     "feature_missingness": FEATURE_MISSINGNESS,
     "top_k_features": TOP_K_FEATURES,
 }
+
+
+# ----------------------------------------------------------------------------
+# Windows and series (ICU: W = 24, b = 1, T = 24; hospital: W = 72, b = 24, T = 3)
+
+ICU_STAY_HOURS = f"SELECT visit_id, {hours('admit_ts', 'disch_ts')} AS los_hours FROM ({ICU_COHORT})"
+
+ICU_WINDOW_VISITS = f"SELECT visit_id, los_hours FROM ({ICU_STAY_HOURS}) WHERE los_hours >= 24"
+
+ICU_WINDOW_POINTS = f"""
+SELECT e.* FROM ({CHART_EVENTS}) e WHERE e.visit_id IN (SELECT visit_id FROM ({ICU_WINDOW_VISITS})) AND e.hour <= 24"""
+
+ICU_WINDOW_INTERVALS = f"""
+SELECT visit_id, feature, order_id, start_hour, least(stop_hour, 24) AS stop_hour, rate, amount
+FROM ({INFUSIONS}) WHERE visit_id IN (SELECT visit_id FROM ({ICU_WINDOW_VISITS})) AND start_hour <= 24"""
+
+FILTER_EVENTS_IN_STAY = f"""
+SELECT e.visit_id, e.feature, e.hour, e.value
+FROM ({CHART_EVENTS}) e JOIN ({ICU_STAY_HOURS}) v ON v.visit_id = e.visit_id
+WHERE v.los_hours > 0 AND e.hour >= 0 AND e.hour < v.los_hours"""
+
+CLIP_INTERVALS_TO_STAY = f"""
+SELECT i.visit_id, i.feature, i.order_id, i.start_hour, least(i.stop_hour, v.los_hours) AS stop_hour, i.rate, i.amount
+FROM ({INFUSIONS}) i JOIN ({ICU_STAY_HOURS}) v ON v.visit_id = i.visit_id
+WHERE v.los_hours > 0 AND i.stop_hour > i.start_hour AND i.start_hour < v.los_hours"""
+
+
+def _first_hours(min_hours: int) -> str:
+    visits = f"SELECT visit_id FROM ({ICU_STAY_HOURS}) WHERE los_hours >= {min_hours}"
+    return f"""
+SELECT visit_id, 'point' AS kind, feature, hour, CAST(NULL AS BIGINT) AS stop_hour, value
+FROM ({CHART_EVENTS}) WHERE visit_id IN ({visits}) AND hour <= 24
+UNION ALL
+SELECT visit_id, 'interval' AS kind, feature, start_hour AS hour, least(stop_hour, 24) AS stop_hour, amount AS value
+FROM ({INFUSIONS}) WHERE visit_id IN ({visits}) AND start_hour <= 24"""
+
+
+WINDOW_FIRST_HOURS = _first_hours(24)
+WINDOW_FIRST_HOURS_WITH_GAP = _first_hours(26)
+
+WINDOW_LAST_HOURS = f"""
+WITH v AS (SELECT visit_id, los_hours - 24 AS s FROM ({ICU_STAY_HOURS}) WHERE los_hours >= 24)
+SELECT e.visit_id, 'point' AS kind, e.feature, e.hour - v.s AS hour, CAST(NULL AS BIGINT) AS stop_hour, e.value
+FROM ({CHART_EVENTS}) e JOIN v ON v.visit_id = e.visit_id WHERE e.hour - v.s >= 0
+UNION ALL
+SELECT i.visit_id, 'interval' AS kind, i.feature, greatest(i.start_hour - v.s, 0) AS hour, i.stop_hour - v.s AS stop_hour,
+       i.amount AS value
+FROM ({INFUSIONS}) i JOIN v ON v.visit_id = i.visit_id WHERE i.stop_hour - v.s >= 0"""
+
+BUCKET_MEASUREMENTS = f"""
+SELECT visit_id, feature, CAST(floor(hour / 1) AS INTEGER) AS t, avg(value) AS value, count(*) AS n
+FROM ({ICU_WINDOW_POINTS}) WHERE floor(hour / 1) >= 0 AND floor(hour / 1) < 24
+GROUP BY visit_id, feature, CAST(floor(hour / 1) AS INTEGER)"""
+
+BUCKET_MEDICATIONS = f"""
+SELECT visit_id, feature, order_id, CAST(floor(start_hour / 1) AS INTEGER) AS t, max(stop_hour) / 1.0 AS stop,
+       avg(rate) AS rate, avg(amount) AS amount
+FROM ({ICU_WINDOW_INTERVALS}) WHERE floor(start_hour / 1) >= 0
+GROUP BY visit_id, feature, order_id, CAST(floor(start_hour / 1) AS INTEGER)"""
+
+HOSP_STAY_HOURS = f"SELECT visit_id, {hours('admit_ts', 'disch_ts')} AS los_hours FROM ({HOSP_COHORT})"
+
+BUCKET_PRESENCE = f"""
+SELECT DISTINCT visit_id, feature, CAST(floor(hour / 24) AS INTEGER) AS t, 1 AS signal
+FROM ({HOSP_PROCEDURES})
+WHERE visit_id IN (SELECT visit_id FROM ({HOSP_STAY_HOURS}) WHERE los_hours >= 72)
+  AND hour <= 72 AND floor(hour / 24) >= 0 AND floor(hour / 24) < 3"""
+
+DENSIFY_TIME_GRID = f"""
+WITH b AS ({BUCKET_MEASUREMENTS}),
+grid AS (SELECT DISTINCT b.visit_id, b.feature, CAST(r.range AS INTEGER) AS t FROM b, range(24) r)
+SELECT g.visit_id, g.feature, g.t, b.value FROM grid g
+LEFT JOIN b ON b.visit_id = g.visit_id AND b.feature = g.feature AND b.t = g.t"""
+
+IMPUTE_SERIES = f"""
+SELECT visit_id, feature, t,
+       coalesce(value,
+                last_value(value IGNORE NULLS) OVER (PARTITION BY visit_id, feature ORDER BY t
+                                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                first_value(value IGNORE NULLS) OVER (PARTITION BY visit_id, feature ORDER BY t
+                                                      ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING),
+                0.0) AS value
+FROM ({DENSIFY_TIME_GRID})"""
+
+OBSERVATION_MASK = f"""
+SELECT visit_id, feature, t, CASE WHEN value IS NULL THEN 0 ELSE 1 END AS observed FROM ({DENSIFY_TIME_GRID})"""
+
+
+def _exposure(cells: str, length: int, amount: str, rate: str | None) -> str:
+    rate_cols = f", avg({rate}) AS {rate}" if rate else ""
+    rate_fill = (f", last_value({rate} IGNORE NULLS) OVER w AS {rate}" if rate else "")
+    rate_out = (f", CASE WHEN stop > t THEN coalesce({rate}, -1.0) ELSE 0.0 END AS rate" if rate else "")
+    return f"""
+WITH cell AS (SELECT visit_id, feature, t, avg(stop) AS stop, avg({amount}) AS {amount}{rate_cols}
+              FROM ({cells}) GROUP BY visit_id, feature, t),
+grid AS (SELECT DISTINCT c.visit_id, c.feature, CAST(r.range AS INTEGER) AS t FROM cell c, range({length}) r),
+dense AS (SELECT g.visit_id, g.feature, g.t, c.stop, c.{amount}{', c.' + rate if rate else ''}
+          FROM grid g LEFT JOIN cell c ON c.visit_id = g.visit_id AND c.feature = g.feature AND c.t = g.t),
+filled AS (SELECT visit_id, feature, t, last_value(stop IGNORE NULLS) OVER w AS stop,
+                  last_value({amount} IGNORE NULLS) OVER w AS {amount}{rate_fill}
+           FROM dense WINDOW w AS (PARTITION BY visit_id, feature ORDER BY t
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT visit_id, feature, t, CASE WHEN stop > t THEN 1 ELSE 0 END AS signal,
+       CASE WHEN stop > t THEN coalesce({amount}, -1.0) ELSE 0.0 END AS value{rate_out}
+FROM filled"""
+
+
+MEDICATION_EXPOSURE = _exposure(BUCKET_MEDICATIONS, 24, "amount", "rate")
+
+SEQUENCE_SIZE_STATS = f"""
+SELECT 'DIAG' AS modality, max(n) AS max_rows, 24 AS T FROM (SELECT visit_id, count(*) AS n FROM ({ICU_DIAGNOSES}) GROUP BY visit_id)
+UNION ALL
+SELECT 'CHART', max(n), 24 FROM (SELECT visit_id, count(*) AS n FROM ({BUCKET_MEASUREMENTS}) GROUP BY visit_id)
+UNION ALL
+SELECT 'MEDS', max(n), 24 FROM (SELECT visit_id, count(*) AS n FROM ({BUCKET_MEDICATIONS}) GROUP BY visit_id)"""
+
+HOSP_WINDOW_VISITS = f"SELECT visit_id FROM ({HOSP_STAY_HOURS}) WHERE los_hours >= 72"
+
+_HOSP_LAB_BUCKETS = f"""
+SELECT visit_id, feature, CAST(floor(hour / 24) AS INTEGER) AS t, avg(value) AS value
+FROM ({LABS}) WHERE visit_id IN ({HOSP_WINDOW_VISITS}) AND hour <= 72 AND floor(hour / 24) >= 0 AND floor(hour / 24) < 3
+GROUP BY visit_id, feature, CAST(floor(hour / 24) AS INTEGER)"""
+
+_HOSP_LAB_FILLED = f"""
+WITH b AS ({_HOSP_LAB_BUCKETS}),
+grid AS (SELECT DISTINCT b.visit_id, b.feature, CAST(r.range AS INTEGER) AS t FROM b, range(3) r),
+dense AS (SELECT g.*, b.value FROM grid g LEFT JOIN b ON b.visit_id = g.visit_id AND b.feature = g.feature AND b.t = g.t)
+SELECT visit_id, CAST(feature AS VARCHAR) AS feature, t,
+       coalesce(value,
+                last_value(value IGNORE NULLS) OVER (PARTITION BY visit_id, feature ORDER BY t
+                                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                first_value(value IGNORE NULLS) OVER (PARTITION BY visit_id, feature ORDER BY t
+                                                      ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING),
+                0.0) AS value
+FROM dense"""
+
+_HOSP_MED_BUCKETS = f"""
+SELECT visit_id, feature, CAST(floor(start_hour / 24) AS INTEGER) AS t, max(least(stop_hour, 72)) / 24.0 AS stop,
+       avg(dose) AS dose
+FROM ({PRESCRIPTIONS}) WHERE visit_id IN ({HOSP_WINDOW_VISITS}) AND start_hour <= 72 AND floor(start_hour / 24) >= 0
+GROUP BY visit_id, feature, CAST(floor(start_hour / 24) AS INTEGER)"""
+
+_HOSP_PROC_DENSE = f"""
+WITH b AS ({BUCKET_PRESENCE}),
+grid AS (SELECT DISTINCT b.visit_id, b.feature, CAST(r.range AS INTEGER) AS t FROM b, range(3) r)
+SELECT g.visit_id, g.feature, g.t, coalesce(CAST(b.signal AS DOUBLE), 0.0) AS value FROM grid g
+LEFT JOIN b ON b.visit_id = g.visit_id AND b.feature = g.feature AND b.t = g.t"""
+
+COLLAPSE_TIME = f"""
+WITH s AS (
+  SELECT visit_id, 'LAB' AS modality, feature, t, value FROM ({_HOSP_LAB_FILLED})
+  UNION ALL SELECT visit_id, 'MEDS', feature, t, value FROM ({_exposure(_HOSP_MED_BUCKETS, 3, 'dose', None)})
+  UNION ALL SELECT visit_id, 'PROC', feature, t, value FROM ({_HOSP_PROC_DENSE}))
+SELECT visit_id, modality || '_' || feature AS name,
+       CASE WHEN modality = 'PROC' THEN max(value) ELSE sum(coalesce(value, 0.0)) / 3.0 END AS value
+FROM s GROUP BY visit_id, modality, feature"""
+
+# ----------------------------------------------------------------------------
+# Samples and metrics (fixed linear model w_i = 0.1 x (i mod 5) - 0.2, bias -1)
+
+SCORES = """
+SELECT *, 1.0 / (1.0 + exp(-z)) AS p FROM (
+  SELECT *, -1.0 + list_sum(list_transform(features, lambda x, i:
+              (CASE WHEN x IS NULL OR isnan(x) THEN 0.0 ELSE CAST(x AS DOUBLE) END) * (0.1 * ((i - 1) % 5) - 0.2))) AS z
+  FROM site_samples)"""
+
+SCORE_SAMPLES = f"SELECT row_id, z, p FROM ({SCORES})"
+
+
+def _binary_metrics(rows: str) -> str:
+    return f"""
+WITH s AS ({rows}),
+g AS (SELECT hospital_id AS g, label, z, p FROM s UNION ALL SELECT NULL AS g, label, z, p FROM s),
+basic AS (SELECT g, count(*) AS n,
+                 avg(greatest(z, 0) - z * label + ln(1 + exp(-abs(z)))) AS loss,
+                 avg(CASE WHEN (p > 0.5) = (label = 1) THEN 1.0 ELSE 0.0 END) AS accuracy,
+                 sum(label) AS P, count(*) - sum(label) AS N
+          FROM g GROUP BY g),
+pairs AS (SELECT a.g, sum(CASE WHEN a.p > b.p THEN 1.0 WHEN a.p = b.p THEN 0.5 ELSE 0.0 END) AS wins
+          FROM g a JOIN g b ON a.g IS NOT DISTINCT FROM b.g AND a.label = 1 AND b.label <> 1 GROUP BY a.g),
+thr AS (SELECT g, p, sum(label) AS pos FROM g GROUP BY g, p),
+ap AS (SELECT t.g, sum(t.pos * (SELECT sum(label) FROM g x WHERE x.g IS NOT DISTINCT FROM t.g AND x.p >= t.p)
+                             / (SELECT count(*) FROM g x WHERE x.g IS NOT DISTINCT FROM t.g AND x.p >= t.p)) AS s
+       FROM thr t GROUP BY t.g)
+SELECT b.g AS hospital_id, b.n, b.loss, b.accuracy,
+       CASE WHEN b.P > 0 AND b.N > 0 THEN pairs.wins / (b.P * b.N) END AS auroc,
+       CASE WHEN b.P > 0 THEN ap.s / b.P END AS auprc
+FROM basic b LEFT JOIN pairs ON pairs.g IS NOT DISTINCT FROM b.g LEFT JOIN ap ON ap.g IS NOT DISTINCT FROM b.g"""
+
+
+BINARY_METRICS = _binary_metrics(f"SELECT * FROM ({SCORES}) WHERE split = 'test'")
+
+AUROC = f"""
+WITH s AS ({SCORES}),
+c AS (SELECT hospital_id, sum(label) AS P, count(*) - sum(label) AS N FROM s GROUP BY hospital_id),
+w AS (SELECT a.hospital_id, sum(CASE WHEN a.p > b.p THEN 1.0 WHEN a.p = b.p THEN 0.5 ELSE 0.0 END) AS wins
+      FROM s a JOIN s b ON a.hospital_id = b.hospital_id AND a.label = 1 AND b.label <> 1 GROUP BY a.hospital_id)
+SELECT c.hospital_id, CASE WHEN P > 0 AND N > 0 THEN w.wins / (P * N) END AS auroc
+FROM c LEFT JOIN w ON w.hospital_id = c.hospital_id"""
+
+AGGREGATE_SITE_METRICS = f"""
+WITH m AS ({BINARY_METRICS}),
+s AS (SELECT 'loss' AS metric, n, loss AS x FROM m WHERE hospital_id IS NOT NULL
+      UNION ALL SELECT 'accuracy', n, accuracy FROM m WHERE hospital_id IS NOT NULL
+      UNION ALL SELECT 'auroc', n, auroc FROM m WHERE hospital_id IS NOT NULL
+      UNION ALL SELECT 'auprc', n, auprc FROM m WHERE hospital_id IS NOT NULL),
+v AS (SELECT * FROM s WHERE x IS NOT NULL),
+mean AS (SELECT metric, sum(n * x) / sum(n) AS mean, min(x) AS min FROM v GROUP BY metric)
+SELECT v.metric, mean.mean, sum(v.n * (v.x - mean.mean) ^ 2) / sum(v.n) AS var, mean.min
+FROM v JOIN mean ON mean.metric = v.metric GROUP BY v.metric, mean.mean, mean.min"""
+
+FIT_SCALER = """
+SELECT CAST(pos - 1 AS INTEGER) AS position, count(*) AS n, avg(x) AS mean, stddev_pop(x) AS std
+FROM (SELECT CAST(unnest(features) AS DOUBLE) AS x, unnest(generate_series(1, len(features))) AS pos
+      FROM site_samples WHERE split = 'train')
+WHERE NOT isnan(x) GROUP BY pos"""
+
+SITE_LABEL_BALANCE = """
+SELECT hospital_id, split, count(*) AS rows, sum(label) AS positives, sum(label) / count(*) AS positive_rate,
+       count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM site_samples GROUP BY hospital_id, split"""
+
+SCAN_SAMPLES = """
+SELECT split, count(*) AS rows, sum(label) AS positives, CAST(max(len(features)) AS INTEGER) AS width
+FROM site_samples GROUP BY split"""
+
+AVERAGE_PARAMETERS = """
+WITH cells AS (SELECT hospital_id, CAST(unnest(features) AS DOUBLE) AS x,
+                      unnest(generate_series(0, len(features) - 1)) AS position
+               FROM site_samples WHERE split = 'train'),
+means AS (SELECT hospital_id, position, avg(x) FILTER (WHERE NOT isnan(x)) AS w FROM cells GROUP BY ALL),
+sizes AS (SELECT hospital_id, count(*) AS n FROM site_samples WHERE split = 'train' GROUP BY hospital_id)
+SELECT CAST(position AS INTEGER) AS position, sum(n * w) / sum(n) AS value
+FROM means JOIN sizes USING (hospital_id) WHERE w IS NOT NULL GROUP BY position"""
+
+REFERENCE_SQL.update({
+    "filter_events_in_stay": FILTER_EVENTS_IN_STAY,
+    "clip_intervals_to_stay": CLIP_INTERVALS_TO_STAY,
+    "window_first_hours": WINDOW_FIRST_HOURS,
+    "window_first_hours_with_gap": WINDOW_FIRST_HOURS_WITH_GAP,
+    "window_last_hours": WINDOW_LAST_HOURS,
+    "bucket_measurements": BUCKET_MEASUREMENTS,
+    "bucket_medications": BUCKET_MEDICATIONS,
+    "bucket_presence": BUCKET_PRESENCE,
+    "densify_time_grid": DENSIFY_TIME_GRID,
+    "impute_series": IMPUTE_SERIES,
+    "observation_mask": OBSERVATION_MASK,
+    "medication_exposure": MEDICATION_EXPOSURE,
+    "sequence_size_stats": SEQUENCE_SIZE_STATS,
+    "collapse_time": COLLAPSE_TIME,
+    "score_samples": SCORE_SAMPLES,
+    "binary_metrics": BINARY_METRICS,
+    "auroc": AUROC,
+    "aggregate_site_metrics": AGGREGATE_SITE_METRICS,
+    "fit_scaler": FIT_SCALER,
+    "site_label_balance": SITE_LABEL_BALANCE,
+    "scan_samples": SCAN_SAMPLES,
+    "average_parameters": AVERAGE_PARAMETERS,
+})
