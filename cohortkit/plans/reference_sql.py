@@ -468,3 +468,185 @@ REFERENCE_SQL.update({
     "scan_samples": SCAN_SAMPLES,
     "average_parameters": AVERAGE_PARAMETERS,
 })
+
+
+# ----------------------------------------------------------------------------
+# Cohort reports, profiles, vocabularies and dense features
+
+def _readmission(visits: str) -> str:
+    return f"""
+WITH v AS ({visits})
+SELECT v.*,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM v w WHERE w.subject_id = v.subject_id
+                               AND (w.admit_ts > v.admit_ts OR (w.admit_ts = v.admit_ts AND w.visit_id > v.visit_id)))
+            THEN 0
+            WHEN EXISTS (SELECT 1 FROM v w WHERE w.subject_id = v.subject_id AND w.visit_id <> v.visit_id
+                           AND w.admit_ts > v.disch_ts AND w.admit_ts <= v.disch_ts + INTERVAL 30 DAY)
+            THEN 1 ELSE 0 END AS label
+FROM v"""
+
+
+ICU_SURVIVORS = f"""
+SELECT * EXCLUDE (label) FROM ({ICU_COHORT}) WHERE dod IS NULL OR CAST(dod AS TIMESTAMP) >= disch_ts"""
+
+HOSP_SURVIVORS = f"""
+SELECT c.* EXCLUDE (label) FROM ({HOSP_COHORT}) c JOIN admissions a ON a.hadm_id = c.visit_id
+WHERE a.hospital_expire_flag = 0"""
+
+
+def _summary(grain: str, task: str, cohort: str, label: str = "label") -> str:
+    return (f"SELECT '{grain}' AS grain, '{task}' AS task, count(*) AS visits, count(DISTINCT subject_id) AS patients, "
+            f"count(*) FILTER (WHERE {label} = 1) AS positives, count(*) FILTER (WHERE {label} = 0) AS negatives "
+            f"FROM ({cohort})")
+
+
+def _long_stay(cohort: str) -> str:
+    return f"SELECT *, CASE WHEN los > 3 THEN 1 ELSE 0 END AS long_label FROM ({cohort}) WHERE los IS NOT NULL"
+
+
+COHORT_SUMMARY = " UNION ALL ".join([
+    _summary("icu", "mortality", ICU_COHORT),
+    _summary("icu", "long_stay", _long_stay(ICU_COHORT), "long_label"),
+    _summary("icu", "readmission", _readmission(ICU_SURVIVORS)),
+    _summary("hosp", "mortality", HOSP_COHORT),
+    _summary("hosp", "long_stay", _long_stay(HOSP_COHORT), "long_label"),
+    _summary("hosp", "readmission", _readmission(HOSP_SURVIVORS)),
+])
+
+FLAG_CENSORED_VISITS = f"""
+WITH c AS ({_readmission(HOSP_SURVIVORS)}),
+y AS (SELECT subject_id, CAST(anchor_year + 2019 - TRY_CAST(NULLIF(regexp_extract(replace(anchor_year_group, ' ', ''),
+             '-([0-9]+)', 1), '') AS INTEGER) AS INTEGER) AS min_valid_year FROM patients),
+l AS (SELECT subject_id, year(max(dischtime)) AS last_year FROM admissions GROUP BY subject_id)
+SELECT c.visit_id, c.subject_id, c.label, y.min_valid_year,
+       coalesce(c.label = 0 AND year(c.disch_ts + INTERVAL 30 DAY) > l.last_year
+                AND year(c.disch_ts + INTERVAL 30 DAY) > y.min_valid_year, FALSE) AS censored
+FROM c LEFT JOIN y ON y.subject_id = c.subject_id LEFT JOIN l ON l.subject_id = c.subject_id"""
+
+EVENT_PROFILE = f"""
+WITH {ICD_LOOKUP},
+diag AS (SELECT d.* FROM diagnoses_icd d WHERE d.hadm_id IN (SELECT hadm_id FROM ({ICU_COHORT}))),
+conv AS (SELECT substr(CASE WHEN d.icd_version = 9 THEN l.icd10 ELSE d.icd_code END, 1, 3) AS root
+         FROM diag d LEFT JOIN icd_lookup l ON d.icd_version = 9 AND l.diagnosis_code = substr(d.icd_code, 1, 3))
+SELECT 'CHART' AS modality, count(*) AS rows, count(DISTINCT feature) AS features, count(DISTINCT visit_id) AS visits FROM ({CHART_EVENTS})
+UNION ALL SELECT 'LAB', count(*), count(DISTINCT feature), count(DISTINCT visit_id) FROM ({LABS})
+UNION ALL SELECT 'MEDS_ICU', count(*), count(DISTINCT feature), count(DISTINCT visit_id) FROM ({INFUSIONS})
+UNION ALL SELECT 'MEDS', count(*), count(DISTINCT feature), count(DISTINCT visit_id) FROM ({PRESCRIPTIONS})
+UNION ALL SELECT 'PROC', count(*), count(DISTINCT feature), count(DISTINCT visit_id) FROM ({HOSP_PROCEDURES})
+UNION ALL SELECT 'DIAG', count(*), count(DISTINCT feature), count(DISTINCT visit_id) FROM ({ICU_DIAGNOSES})
+UNION ALL SELECT 'DIAG_V9', NULL, count(DISTINCT icd_code), NULL FROM diag WHERE icd_version = 9
+UNION ALL SELECT 'DIAG_V10', NULL, count(DISTINCT icd_code), NULL FROM diag WHERE icd_version = 10
+UNION ALL SELECT 'DIAG_ROOT', NULL, count(DISTINCT root), NULL FROM conv WHERE root IS NOT NULL"""
+
+ONE_HOT_ENCODE = f"""
+WITH c AS ({HOSP_COHORT}),
+levels AS (SELECT DISTINCT 'gender' AS col, gender AS level FROM c WHERE gender IS NOT NULL
+           UNION SELECT DISTINCT 'ethnicity', ethnicity FROM c WHERE ethnicity IS NOT NULL
+           UNION SELECT DISTINCT 'insurance', insurance FROM c WHERE insurance IS NOT NULL)
+SELECT c.visit_id, l.col || '_' || l.level AS column,
+       CASE WHEN (l.col = 'gender' AND c.gender = l.level) OR (l.col = 'ethnicity' AND c.ethnicity = l.level)
+                 OR (l.col = 'insurance' AND c.insurance = l.level) THEN 1 ELSE 0 END AS flag
+FROM c, levels l"""
+
+DIAGNOSIS_MULTI_HOT = f"""
+WITH d AS ({ICU_DIAGNOSES}), vocab AS (SELECT DISTINCT feature FROM d)
+SELECT c.visit_id, v.feature,
+       CASE WHEN EXISTS (SELECT 1 FROM d WHERE d.visit_id = c.visit_id AND d.feature = v.feature) THEN 1 ELSE 0 END AS flag
+FROM ({ICU_COHORT}) c, vocab v"""
+
+BUILD_VOCABULARIES = f"""
+WITH c AS ({ICU_COHORT}),
+v AS (SELECT DISTINCT 'DIAG' AS vocab, feature AS value, NULL::DOUBLE AS num FROM ({ICU_DIAGNOSES})
+      UNION SELECT DISTINCT 'CHART', CAST(feature AS VARCHAR), CAST(feature AS DOUBLE) FROM ({BUCKET_MEASUREMENTS})
+      UNION SELECT DISTINCT 'MEDS', CAST(feature AS VARCHAR), CAST(feature AS DOUBLE) FROM ({BUCKET_MEDICATIONS})
+      UNION SELECT DISTINCT 'ETHNICITY', ethnicity, NULL FROM c WHERE ethnicity IS NOT NULL
+      UNION SELECT DISTINCT 'INSURANCE', insurance, NULL FROM c WHERE insurance IS NOT NULL
+      UNION SELECT DISTINCT 'GENDER', gender, NULL FROM c WHERE gender IS NOT NULL
+      UNION SELECT DISTINCT 'AGE', CAST(age AS VARCHAR), CAST(age AS DOUBLE) FROM c WHERE age IS NOT NULL
+      UNION SELECT DISTINCT 'VISIT', CAST(visit_id AS VARCHAR), CAST(visit_id AS DOUBLE) FROM c)
+SELECT vocab, value, CAST(row_number() OVER (PARTITION BY vocab ORDER BY num, value COLLATE C) - 1 AS INTEGER) AS idx
+FROM v"""
+
+_ICU_CELLS = f"""
+SELECT visit_id, 'CHART_' || CAST(feature AS VARCHAR) AS name, t, value FROM ({IMPUTE_SERIES})
+UNION ALL
+SELECT visit_id, 'MEDS_' || CAST(feature AS VARCHAR) AS name, t, value FROM ({MEDICATION_EXPOSURE})"""
+
+_ICU_NAMES = f"""
+SELECT DISTINCT 'MEDS_' || CAST(feature AS VARCHAR) AS name FROM ({BUCKET_MEDICATIONS})
+UNION SELECT DISTINCT 'CHART_' || CAST(feature AS VARCHAR) FROM ({BUCKET_MEASUREMENTS})"""
+
+DYNAMIC_MATRIX = f"""
+WITH cells AS ({_ICU_CELLS}), names AS ({_ICU_NAMES})
+SELECT v.visit_id, CAST(r.range AS INTEGER) AS t, n.name, coalesce(c.value, 0.0) AS value
+FROM ({ICU_WINDOW_VISITS}) v CROSS JOIN range(24) r CROSS JOIN names n
+LEFT JOIN cells c ON c.visit_id = v.visit_id AND c.name = n.name AND c.t = r.range"""
+
+FLATTEN_TIME = f"SELECT visit_id, name || '_' || CAST(t AS VARCHAR) AS column, value FROM ({DYNAMIC_MATRIX})"
+
+PIVOT_EVENTS = f"""
+SELECT c.subject_id, c.label, e.hour AS offset, 'LAB_' || CAST(e.feature AS VARCHAR) AS column, avg(e.value) AS value
+FROM ({LABS}) e JOIN ({HOSP_COHORT}) c ON c.visit_id = e.visit_id
+GROUP BY c.subject_id, c.label, e.hour, e.feature"""
+
+PIVOT_MULTILABEL = """
+WITH parts AS (SELECT productndc, trim(unnest(string_split(pharm_classes, ', '))) AS class FROM ndc_map),
+listed AS (SELECT DISTINCT productndc, class FROM parts WHERE class <> ''),
+classes AS (SELECT DISTINCT class FROM listed),
+products AS (SELECT DISTINCT productndc FROM ndc_map)
+SELECT p.productndc, c.class,
+       CASE WHEN EXISTS (SELECT 1 FROM listed l WHERE l.productndc = p.productndc AND l.class = c.class) THEN 1 ELSE 0 END AS flag
+FROM products p, classes c"""
+
+FILTER_BY_FEATURE_LIST = f"""
+WITH e AS ({LABS}), top AS (SELECT CAST(feature AS BIGINT) AS feature FROM ({TOP_K_FEATURES}) WHERE modality = 'LAB')
+SELECT visit_id, feature, hour, value FROM e WHERE feature IN (SELECT feature FROM top)"""
+
+
+def unit_hash_sql(seed_salt: str, key: str = "row_id") -> str:
+    """The portable hash in [0, 1): first 8 hex digits of md5('<seed>:<key>') / 2^32."""
+    return f"(('0x' || substr(md5('{seed_salt}:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0)"
+
+
+SAMPLE_COHORT = f"SELECT row_id, hospital_id, label FROM site_samples WHERE {unit_hash_sql('42:sample')} < 0.1"
+
+SPLIT_TRAIN_TEST = f"""
+SELECT row_id, CASE WHEN row_number() OVER (ORDER BY {unit_hash_sql('42:split')}, row_id) - 1
+                         < ceil(0.3 * count(*) OVER ()) THEN 'test' ELSE 'train' END AS split
+FROM site_samples"""
+
+PARTITION_IID = f"""
+SELECT row_id, CAST(floor((row_number() OVER (ORDER BY {unit_hash_sql('42:iid')}, row_id) - 1) * 10
+                          / count(*) OVER ()) AS INTEGER) AS site_id
+FROM site_samples WHERE split = 'train'"""
+
+SPLIT_SITE_VALIDATION = f"""
+SELECT row_id, hospital_id AS site_id,
+       CASE WHEN row_number() OVER (PARTITION BY hospital_id ORDER BY {unit_hash_sql('42:val')}, row_id) - 1
+                 < ceil(0.2 * count(*) OVER (PARTITION BY hospital_id)) THEN 'val' ELSE 'fit' END AS role
+FROM site_samples WHERE split = 'train'"""
+
+PARTITION_NATURAL = """
+WITH ids AS (SELECT hospital_id, CAST(row_number() OVER (ORDER BY hospital_id) - 1 AS INTEGER) AS site_id
+             FROM (SELECT DISTINCT hospital_id FROM site_samples WHERE split = 'train'))
+SELECT s.row_id, s.hospital_id, i.site_id FROM site_samples s JOIN ids i ON i.hospital_id = s.hospital_id
+WHERE s.split = 'train' AND i.site_id < 3"""
+
+REFERENCE_SQL.update({
+    "cohort_summary": COHORT_SUMMARY,
+    "flag_censored_visits": FLAG_CENSORED_VISITS,
+    "event_profile": EVENT_PROFILE,
+    "one_hot_encode": ONE_HOT_ENCODE,
+    "diagnosis_multi_hot": DIAGNOSIS_MULTI_HOT,
+    "build_vocabularies": BUILD_VOCABULARIES,
+    "dynamic_matrix": DYNAMIC_MATRIX,
+    "flatten_time": FLATTEN_TIME,
+    "pivot_events": PIVOT_EVENTS,
+    "pivot_multilabel": PIVOT_MULTILABEL,
+    "filter_by_feature_list": FILTER_BY_FEATURE_LIST,
+    "sample_cohort": SAMPLE_COHORT,
+    "split_train_test": SPLIT_TRAIN_TEST,
+    "partition_iid": PARTITION_IID,
+    "split_site_validation": SPLIT_SITE_VALIDATION,
+    "partition_natural": PARTITION_NATURAL,
+})
