@@ -86,13 +86,17 @@ def _slice_column(df: DataFrame, keys: Sequence[Column], num_slices: int) -> Col
 
 
 def running_sums(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str],
-                 sums: dict[str, Column], num_slices: int | None = None) -> DataFrame:
+                 sums: dict[str, Column], num_slices: int | None = None,
+                 group_totals: dict[str, str] | None = None) -> DataFrame:
     """Add inclusive running sums within each ``partition_by`` group.
 
     ``order_by`` holds ascending expressions (negate a number to sort it
     descending) and should make rows unique within a group (add an id last), so
     that ties never decide a total and any group can be cut into slices.
     Each entry of ``sums`` maps an output column to the value summed.
+    ``group_totals`` maps an output column to the name of one of ``sums``
+    whose whole-group total it receives (a sum in the other direction is then
+    total - running + own value, with no second pass).
     """
     part = list(partition_by)
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
@@ -106,13 +110,16 @@ def running_sums(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[
     totals = sliced.groupBy("__slice", *part).agg(*[F.sum(a).alias(f"__t_{a}") for a in values])
     before_w = (Window.partitionBy(*part).orderBy("__slice")
                 .rowsBetween(Window.unboundedPreceding, -1))
+    whole_w = Window.partitionBy(*part)
+    totals_wanted = group_totals or {}
     offsets = totals.select("__slice", *part, *[
-        F.coalesce(F.sum(f"__t_{a}").over(before_w), F.lit(0)).alias(f"__o_{a}") for a in values])
+        F.coalesce(F.sum(f"__t_{a}").over(before_w), F.lit(0)).alias(f"__o_{a}") for a in values], *[
+        F.sum(f"__t___v_{source}").over(whole_w).alias(f"__g_{name}") for name, source in totals_wanted.items()])
     # One row per (slice, group): AQE broadcasts it when its measured size allows.
     joined = local.join(offsets, on=["__slice", *part], how="inner")
     return joined.select(*df.columns, *[
         (F.col(f"__o_{alias}") + F.col(f"__l_{alias}")).alias(name)
-        for name, alias in zip(sums, values)])
+        for name, alias in zip(sums, values)], *[F.col(f"__g_{name}").alias(name) for name in totals_wanted])
 
 
 def rank_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str],

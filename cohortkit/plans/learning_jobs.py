@@ -182,8 +182,9 @@ class FederatedRun:
         mean, std = training.scaler_arrays(training.fit_scaler(train))
         scaled = training.standardize(samples, mean, std).withColumn("site_id", F.col("hospital_id"))
         roles = sampling.split_site_validation(scaled.where(F.col("split") == "train"), "site_id", 0.2, seed)
-        self.fit = materialize(roles.where(F.col("role") == "fit").select("row_id", "site_id", "features", "label"))
-        self.val = materialize(roles.where(F.col("role") == "val").select("row_id", "site_id", "features", "label"))
+        roles = materialize(roles.select("row_id", "site_id", "role", "features", "label"))
+        self.fit = roles.where(F.col("role") == "fit").drop("role")
+        self.val = roles.where(F.col("role") == "val").drop("role")
         self.test = materialize(scaled.where(F.col("split") == "test").select("row_id", "site_id", "features", "label"))
         self.sites = sorted(int(r[0]) for r in self.fit.select("site_id").distinct().collect())
 
@@ -242,8 +243,18 @@ class FederatedRun:
             weights = {s: np.where(body, state[-1], state[s]) for s in chosen}
         else:
             weights = {s: state[s] for s in chosen}
+        # Site validation rows and central test rows are scored once, stored
+        # (a few numbers per row) and measured in one metrics pass; central
+        # rows carry a site key no real site has.
+        central_key = (min(self.sites) - 1) if self.sites else -1
         scored = training.score_with(self.val.where(F.col("site_id").isin(chosen)), spec, weights)
-        per_site = metrics.binary_metrics(scored, "site_id").where(F.col("site_id").isNotNull())
+        if self.strategy != "local":
+            test_scored = training.score_with(self.test, spec, {-1: state[-1]}).withColumn(
+                "site_id", F.lit(central_key).cast("long"))
+            scored = scored.unionByName(test_scored)
+        scored = materialize(scored.select("row_id", "site_id", "label", "z", "p"))
+        measured = materialize(metrics.binary_metrics(scored, "site_id").where(F.col("site_id").isNotNull()))
+        per_site = measured.where(F.col("site_id") != F.lit(central_key))
         agg = metrics.aggregate_site_metrics(per_site)
         site_rows = agg.select(F.lit(round_no).alias("round"), F.lit("sites").alias("scope"), "metric",
                                F.col("mean").alias("value")).unionByName(
@@ -253,8 +264,7 @@ class FederatedRun:
                        F.concat("metric", F.lit("_min")).alias("metric"), F.col("min").alias("value")))
         out = site_rows
         if self.strategy != "local":
-            central = metrics.binary_metrics(training.score_with(self.test, spec, {-1: state[-1]}), "site_id")
-            central = central.where(F.col("site_id").isNull())
+            central = measured.where(F.col("site_id") == F.lit(central_key))
             central_rows = None
             for m in metrics.METRICS:
                 part = central.select(F.lit(round_no).alias("round"), F.lit("central").alias("scope"),
