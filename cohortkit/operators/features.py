@@ -54,26 +54,68 @@ def vocabulary_list(vocab: DataFrame, name: str, max_size: int = MAX_VOCAB) -> l
     return [r[0] for r in rows]
 
 
-def _cell_key(name: Column, t: Column) -> Column:
-    return F.concat(name, F.lit("@"), t.cast("string"))
+def bounded_values(df: DataFrame, col: str, max_size: int = MAX_VOCAB) -> list[str]:
+    """Sorted distinct non-null values of ``col``, refused beyond ``max_size``."""
+    rows = df.select(col).where(F.col(col).isNotNull()).distinct().limit(max_size + 1).collect()
+    if len(rows) > max_size:
+        raise ValueError(f"{col} has more than {max_size} distinct values; keep it long instead")
+    return sorted(r[0] for r in rows)
+
+
+def index_table(df: DataFrame, values: Sequence[str], col: str) -> DataFrame:
+    """(col, __idx) for a value list already checked against ``MAX_VOCAB``;
+    its size is known, so it is broadcast."""
+    rows = [(v, i) for i, v in enumerate(values)]
+    return F.broadcast(df.sparkSession.createDataFrame(rows, f"{col} string, __idx int"))
 
 
-def visit_cell_maps(cells: DataFrame) -> DataFrame:
-    """(visit_id, name, t, value) cells -> one map '<name>@<t>' -> value per visit."""
-    return cells.groupBy("visit_id").agg(
-        F.map_from_entries(F.collect_list(F.struct(_cell_key(F.col("name"), F.col("t")), F.col("value"))))
-        .alias("__cells"))
+def dense_by_index(entries: Column, size: int, fill: Column) -> Column:
+    """array<struct<idx, v>> with distinct idx in [0, size) -> the ``v`` of
+    every index in order, ``fill`` where absent.
+
+    Map lookups and ``array_contains`` scan element by element, which makes a
+    dense row quadratic in its width; here the missing indexes come from one
+    hash-based ``array_except`` and one sort puts all entries in order.
+    """
+    if size == 0:
+        return F.slice(F.transform(entries, lambda e: e["v"]), 1, 0)
+    present = F.transform(entries, lambda e: e["idx"])
+    missing = F.array_except(F.sequence(F.lit(0), F.lit(size - 1)), present)
+    full = F.array_sort(F.concat(entries, F.transform(missing, lambda j: F.struct(j.alias("idx"), fill.alias("v")))))
+    return F.transform(full, lambda e: e["v"])
+
+
+def visit_item_series(visits: DataFrame, cells: DataFrame, names: Sequence[str], length: int) -> DataFrame:
+    """(visit_id, __items): per visit, one entry (idx, v) per name in ``names``
+    order, ``v`` the name's ``length`` values by t, 0 where not observed.
+
+    Cells are grouped first per (visit, item), at most ``length`` of them, then
+    per visit, at most one entry per name, so no group grows with the data.
+    """
+    kept = (cells.where((F.col("t") >= 0) & (F.col("t") < length))
+            .join(index_table(cells, names, "name"), "name", "inner"))
+    per_item = kept.groupBy("visit_id", "__idx").agg(F.collect_list(F.struct(
+        F.col("t").cast("int").alias("idx"), F.col("value").cast("double").alias("v"))).alias("__obs"))
+    series = per_item.select("visit_id", F.struct(
+        F.col("__idx").alias("idx"), dense_by_index(F.col("__obs"), length, F.lit(0.0)).alias("v")).alias("__e"))
+    per_visit = series.groupBy("visit_id").agg(F.collect_list("__e").alias("__obs"))
+    joined = visits.select("visit_id").join(per_visit, "visit_id", "left")
+    observed = F.coalesce(F.col("__obs"), F.array().cast("array<struct<idx:int,v:array<double>>>"))
+    zeros = F.array_repeat(F.lit(0.0), length)
+    items = F.transform(dense_by_index(observed, len(names), zeros),
+                        lambda v, i: F.struct(i.alias("idx"), v.alias("v")))
+    return joined.select("visit_id", items.alias("__items"))
 
 
 def dynamic_matrix(visits: DataFrame, cells: DataFrame, names: Sequence[str], length: int) -> DataFrame:
     """Long form of the dense matrix: every visit, every t < length and every
     name, with the observed value or 0."""
-    maps = visits.select("visit_id").join(visit_cell_maps(cells), "visit_id", "left")
-    by_name = maps.select("visit_id", "__cells", F.explode(F.array(*[F.lit(n) for n in names])).alias("name"))
-    grid = by_name.select("visit_id", "__cells", "name",
-                          F.explode(F.sequence(F.lit(0), F.lit(length - 1))).alias("t"))
-    value = F.coalesce(F.col("__cells")[_cell_key(F.col("name"), F.col("t"))], F.lit(0.0))
-    return grid.select("visit_id", "t", "name", value.cast("double").alias("value"))
+    names_arr = F.array(*[F.lit(n) for n in names]).cast("array<string>")
+    items = visit_item_series(visits, cells, names, length).select("visit_id", F.explode("__items").alias("__item"))
+    cells_long = items.select("visit_id", F.element_at(names_arr, F.col("__item.idx") + 1).alias("name"),
+                              F.posexplode("__item.v").alias("t", "value"))
+    return cells_long.select("visit_id", F.col("t").cast("int").alias("t"), "name",
+                             F.col("value").cast("double").alias("value"))
 
 
 def flatten_time_long(visits: DataFrame, cells: DataFrame, names: Sequence[str], length: int) -> DataFrame:
@@ -86,26 +128,34 @@ def flatten_time_long(visits: DataFrame, cells: DataFrame, names: Sequence[str],
 def flatten_time_wide(visits: DataFrame, cells: DataFrame, names: Sequence[str], length: int) -> DataFrame:
     """One row per visit with one array of T x V values in time-major order
     (position t * V + index of name), the form written for model input."""
-    v = len(names)
-    maps = visits.select("visit_id").join(visit_cell_maps(cells), "visit_id", "left")
-    name_arr = F.array(*[F.lit(n) for n in names])
-    values = F.transform(F.sequence(F.lit(0), F.lit(length * v - 1)), lambda i: F.coalesce(
-        F.col("__cells")[_cell_key(F.element_at(name_arr, (i % v) + 1), F.floor(i / v).cast("int"))],
-        F.lit(0.0)).cast("double"))
-    return maps.select("visit_id", values.alias("values"))
+    items = visit_item_series(visits, cells, names, length)
+    if length == 0 or not names:
+        return items.select("visit_id", F.array().cast("array<double>").alias("values"))
+    values = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(length - 1)), lambda t: F.transform(
+        F.col("__items"), lambda e: F.element_at(e["v"], t + 1))))
+    return items.select("visit_id", values.alias("values"))
 
 
 def flatten_column_names(names: Sequence[str], length: int) -> list[str]:
     return [f"{n}_{t}" for t in range(length) for n in names]
 
 
+def flags_over_vocab(present: Column, vocab: Sequence[str], value: str = "feature") -> Column:
+    """array<struct<value, flag>>: each vocabulary entry once, flag 1 when it
+    is in the ``present`` array (null read as empty), found by hash-based set
+    operations rather than a scan per entry."""
+    vocab_arr = F.array(*[F.lit(c) for c in vocab]).cast("array<string>")
+    have = F.array_intersect(vocab_arr, F.coalesce(present.cast("array<string>"), F.array().cast("array<string>")))
+    lack = F.array_except(vocab_arr, have)
+    return F.concat(F.transform(have, lambda c: F.struct(c.alias(value), F.lit(1).alias("flag"))),
+                    F.transform(lack, lambda c: F.struct(c.alias(value), F.lit(0).alias("flag"))))
+
+
 def diagnosis_multi_hot(visits: DataFrame, codes: DataFrame, vocab: Sequence[str]) -> DataFrame:
     """(visit_id, feature, flag) for every visit and vocabulary code."""
     sets = codes.groupBy("visit_id").agg(F.collect_set("feature").alias("__codes"))
     joined = visits.select("visit_id").join(sets, "visit_id", "left")
-    exploded = joined.select("visit_id", "__codes", F.explode(F.array(*[F.lit(c) for c in vocab])).alias("feature"))
-    flag = F.coalesce(F.array_contains("__codes", F.col("feature")), F.lit(False)).cast("int")
-    return exploded.select("visit_id", "feature", flag.alias("flag"))
+    return joined.select("visit_id", F.inline(flags_over_vocab(F.col("__codes"), vocab)))
 
 
 def category_levels(df: DataFrame, columns: Sequence[str], max_size: int = MAX_VOCAB) -> dict[str, list[str]]:
@@ -161,20 +211,23 @@ def assemble_feature_table(visits: DataFrame, summaries: DataFrame, summary_name
     """One feature map per visit over a fixed set of names: time summaries
     (absent ones 0), 'DIAG_<code>' flags, one-hot demographic flags and 'age';
     any missing number becomes 0."""
-    summary_maps = summaries.groupBy("visit_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("__s"))
-    code_sets = codes.groupBy("visit_id").agg(F.collect_set("feature").alias("__codes"))
-    joined = visits.join(summary_maps, "visit_id", "left").join(code_sets, "visit_id", "left")
-    # Names are literal arrays and values come from one transform each, so the
-    # expression stays the same size however large the vocabularies grow.
     summary_names = list(summary_names)
     code_vocab = list(code_vocab)
+    summary_vecs = (summaries.join(index_table(summaries, summary_names, "name"), "name", "inner")
+                    .groupBy("visit_id").agg(F.collect_list(F.struct(
+                        F.col("__idx").alias("idx"), F.col("value").cast("double").alias("v"))).alias("__s")))
+    code_vecs = (codes.select("visit_id", F.col("feature").cast("string").alias("code"))
+                 .join(index_table(codes, code_vocab, "code"), "code", "inner")
+                 .groupBy("visit_id").agg(F.collect_set(F.struct(
+                     F.col("__idx").alias("idx"), F.lit(1.0).alias("v"))).alias("__codes")))
+    joined = visits.join(summary_vecs, "visit_id", "left").join(code_vecs, "visit_id", "left")
+    # Names are literal arrays and values are dense rows built by index, so
+    # the expression stays the same size however large the vocabularies grow.
     names_arr = F.array(*[F.lit(n) for n in summary_names]).cast("array<string>")
     codes_arr = F.array(*[F.lit(c) for c in code_vocab]).cast("array<string>")
-    summary_vals = F.transform(names_arr, lambda n: F.coalesce(F.col("__s")[n], F.lit(0.0)).cast("double"))
-    code_vals = F.transform(codes_arr, lambda c: F.coalesce(
-        F.array_contains(F.coalesce(F.col("__codes"), F.array().cast("array<string>")), c), F.lit(False)
-    ).cast("double"))
+    empty = F.array().cast("array<struct<idx:int,v:double>>")
+    summary_vals = dense_by_index(F.coalesce(F.col("__s"), empty), len(summary_names), F.lit(0.0))
+    code_vals = dense_by_index(F.coalesce(F.col("__codes"), empty), len(code_vocab), F.lit(0.0))
     level_keys = [f"{col}_{lv}" for col, lvs in levels.items() for lv in lvs]
     level_vals = [F.col(col).eqNullSafe(F.lit(lv)).cast("double") for col, lvs in levels.items() for lv in lvs]
     keys = F.concat(names_arr, F.transform(codes_arr, lambda c: F.concat(F.lit("DIAG_"), c)),
@@ -195,6 +248,4 @@ def pivot_multilabel(ndc_map: DataFrame) -> DataFrame:
         raise ValueError("too many drug classes for one column each")
     per_product = (ndc_map.select("productndc").distinct()
                    .join(listed.groupBy("productndc").agg(F.collect_set("class").alias("__set")), "productndc", "left"))
-    exploded = per_product.select("productndc", "__set", F.explode(F.array(*[F.lit(c) for c in classes])).alias("class"))
-    return exploded.select("productndc", "class",
-                           F.coalesce(F.array_contains("__set", F.col("class")), F.lit(False)).cast("int").alias("flag"))
+    return per_product.select("productndc", F.inline(flags_over_vocab(F.col("__set"), classes, "class")))

@@ -61,9 +61,9 @@ class FeatureBuilder(SeriesBuilder):
     def hosp_feature_table(self) -> DataFrame:
         def build():
             collapsed = self.hosp_collapsed()
-            names = sorted(r[0] for r in collapsed.select("name").distinct().collect())
+            names = features.bounded_values(collapsed, "name")
             codes = self.ctx.diagnoses("hosp")
-            code_vocab = sorted(r[0] for r in codes.select("feature").distinct().collect())
+            code_vocab = features.bounded_values(codes, "feature")
             cohort = self.ctx.cohort("hosp")
             return features.assemble_feature_table(cohort, collapsed, names, codes, code_vocab, self.hosp_levels())
         return self.ctx.memo(("hosp_table",), build)

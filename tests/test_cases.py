@@ -194,3 +194,46 @@ def test_site_metric_aggregation(spark):
     df = spark.createDataFrame([(1, 100, 0.8), (2, 300, 0.6)], "site long, n long, accuracy double")
     row = metrics.aggregate_site_metrics(df, ["accuracy"]).first()
     assert (row.mean, round(row.var, 6), row.min) == (pytest.approx(0.65), 0.0075, 0.6)
+
+
+def test_dense_matrix_and_wide_rows(spark):
+    from cohortkit.operators import features
+    visits = spark.createDataFrame([(1,), (2,), (3,)], "visit_id long")
+    # Visit 1 has two items, visit 2 one cell outside the grid and one unknown name, visit 3 nothing.
+    cells = spark.createDataFrame(
+        [(1, "b", 0, 2.5), (1, "a", 2, -1.0), (1, "b", 1, 4.0), (2, "a", 3, 9.0), (2, "zz", 0, 7.0)],
+        "visit_id long, name string, t int, value double")
+    names, length = ["a", "b"], 3
+    long_form = {(r.visit_id, r.t, r.name): r.value
+                 for r in features.dynamic_matrix(visits, cells, names, length).collect()}
+    assert len(long_form) == 3 * length * len(names)
+    assert long_form[(1, 0, "b")] == 2.5 and long_form[(1, 1, "b")] == 4.0 and long_form[(1, 2, "a")] == -1.0
+    assert sum(v != 0 for v in long_form.values()) == 3
+    wide = {r.visit_id: r["values"] for r in features.flatten_time_wide(visits, cells, names, length).collect()}
+    # Time-major: position t * V + index of name.
+    assert wide[1] == [0.0, 2.5, 0.0, 4.0, -1.0, 0.0]
+    assert wide[2] == [0.0] * 6 and wide[3] == [0.0] * 6
+
+
+def test_multi_hot_flags_every_vocabulary_entry(spark):
+    from cohortkit.operators import features
+    visits = spark.createDataFrame([(1,), (2,)], "visit_id long")
+    codes = spark.createDataFrame([(1, "428"), (1, "428"), (1, "999"), (1, "250")], "visit_id long, feature string")
+    got = {(r.visit_id, r.feature): r.flag
+           for r in features.diagnosis_multi_hot(visits, codes, ["250", "401", "428"]).collect()}
+    assert got == {(1, "250"): 1, (1, "401"): 0, (1, "428"): 1, (2, "250"): 0, (2, "401"): 0, (2, "428"): 0}
+
+
+def test_feature_row_fills_absent_names_with_zero(spark):
+    from cohortkit.operators import features
+    visits = spark.createDataFrame([(1, 0, "F", 60.0), (2, 1, None, None)],
+                                   "visit_id long, label int, gender string, age double")
+    summaries = spark.createDataFrame([(1, "LAB_x", 3.0), (2, "LAB_y", 1.5)], "visit_id long, name string, value double")
+    codes = spark.createDataFrame([(1, "I50"), (1, "I50")], "visit_id long, feature string")
+    table = features.assemble_feature_table(visits, summaries, ["LAB_x", "LAB_y"], codes, ["I10", "I50"],
+                                            {"gender": ["F", "M"]})
+    got = {r.visit_id: dict(r.features) for r in table.collect()}
+    assert got[1] == {"LAB_x": 3.0, "LAB_y": 0.0, "DIAG_I10": 0.0, "DIAG_I50": 1.0, "gender_F": 1.0,
+                      "gender_M": 0.0, "age": 60.0}
+    assert got[2] == {"LAB_x": 0.0, "LAB_y": 1.5, "DIAG_I10": 0.0, "DIAG_I50": 0.0, "gender_F": 0.0,
+                      "gender_M": 0.0, "age": 0.0}
