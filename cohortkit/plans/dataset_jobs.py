@@ -25,12 +25,13 @@ def build_icu_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None
     names = b.icu_names()
     dynamic = features.flatten_time_wide(b.icu_windowed_visits(), b.icu_cells(), names, b.icu_T)
     diag_vocab = features.vocabulary_list(b.icu_vocab(), "DIAG")
-    code_sets = b.ctx.diagnoses("icu").groupBy("visit_id").agg(F.collect_set("feature").alias("__codes"))
+    diagnoses = b.ctx.diagnoses("icu").select("visit_id", F.col("feature").cast("string").alias("code"))
+    code_sets = (diagnoses.join(features.index_table(diagnoses, diag_vocab, "code"), "code", "inner")
+                 .groupBy("visit_id").agg(F.collect_set(F.struct(
+                     F.col("__idx").alias("idx"), F.lit(1.0).alias("v"))).alias("__codes")))
     levels = features.category_levels(cohort, DEMOGRAPHICS)
-    codes_arr = F.array(*[F.lit(c) for c in diag_vocab]).cast("array<string>")
-    static = F.transform(codes_arr, lambda c: F.coalesce(
-        F.array_contains(F.coalesce(F.col("__codes"), F.array().cast("array<string>")), c), F.lit(False)
-    ).cast("double"))
+    static = features.dense_by_index(
+        F.coalesce(F.col("__codes"), F.array().cast("array<struct<idx:int,v:double>>")), len(diag_vocab), F.lit(0.0))
     demo = [F.col(c).eqNullSafe(F.lit(lv)).cast("double") for c, lvs in levels.items() for lv in lvs]
     table = (visits.join(dynamic, "visit_id", "left").join(code_sets, "visit_id", "left")
              .select("visit_id", "label", F.concat(
