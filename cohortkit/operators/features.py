@@ -74,15 +74,22 @@ def dense_by_index(entries: Column, size: int, fill: Column) -> Column:
     every index in order, ``fill`` where absent.
 
     Map lookups and ``array_contains`` scan element by element, which makes a
-    dense row quadratic in its width; here the missing indexes come from one
-    hash-based ``array_except`` and one sort puts all entries in order.
+    dense row quadratic in its width.  Here only the k present entries are
+    sorted, and each gap before, between and after them becomes one run of
+    ``fill``: O(size + k log k) per row.
     """
     if size == 0:
         return F.slice(F.transform(entries, lambda e: e["v"]), 1, 0)
-    present = F.transform(entries, lambda e: e["idx"])
-    missing = F.array_except(F.sequence(F.lit(0), F.lit(size - 1)), present)
-    full = F.array_sort(F.concat(entries, F.transform(missing, lambda j: F.struct(j.alias("idx"), fill.alias("v")))))
-    return F.transform(full, lambda e: e["v"])
+    ordered = F.array_sort(entries)
+    k = F.size(ordered)
+
+    def piece(j: Column) -> Column:
+        start = F.when(j == 0, F.lit(0)).otherwise(F.get(ordered, j - 1)["idx"] + 1)
+        end = F.when(j == k, F.lit(size)).otherwise(F.get(ordered, j)["idx"])
+        run = F.array_repeat(fill, (end - start).cast("int"))
+        return F.when(j == k, run).otherwise(F.concat(run, F.array(F.get(ordered, j)["v"])))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), k), piece))
 
 
 def visit_item_series(visits: DataFrame, cells: DataFrame, names: Sequence[str], length: int) -> DataFrame:
@@ -140,22 +147,17 @@ def flatten_column_names(names: Sequence[str], length: int) -> list[str]:
     return [f"{n}_{t}" for t in range(length) for n in names]
 
 
-def flags_over_vocab(present: Column, vocab: Sequence[str], value: str = "feature") -> Column:
-    """array<struct<value, flag>>: each vocabulary entry once, flag 1 when it
-    is in the ``present`` array (null read as empty), found by hash-based set
-    operations rather than a scan per entry."""
-    vocab_arr = F.array(*[F.lit(c) for c in vocab]).cast("array<string>")
-    have = F.array_intersect(vocab_arr, F.coalesce(present.cast("array<string>"), F.array().cast("array<string>")))
-    lack = F.array_except(vocab_arr, have)
-    return F.concat(F.transform(have, lambda c: F.struct(c.alias(value), F.lit(1).alias("flag"))),
-                    F.transform(lack, lambda c: F.struct(c.alias(value), F.lit(0).alias("flag"))))
-
-
 def diagnosis_multi_hot(visits: DataFrame, codes: DataFrame, vocab: Sequence[str]) -> DataFrame:
-    """(visit_id, feature, flag) for every visit and vocabulary code."""
+    """(visit_id, feature, flag) for every visit and vocabulary code.
+
+    Each output row checks its code against the visit's own code set, which
+    holds only the visit's few diagnoses, so the check stays short however
+    large the vocabulary is."""
     sets = codes.groupBy("visit_id").agg(F.collect_set("feature").alias("__codes"))
     joined = visits.select("visit_id").join(sets, "visit_id", "left")
-    return joined.select("visit_id", F.inline(flags_over_vocab(F.col("__codes"), vocab)))
+    exploded = joined.select("visit_id", "__codes", F.explode(F.array(*[F.lit(c) for c in vocab])).alias("feature"))
+    flag = F.coalesce(F.array_contains("__codes", F.col("feature")), F.lit(False)).cast("int")
+    return exploded.select("visit_id", "feature", flag.alias("flag"))
 
 
 def category_levels(df: DataFrame, columns: Sequence[str], max_size: int = MAX_VOCAB) -> dict[str, list[str]]:
@@ -248,4 +250,7 @@ def pivot_multilabel(ndc_map: DataFrame) -> DataFrame:
         raise ValueError("too many drug classes for one column each")
     per_product = (ndc_map.select("productndc").distinct()
                    .join(listed.groupBy("productndc").agg(F.collect_set("class").alias("__set")), "productndc", "left"))
-    return per_product.select("productndc", F.inline(flags_over_vocab(F.col("__set"), classes, "class")))
+    exploded = per_product.select("productndc", "__set", F.explode(F.array(*[F.lit(c) for c in classes])).alias("class"))
+    # A product lists a handful of classes, so the scan of its own set is short.
+    return exploded.select("productndc", "class",
+                           F.coalesce(F.array_contains("__set", F.col("class")), F.lit(False)).cast("int").alias("flag"))
