@@ -54,6 +54,19 @@ def vocabulary_list(vocab: DataFrame, name: str, max_size: int = MAX_VOCAB) -> l
     return [r[0] for r in rows]
 
 
+def vocabulary_values(df: DataFrame, col: str, name: str, numeric: Sequence[str] = NUMERIC_VOCABS,
+                      max_size: int = MAX_VOCAB) -> list[str]:
+    """The values ``build_vocabularies`` would index for ``name`` from this
+    column, in index order, without building the other vocabularies."""
+    distinct = df.select(F.col(col).alias("__v")).where(F.col("__v").isNotNull()).distinct()
+    keyed = distinct.select(F.col("__v").cast("string").alias("value"), (
+        F.col("__v").cast("double") if name in numeric else F.lit(None).cast("double")).alias("__num"))
+    rows = keyed.orderBy("__num", "value").limit(max_size + 1).collect()
+    if len(rows) > max_size:
+        raise ValueError(f"vocabulary {name} has more than {max_size} entries; keep it long instead")
+    return [r["value"] for r in rows]
+
+
 def bounded_values(df: DataFrame, col: str, max_size: int = MAX_VOCAB) -> list[str]:
     """Sorted distinct non-null values of ``col``, refused beyond ``max_size``."""
     rows = df.select(col).where(F.col(col).isNotNull()).distinct().limit(max_size + 1).collect()
@@ -69,18 +82,18 @@ def index_table(df: DataFrame, values: Sequence[str], col: str) -> DataFrame:
     return F.broadcast(df.sparkSession.createDataFrame(rows, f"{col} string, __idx int"))
 
 
-def dense_by_index(entries: Column, size: int, fill: Column) -> Column:
-    """array<struct<idx, v>> with distinct idx in [0, size) -> the ``v`` of
-    every index in order, ``fill`` where absent.
+def dense_by_index(ordered: Column, size: int, fill: Column) -> Column:
+    """array<struct<idx, v>> sorted by distinct idx in [0, size) -> the ``v``
+    of every index in order, ``fill`` where absent.
 
     Map lookups and ``array_contains`` scan element by element, which makes a
-    dense row quadratic in its width.  Here only the k present entries are
-    sorted, and each gap before, between and after them becomes one run of
-    ``fill``: O(size + k log k) per row.
+    dense row quadratic in its width.  Here each gap before, between and after
+    the k present entries becomes one run of ``fill``: O(size + k) per row.
+    ``ordered`` should be a stored column (sort it where it is aggregated):
+    expressions inside a lambda are evaluated again at every use.
     """
     if size == 0:
-        return F.slice(F.transform(entries, lambda e: e["v"]), 1, 0)
-    ordered = F.array_sort(entries)
+        return F.slice(F.transform(ordered, lambda e: e["v"]), 1, 0)
     k = F.size(ordered)
 
     def piece(j: Column) -> Column:
@@ -92,37 +105,33 @@ def dense_by_index(entries: Column, size: int, fill: Column) -> Column:
     return F.flatten(F.transform(F.sequence(F.lit(0), k), piece))
 
 
-def visit_item_series(visits: DataFrame, cells: DataFrame, names: Sequence[str], length: int) -> DataFrame:
-    """(visit_id, __items): per visit, one entry (idx, v) per name in ``names``
-    order, ``v`` the name's ``length`` values by t, 0 where not observed.
+def visit_dense_rows(visits: DataFrame, cells: DataFrame, names: Sequence[str], length: int) -> DataFrame:
+    """(visit_id, __flat): per visit, the V x T matrix in item-major order
+    (position i * T + t for the i-th name), 0 where not observed.
 
-    Cells are grouped first per (visit, item), at most ``length`` of them, then
-    per visit, at most one entry per name, so no group grows with the data.
+    One grouping by visit gathers its cells, at most V x T of them, so no
+    group grows with the data; the dense row is filled in linear time.
     """
     kept = (cells.where((F.col("t") >= 0) & (F.col("t") < length))
             .join(index_table(cells, names, "name"), "name", "inner"))
-    per_item = kept.groupBy("visit_id", "__idx").agg(F.collect_list(F.struct(
-        F.col("t").cast("int").alias("idx"), F.col("value").cast("double").alias("v"))).alias("__obs"))
-    series = per_item.select("visit_id", F.struct(
-        F.col("__idx").alias("idx"), dense_by_index(F.col("__obs"), length, F.lit(0.0)).alias("v")).alias("__e"))
-    per_visit = series.groupBy("visit_id").agg(F.collect_list("__e").alias("__obs"))
+    per_visit = kept.groupBy("visit_id").agg(F.array_sort(F.collect_list(F.struct(
+        (F.col("__idx") * F.lit(length) + F.col("t").cast("int")).alias("idx"),
+        F.col("value").cast("double").alias("v")))).alias("__obs"))
     joined = visits.select("visit_id").join(per_visit, "visit_id", "left")
-    observed = F.coalesce(F.col("__obs"), F.array().cast("array<struct<idx:int,v:array<double>>>"))
-    zeros = F.array_repeat(F.lit(0.0), length)
-    items = F.transform(dense_by_index(observed, len(names), zeros),
-                        lambda v, i: F.struct(i.alias("idx"), v.alias("v")))
-    return joined.select("visit_id", items.alias("__items"))
+    observed = F.coalesce(F.col("__obs"), F.array().cast("array<struct<idx:int,v:double>>"))
+    return joined.select("visit_id", dense_by_index(observed, len(names) * length, F.lit(0.0)).alias("__flat"))
 
 
 def dynamic_matrix(visits: DataFrame, cells: DataFrame, names: Sequence[str], length: int) -> DataFrame:
     """Long form of the dense matrix: every visit, every t < length and every
     name, with the observed value or 0."""
     names_arr = F.array(*[F.lit(n) for n in names]).cast("array<string>")
-    items = visit_item_series(visits, cells, names, length).select("visit_id", F.explode("__items").alias("__item"))
-    cells_long = items.select("visit_id", F.element_at(names_arr, F.col("__item.idx") + 1).alias("name"),
-                              F.posexplode("__item.v").alias("t", "value"))
-    return cells_long.select("visit_id", F.col("t").cast("int").alias("t"), "name",
-                             F.col("value").cast("double").alias("value"))
+    flat = visit_dense_rows(visits, cells, names, length)
+    cells_long = flat.select("visit_id", F.posexplode("__flat").alias("__p", "value"))
+    return cells_long.select(
+        "visit_id", (F.col("__p") % F.lit(length)).cast("int").alias("t"),
+        F.element_at(names_arr, F.floor(F.col("__p") / F.lit(length)).cast("int") + 1).alias("name"),
+        F.col("value").cast("double").alias("value"))
 
 
 def flatten_time_long(visits: DataFrame, cells: DataFrame, names: Sequence[str], length: int) -> DataFrame:
@@ -135,12 +144,14 @@ def flatten_time_long(visits: DataFrame, cells: DataFrame, names: Sequence[str],
 def flatten_time_wide(visits: DataFrame, cells: DataFrame, names: Sequence[str], length: int) -> DataFrame:
     """One row per visit with one array of T x V values in time-major order
     (position t * V + index of name), the form written for model input."""
-    items = visit_item_series(visits, cells, names, length)
-    if length == 0 or not names:
-        return items.select("visit_id", F.array().cast("array<double>").alias("values"))
-    values = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(length - 1)), lambda t: F.transform(
-        F.col("__items"), lambda e: F.element_at(e["v"], t + 1))))
-    return items.select("visit_id", values.alias("values"))
+    flat = visit_dense_rows(visits, cells, names, length)
+    v = len(names)
+    if length == 0 or v == 0:
+        return flat.select("visit_id", F.array().cast("array<double>").alias("values"))
+    # Time-major position p holds item p mod V at time p div V.
+    values = F.transform(F.sequence(F.lit(0), F.lit(length * v - 1)), lambda p: F.element_at(
+        F.col("__flat"), ((p % v) * length + F.floor(p / v)).cast("int") + 1))
+    return flat.select("visit_id", values.alias("values"))
 
 
 def flatten_column_names(names: Sequence[str], length: int) -> list[str]:
@@ -216,12 +227,12 @@ def assemble_feature_table(visits: DataFrame, summaries: DataFrame, summary_name
     summary_names = list(summary_names)
     code_vocab = list(code_vocab)
     summary_vecs = (summaries.join(index_table(summaries, summary_names, "name"), "name", "inner")
-                    .groupBy("visit_id").agg(F.collect_list(F.struct(
-                        F.col("__idx").alias("idx"), F.col("value").cast("double").alias("v"))).alias("__s")))
+                    .groupBy("visit_id").agg(F.array_sort(F.collect_list(F.struct(
+                        F.col("__idx").alias("idx"), F.col("value").cast("double").alias("v")))).alias("__s")))
     code_vecs = (codes.select("visit_id", F.col("feature").cast("string").alias("code"))
                  .join(index_table(codes, code_vocab, "code"), "code", "inner")
-                 .groupBy("visit_id").agg(F.collect_set(F.struct(
-                     F.col("__idx").alias("idx"), F.lit(1.0).alias("v"))).alias("__codes")))
+                 .groupBy("visit_id").agg(F.array_sort(F.collect_set(F.struct(
+                     F.col("__idx").alias("idx"), F.lit(1.0).alias("v")))).alias("__codes")))
     joined = visits.join(summary_vecs, "visit_id", "left").join(code_vecs, "visit_id", "left")
     # Names are literal arrays and values are dense rows built by index, so
     # the expression stays the same size however large the vocabularies grow.

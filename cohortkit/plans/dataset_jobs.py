@@ -27,8 +27,8 @@ def build_icu_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None
     diag_vocab = features.vocabulary_list(b.icu_vocab(), "DIAG")
     diagnoses = b.ctx.diagnoses("icu").select("visit_id", F.col("feature").cast("string").alias("code"))
     code_sets = (diagnoses.join(features.index_table(diagnoses, diag_vocab, "code"), "code", "inner")
-                 .groupBy("visit_id").agg(F.collect_set(F.struct(
-                     F.col("__idx").alias("idx"), F.lit(1.0).alias("v"))).alias("__codes")))
+                 .groupBy("visit_id").agg(F.array_sort(F.collect_set(F.struct(
+                     F.col("__idx").alias("idx"), F.lit(1.0).alias("v")))).alias("__codes")))
     levels = features.category_levels(cohort, DEMOGRAPHICS)
     static = features.dense_by_index(
         F.coalesce(F.col("__codes"), F.array().cast("array<struct<idx:int,v:double>>")), len(diag_vocab), F.lit(0.0))

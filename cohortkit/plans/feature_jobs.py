@@ -36,9 +36,10 @@ class FeatureBuilder(SeriesBuilder):
 
     def icu_names(self) -> list[str]:
         def build():
-            vocab = self.icu_vocab()
-            meds = [f"MEDS_{v}" for v in features.vocabulary_list(vocab, "MEDS")]
-            chart = [f"CHART_{v}" for v in features.vocabulary_list(vocab, "CHART")]
+            # The MEDS and CHART vocabularies in index order, read straight
+            # from the bucket tables rather than the whole vocabulary table.
+            meds = [f"MEDS_{v}" for v in features.vocabulary_values(self.icu_med_buckets(), "feature", "MEDS")]
+            chart = [f"CHART_{v}" for v in features.vocabulary_values(self.icu_chart_buckets(), "feature", "CHART")]
             return meds + chart
         return self.ctx.memo(("icu_names",), build)
 

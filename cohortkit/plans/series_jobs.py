@@ -36,12 +36,15 @@ class SeriesBuilder:
         return self.ctx.memo(("icu_window", self.icu_hours), lambda: windows.window_first_hours(
             self.ctx.cohort("icu"), self.ctx.chart_events(), self.ctx.infusions(), self.icu_hours))
 
+    # Bucket tables feed both the vocabularies and the filled series, so they
+    # are stored once per run.
     def icu_chart_buckets(self) -> DataFrame:
-        return series.bucket_measurements(self.icu_window()[1], self.icu_hours, self.icu_bucket)
+        return self.ctx.stage(("icu_chart_buckets", self.icu_hours, self.icu_bucket), lambda: series.bucket_measurements(
+            self.icu_window()[1], self.icu_hours, self.icu_bucket))
 
     def icu_med_buckets(self) -> DataFrame:
-        return series.bucket_intervals(self.icu_window()[2], self.icu_bucket,
-                                       ["visit_id", "feature", "order_id"], ["rate", "amount"])
+        return self.ctx.stage(("icu_med_buckets", self.icu_hours, self.icu_bucket), lambda: series.bucket_intervals(
+            self.icu_window()[2], self.icu_bucket, ["visit_id", "feature", "order_id"], ["rate", "amount"]))
 
     def icu_chart_dense(self) -> DataFrame:
         return series.densify(self.icu_chart_buckets(), self.icu_T, ["value"])
