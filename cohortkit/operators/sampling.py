@@ -54,10 +54,11 @@ def partition_iid(df: DataFrame, k: int = 10, seed: int = 42) -> DataFrame:
 def partition_natural(df: DataFrame, k: int, id_col: str = "hospital_id") -> DataFrame:
     """One site per distinct id in ascending order; the first ``k`` ids are kept.
     Asking for more sites than ids is an error."""
-    ids = [r[0] for r in df.select(id_col).distinct().orderBy(id_col).collect()]
+    # Only the first k ids reach the driver.
+    ids = [r[0] for r in df.select(id_col).distinct().orderBy(id_col).limit(k).collect()]
     if k > len(ids):
         raise ValueError(f"asked for {k} sites but only {len(ids)} distinct {id_col} values exist")
-    mapping = df.sparkSession.createDataFrame([(i, s) for s, i in enumerate(ids[:k])], f"{id_col} long, site_id int")
+    mapping = df.sparkSession.createDataFrame([(i, s) for s, i in enumerate(ids)], f"{id_col} long, site_id int")
     return df.join(F.broadcast(mapping), id_col, "inner")
 
 
