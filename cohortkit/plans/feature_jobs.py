@@ -93,8 +93,9 @@ def flatten_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def diagnosis_multi_hot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One 0/1 flag per ICU stay and diagnosis category of the vocabulary."""
     b = _builder(spark, tables_dir)
-    vocab = features.vocabulary_list(b.icu_vocab(), "DIAG")
-    return features.diagnosis_multi_hot(b.ctx.cohort("icu"), b.ctx.diagnoses("icu"), vocab)
+    diagnoses = b.ctx.diagnoses("icu")
+    vocab = features.vocabulary_values(diagnoses, "feature", "DIAG")
+    return features.diagnosis_multi_hot(b.ctx.cohort("icu"), diagnoses, vocab)
 
 
 def visit_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
