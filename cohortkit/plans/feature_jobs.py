@@ -137,7 +137,13 @@ def export_xy(table: DataFrame, out_dir: str, fmt: str = "parquet") -> DataFrame
     spark = table.sparkSession
     spark.createDataFrame([(i, n) for i, n in enumerate(names)], "position int, name string").coalesce(1) \
         .write.mode("overwrite").parquet(os.path.join(out_dir, "feature_names"))
-    x = numbered.select("row_id", *[F.col("features")[n].alias(f"f{i}") for i, n in enumerate(names)])
+    # Each row's entries sorted by name once give the values in column order;
+    # one lookup per column would scan the map again for every column.
+    width = len(names)
+    entries = F.when(F.size("features") == width, F.array_sort(F.map_entries("features"))).otherwise(
+        F.raise_error(F.lit(f"every feature row must hold the same {width} names")))
+    sorted_rows = numbered.select("row_id", entries.alias("__e"))
+    x = sorted_rows.select("row_id", *[F.col("__e")[i]["value"].alias(f"f{i}") for i in range(width)])
     y = numbered.select("row_id", "label")
     x_written = write_table(x, os.path.join(out_dir, "X"), fmt)
     y_written = write_table(y, os.path.join(out_dir, "Y"), fmt)

@@ -237,3 +237,27 @@ def test_feature_row_fills_absent_names_with_zero(spark):
                       "gender_M": 0.0, "age": 60.0}
     assert got[2] == {"LAB_x": 0.0, "LAB_y": 1.5, "DIAG_I10": 0.0, "DIAG_I50": 0.0, "gender_F": 0.0,
                       "gender_M": 0.0, "age": 0.0}
+
+
+def test_export_xy_columns_in_sorted_name_order(spark, tmp_path):
+    import os
+
+    from cohortkit.plans.feature_jobs import export_xy
+    table = spark.createDataFrame(
+        [(20, {"b": 2.0, "B": 5.0, "a": 1.0}, 1), (10, {"a": 3.0, "b": 0.0, "B": 7.0}, 0)],
+        "visit_id long, features map<string,double>, label int")
+    ids = export_xy(table, str(tmp_path / "xy"))
+    assert {(r.row_id, r.visit_id, r.label) for r in ids.collect()} == {(0, 10, 0), (1, 20, 1)}
+    names = [r.name for r in spark.read.parquet(os.path.join(tmp_path, "xy", "feature_names")).orderBy("position")
+             .collect()]
+    assert names == ["B", "a", "b"]
+    x = {r.row_id: (r.f0, r.f1, r.f2) for r in spark.read.parquet(os.path.join(tmp_path, "xy", "X")).collect()}
+    assert x == {0: (7.0, 3.0, 0.0), 1: (5.0, 1.0, 2.0)}
+
+
+def test_export_xy_refuses_rows_with_missing_names(spark, tmp_path):
+    from cohortkit.plans.feature_jobs import export_xy
+    table = spark.createDataFrame([(1, {"a": 1.0, "b": 2.0}, 1), (2, {"a": 1.0}, 0)],
+                                  "visit_id long, features map<string,double>, label int")
+    with pytest.raises(Exception, match=r"same \d+ names"):
+        export_xy(table, str(tmp_path / "xy"))
