@@ -7,6 +7,9 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from cohortkit.sources.tables import SCHEMAS
 from cohortkit.streaming.labs import run_hourly_lab_means
 
@@ -29,11 +32,15 @@ def test_stream_matches_one_pass_with_late_and_repeated_rows(spark):
          (6, 12, None, 7, D(2150, 1, 1, 8, 0), "4.0", 4.0, "u", None),
          (7, 10, 100, 7, D(2150, 1, 1, 8, 40), "x", None, "u", None)],
     ]
+    names = [f.name for f in SCHEMAS["labevents"].fields]
+    arrow_schema = pa.schema([("labevent_id", pa.int64()), ("subject_id", pa.int64()), ("hadm_id", pa.int64()),
+                              ("itemid", pa.int64()), ("charttime", pa.timestamp("us")), ("value", pa.string()),
+                              ("valuenum", pa.float64()), ("valueuom", pa.string()), ("flag", pa.string())])
+    assert arrow_schema.names == names
     for i, rows in enumerate(files):
-        spark.createDataFrame(rows, SCHEMAS["labevents"]).coalesce(1).write.parquet(
-            os.path.join(root, f"part{i}"))
-        written = [f for f in os.listdir(os.path.join(root, f"part{i}")) if f.endswith(".parquet")][0]
-        os.rename(os.path.join(root, f"part{i}", written), os.path.join(source, f"labevents_{i}.parquet"))
+        columns = {n: [r[j] for r in rows] for j, n in enumerate(names)}
+        pq.write_table(pa.Table.from_pydict(columns, schema=arrow_schema),
+                       os.path.join(source, f"labevents_{i}.parquet"))
     out = run_hourly_lab_means(spark, source, os.path.join(root, "out"), os.path.join(root, "checkpoint"))
     got = {(r.hadm_id, r.itemid, r.hour_start): (r.mean, r.n) for r in out.collect()}
     assert got == {
