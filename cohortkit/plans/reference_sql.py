@@ -650,3 +650,13 @@ REFERENCE_SQL.update({
     "split_site_validation": SPLIT_SITE_VALIDATION,
     "partition_natural": PARTITION_NATURAL,
 })
+
+# Hourly lab means: what the stream holds once every result has arrived.
+HOURLY_LAB_MEANS = """
+SELECT hadm_id, itemid, date_trunc('hour', charttime) AS hour_start, avg(valuenum) AS mean, count(*) AS n
+FROM labevents WHERE hadm_id IS NOT NULL AND valuenum IS NOT NULL
+GROUP BY hadm_id, itemid, date_trunc('hour', charttime)"""
+
+REFERENCE_SQL.update({
+    "lab_hourly_stream": HOURLY_LAB_MEANS,
+})
