@@ -660,3 +660,12 @@ GROUP BY hadm_id, itemid, date_trunc('hour', charttime)"""
 REFERENCE_SQL.update({
     "lab_hourly_stream": HOURLY_LAB_MEANS,
 })
+
+# Rows returned by the X/Y export: the hospital mortality cohort numbered by visit id.
+EXPORT_XY_IDS = f"""
+SELECT CAST(row_number() OVER (ORDER BY visit_id) - 1 AS BIGINT) AS row_id, visit_id, CAST(label AS INTEGER) AS label
+FROM ({HOSP_COHORT}) c"""
+
+REFERENCE_SQL.update({
+    "export_xy": EXPORT_XY_IDS,
+})
