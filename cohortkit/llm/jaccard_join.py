@@ -162,74 +162,118 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[int]:
     return [find(i) for i in range(len(sets))]
 
 
-def _signatures(width: int, percent: int):
+def _signatures(width: int):
+    """(id, n, digest) of every document; the digest names its shingle set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, meeting = WordHasher(WORD_BYTES), MeetingKeys(percent)
+        hasher = WordHasher(WORD_BYTES)
         for batch in batches:
             data, bounds = text_bytes(batch.column(1))
             for a, b in slices(bounds):
                 shingles, at = shingle_sets(data, bounds[a:b + 1], hasher, width)
-                digest = [np.concatenate(([np.uint64(0)], np.cumsum(mix(shingles ^ np.uint64(salt))))) for salt in (0, 0xA5A5A5A5)]
-                keys, rows = meeting.of(shingles, at)
-                order = np.argsort(rows, kind="stable")
-                cuts = np.concatenate(([0], np.cumsum(np.bincount(rows, minlength=b - a)))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(a, b - a), pa.array(np.diff(at)),
-                    *(pa.array((d[at[1:]] - d[at[:-1]]).view(np.int64)) for d in digest),
-                    pa.ListArray.from_arrays(pa.array(cuts), pa.array(keys[order].view(np.int64)))],
-                    ["id", "n", "high", "low", "keys"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(np.diff(at)),
+                                                  pa.array(_digests(shingles, at))], ["id", "n", "digest"])
     return run
 
 
-def _sets(width: int):
+def _digests(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(0xA5A5A5A5A5A5)))))
+    return mix(total[at[1:]] - total[at[:-1]] + np.diff(at).astype(np.uint64)).view(np.int64)
+
+
+def _meetings(width: int, percent: int):
+    """(key, digest) for every meeting key of every document's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(WORD_BYTES)
+        hasher, meeting = WordHasher(WORD_BYTES), MeetingKeys(percent)
         for batch in batches:
-            data, bounds = text_bytes(batch.column(1))
+            data, bounds = text_bytes(batch.column(0))
             for a, b in slices(bounds):
                 shingles, at = shingle_sets(data, bounds[a:b + 1], hasher, width)
-                raw = shingles.tobytes()
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(
-                    [raw[8 * x:8 * y] for x, y in zip(at[:-1].tolist(), at[1:].tolist())], pa.binary())], ["id", "shingles"])
+                keys, rows = meeting.of(shingles, at)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(_digests(shingles, at)[rows])],
+                                                 ["key", "digest"])
     return run
 
 
-def _link_groups(percent: int):
-    """Rows sorted by (pivot, cell), the pivot itself first: each set's first connected one in its cell."""
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by (key, digest): (key, pivot, digest) for keys that several sets have, the pivot being the first.
+
+    The first and the last key of a partition may go on in another one; their pivot is left null.
+    """
+    def rows(keys, digests, closed: bool) -> pa.RecordBatch:
+        new = np.ones(len(keys), bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (digests[1:] != digests[:-1])
+        keys, digests = keys[new], digests[new]
+        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        sizes = np.diff(np.append(starts, len(keys)))
+        pivots = np.repeat(digests[starts], sizes)
+        several = np.repeat(sizes > 1, sizes) | (not closed)
+        return pa.RecordBatch.from_arrays([
+            pa.array(keys[several]), pa.array(pivots[several], mask=None if closed else np.ones(int(several.sum()), bool)),
+            pa.array(digests[several])], ["key", "pivot", "digest"])
+
+    first, held = None, (np.zeros(0, np.int64), np.zeros(0, np.int64))
+    for batch in batches:
+        keys, digests = (np.concatenate((h, c.to_numpy())) for h, c in zip(held, batch.columns))
+        if not len(keys):
+            continue
+        first = keys[0] if first is None else first
+        opened, last = np.searchsorted(keys, first, "right"), np.searchsorted(keys, keys[-1])
+        if keys[-1] == first:
+            yield rows(keys, digests, False)
+            held = keys[:0], digests[:0]
+            continue
+        if keys[0] == first:
+            yield rows(keys[:opened], digests[:opened], False)
+            keys, digests, last = keys[opened:], digests[opened:], last - opened
+        if last:
+            yield rows(keys[:last], digests[:last], True)
+        held = keys[last:], digests[last:]
+    if len(held[0]):
+        yield rows(*held, False)
+
+
+def _link_cells(width: int, percent: int):
+    """Rows sorted by (pivot, cell, digest): for each set the first one connected with it in its cell."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, ids, sets = None, [], []
+        hasher = WordHasher(WORD_BYTES)
+        cell, digests, sets = None, [], []
+        done: list[tuple[int, int, int]] = []
 
-        def linked() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([
-                pa.array([cell[0]] * len(ids), pa.int64()), pa.array(ids, pa.int64()),
-                pa.array([ids[i] for i in link_sets(sets, percent)], pa.int64())], ["pivot", "id", "root"])
+        def close() -> None:
+            if len(digests) > 1:
+                done.extend((cell[0], d, digests[r]) for d, r in zip(digests, link_sets(sets, percent)))
+
+        def flush() -> pa.RecordBatch:
+            out = pa.RecordBatch.from_arrays([pa.array([x[k] for x in done], pa.int64()) for k in range(3)],
+                                             ["pivot", "digest", "root"])
+            done.clear()
+            return out
 
-        done, rows = [], 0
         for batch in batches:
-            pivots, cells, own, raw = (c.to_pylist() for c in batch.columns)
-            for now, i, shingles in zip(zip(pivots, cells), own, raw):
-                if now != cell:
-                    if len(ids) > 1:
-                        done.append(linked())
-                        rows += len(ids)
-                    if rows > 5000:
-                        yield pa.Table.from_batches(done).combine_chunks().to_batches()[0]
-                        done, rows = [], 0
-                    cell, ids, sets = now, [], []
-                if not ids or ids[-1] != i:
-                    ids.append(i)
-                    sets.append(np.frombuffer(shingles, np.uint64))
-        if len(ids) > 1:
-            done.append(linked())
-        yield from done
+            data, bounds = text_bytes(batch.column(3))
+            pivots, cells, own = (batch.column(k).to_pylist() for k in range(3))
+            for a, b in slices(bounds):
+                shingles, at = shingle_sets(data, bounds[a:b + 1], hasher, width)
+                for r in range(a, b):
+                    if (pivots[r], cells[r]) != cell:
+                        close()
+                        cell, digests, sets = (pivots[r], cells[r]), [], []
+                    if not digests or digests[-1] != own[r]:
+                        digests.append(own[r])
+                        sets.append(shingles[at[r - a]:at[r - a + 1]].copy())
+            if len(done) > 5000:
+                yield flush()
+        close()
+        yield flush()
     return run
 
 
-def _linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``members`` (pivot, cell, id) with the root each id has in its cell."""
-    return (members.join(sets, "id").select("pivot", "cell", "id", "shingles")
-            .repartition("pivot", "cell").sortWithinPartitions("pivot", "cell", "id")
-            .mapInArrow(_link_groups(percent), "pivot long, id long, root long"))
+def _linked(members: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links within each cell of ``members`` (id, pivot, cell, digest), whose texts come from ``docs``."""
+    return materialize(
+        docs.join(members, "id").select("pivot", "cell", "digest", "text")
+        .repartition("pivot", "cell").sortWithinPartitions("pivot", "cell", "digest")
+        .mapInArrow(_link_cells(width, percent), "pivot long, digest long, root long"))
 
 
 def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -241,47 +285,52 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     hundredths of their union; ``component_id`` is the smallest id reachable by
     links.  A document with fewer than ``width`` words has its whole text as its
     one shingle; null, empty and blank texts have none and are linked with
-    nothing.  Rows that share an id count as linked; a null id gets a null
-    component.  Other columns of ``docs`` are ignored.
+    nothing.  Ids are integers that name one text each; a repeated row gives a
+    repeated result, and a null id a null component.  Other columns of ``docs``
+    are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = materialize(docs.mapInArrow(_signatures(width, percent),
-                                         "id long, n long, high long, low long, keys array<long>"))
-    # Equal sets are one vertex from here on, named by their smallest id.
-    classes = materialize(signed.filter("n > 0 and id is not null").groupBy("high", "low", "n").agg(F.min("id").alias("id")))
-    buckets = (signed.join(classes, ["id", "high", "low", "n"], "left_semi")
-               .select("id", "n", F.explode("keys").alias("key")))
-    pivots = buckets.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).filter("pivot < last")
-    members = materialize(buckets.join(pivots, "key").select("pivot", "id", "n").distinct())
+    signed = materialize(docs.mapInArrow(_signatures(width), "id long, n long, digest long"))
+    # Equal sets are one vertex from here on; the text of the smallest id stands for all.
+    classes = materialize(signed.filter("n > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("id"), F.first("n").alias("n")))
+
+    # Ranges of (key, digest) spread a key that very many sets share over several tasks.
+    met = materialize(docs.filter("id is not null").select("text").mapInArrow(_meetings(width, percent), "key long, digest long")
+                      .repartitionByRange("key", "digest").sortWithinPartitions("key", "digest")
+                      .mapInArrow(_meet, "key long, pivot long, digest long"))
+    cut = met.filter("pivot is null").select("key", "digest")
+    pivots = materialize(cut.groupBy("key").agg(F.min("digest").alias("pivot"), F.max("digest").alias("last")).filter("pivot < last"))
+    members = materialize(met.filter("pivot is not null").select("pivot", "digest")
+                          .unionByName(cut.join(pivots, "key").select("pivot", "digest")).distinct().join(classes, "digest"))
 
     # A group too large for one task is dealt into pieces, each with the pivot in it.
-    pieces = (members.groupBy("pivot").agg(F.ceil(F.sum("n") / PIECE_SHINGLES).cast("int").alias("pieces"))
-              .filter("pieces > 1"))
+    pieces = materialize(members.groupBy("pivot").agg(F.ceil(F.sum("n") / PIECE_SHINGLES).cast("int").alias("pieces"))
+                         .filter("pieces > 1"))
     dealt = members.join(pieces, "pivot", "left").withColumn("pieces", F.coalesce("pieces", F.lit(1)))
-    dealt = dealt.select("pivot", "id", "n", "pieces", F.explode(
-        F.when(F.col("id") == F.col("pivot"), F.sequence(F.lit(0), F.col("pieces") - 1))
-        .otherwise(F.array(F.pmod(F.xxhash64("id"), "pieces").cast("int")))).alias("piece"))
-    sets = materialize(docs.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_sets(width), "id long, shingles binary"))
-    found = materialize(_linked(dealt.select("pivot", F.col("piece").alias("cell"), "id"), sets, percent))
-    links = found.select(F.col("id").alias("a"), F.col("root").alias("b"))
+    dealt = dealt.withColumn("piece", F.explode(
+        F.when(F.col("digest") == F.col("pivot"), F.sequence(F.lit(0), F.col("pieces") - 1))
+        .otherwise(F.array(F.pmod(F.xxhash64("digest"), "pieces").cast("int")))))
+    found = _linked(dealt.select("id", "pivot", F.col("piece").cast("long").alias("cell"), "digest"), docs, width, percent)
+    links = found.select(F.col("digest").alias("a"), F.col("root").alias("b"))
 
     # Members connected with the pivot are settled.  In a dealt group the others still have to meet every piece.
-    apart = materialize(found.filter("root <> pivot").select("pivot", "id").distinct()
-                        .join(dealt.filter("pieces > 1").select("pivot", "id", "n", "pieces"), ["pivot", "id"]))
+    apart = materialize(found.filter("root <> pivot").select("pivot", "digest").distinct()
+                        .join(dealt.filter("pieces > 1"), ["pivot", "digest"]))
     if not apart.isEmpty():
         blocks = apart.groupBy("pivot").agg(F.ceil(F.sum("n") / PIECE_SHINGLES).cast("int").alias("blocks"))
         cell = (F.col("piece").cast("long") * F.col("blocks") + F.col("block")).alias("cell")
         again = (dealt.join(blocks, "pivot").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                 .select("pivot", cell, "id")
+                 .select("id", "pivot", cell, "digest")
                  .unionByName(apart.join(blocks, "pivot")
-                              .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+                              .withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
                               .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-                              .select("pivot", cell, "id")))
-        links = links.unionByName(_linked(again, sets, percent).select(F.col("id").alias("a"), F.col("root").alias("b")))
-
-    components = connected_components(links)
-    labelled = (classes.join(components, classes["id"] == components["vertex"], "left")
-                .select("high", "low", "n", F.coalesce("component", "id").alias("component_id")))
-    return (signed.join(labelled, ["high", "low", "n"], "left")
+                              .select("id", "pivot", cell, "digest")))
+        links = links.unionByName(_linked(again, docs, width, percent).select(F.col("digest").alias("a"), F.col("root").alias("b")))
+
+    rooted = (classes.join(connected_components(links), classes["digest"] == F.col("vertex"), "left")
+              .select("digest", "id", F.coalesce("component", "digest").alias("root")))
+    least = materialize(rooted.groupBy("root").agg(F.min("id").alias("component_id")))
+    labelled = materialize(rooted.join(least, "root").select("digest", "component_id"))
+    return (signed.join(labelled, "digest", "left")
             .select("id", F.col("n").alias("n_shingles"),
                     F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id")))
