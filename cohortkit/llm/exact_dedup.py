@@ -54,7 +54,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                                            F.array_sort(F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "part")))).alias("parts"))
                    .select("id", "text_sha256", F.transform("parts", lambda p: p["part"]).alias("recipe")))
     recipes = materialize(recipes)
-    groups = recipes.groupBy("recipe").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Stored, so that the join may split a recipe which very many documents share.
+    groups = materialize(recipes.groupBy("recipe").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size")))
     return (recipes.join(groups, "recipe")
             .select("id", "keep_id", "group_size", F.coalesce(F.col("id") == F.col("keep_id"), F.col("keep_id").isNull()).alias("kept"),
                     "text_sha256"))
