@@ -31,7 +31,7 @@ COORDINATES = 32
 #: Sets whose sizes lie within this factor use the same number of narrow groups.
 SIZE_STEP = 1.6
 #: A task compares at most about so many shingles of one candidate group at a time.
-PIECE_SHINGLES = 1 << 20
+PIECE_SHINGLES = 1 << 18
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, hasher: WordHasher, width: int) -> tuple[np.ndarray, np.ndarray]:

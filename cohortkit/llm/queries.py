@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import decontamination, exact_dedup, jaccard_join
+from cohortkit.llm import byte_pairs, decontamination, exact_dedup, jaccard_join, language_id
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,3 +31,24 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.contamination(hits).select(
         F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), "contaminated")
+
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length and digest of each document's tokens, and of the text they decode to.
+
+    The tokenizer file lies in the folder that TOKENIZER_DIR names.
+    """
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = byte_pairs.encode_texts(_table(spark, tables_dir, "documents"), file)
+    return byte_pairs.decode_tokens(encoded, file).select(
+        F.col("id").alias("doc_id"), (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones; the rest is held out."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = language_id.identify_languages(docs, docs.filter(~held_out))
+    return found.select(F.col("id").alias("doc_id"), (F.crc32(F.col("id").cast("string")) % 3 == 1).alias("held_out"),
+                        F.col("lang").alias("lang_pred"), "score")

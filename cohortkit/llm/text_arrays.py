@@ -55,11 +55,12 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 class WordHasher:
-    """Finds words as runs of the bytes that ``word_bytes`` marks, A-Z read as a-z."""
+    """Finds words as runs of the bytes that ``word_bytes`` marks, with ``fold_case`` A-Z read as a-z."""
 
-    def __init__(self, word_bytes: np.ndarray):
+    def __init__(self, word_bytes: np.ndarray, fold_case: bool = True):
         values = np.arange(256, dtype=np.uint64)
-        values[65:91] += np.uint64(32)
+        if fold_case:
+            values[65:91] += np.uint64(32)
         self.values = np.where(word_bytes, values + np.uint64(1), np.uint64(0))
         self.powers = self.inverses = np.zeros(0, np.uint64)
 
