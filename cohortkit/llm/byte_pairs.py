@@ -21,6 +21,7 @@ from tokenizers import pre_tokenizers
 
 from cohortkit.llm.shared_arrays import open_arrays, share_arrays
 from cohortkit.llm.text_arrays import WordHasher, slices, text_bytes
+from cohortkit.session import materialize
 
 #: The tokenizer's words for texts made of the usual characters; others go through its own splitter.
 WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
@@ -125,7 +126,8 @@ class BytePairs:
         self.token_bytes = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()}
         self.first = [vocabulary[c] for c, _ in sorted(byte_of.items(), key=lambda x: x[1])]
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
-        self.merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)}
+        # Each pair's value orders by rank and holds the joined token in its lower 32 bits.
+        self.merges = {(vocabulary[a], vocabulary[b]): rank << 32 | vocabulary[a + b] for rank, (a, b) in enumerate(pairs)}
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.token_bytes |= {i: token.encode() for token, i in special.items()}
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
@@ -150,13 +152,12 @@ class BytePairs:
         ids = [self.first[b] for b in word]
         if len(ids) > 100:
             return self._merge_long(ids)
-        none = (1 << 40, 0)
-        get = self.merges.get
+        none, get = 1 << 62, self.merges.get
         ranks = [get(pair, none) for pair in zip(ids, ids[1:])]
-        while ranks and (best := min(ranks)) is not none:
+        while ranks and (best := min(ranks)) != none:
             k = ranks.index(best)
-            ids[k:k + 2] = [best[1]]
-            del ranks[k]
+            ids[k] = best & 0xFFFFFFFF
+            del ids[k + 1], ranks[k]
             if k < len(ranks):
                 ranks[k] = get((ids[k], ids[k + 1]), none)
             if k:
@@ -166,21 +167,19 @@ class BytePairs:
     def _merge_long(self, ids: list[int]) -> list[int]:
         """The same with a heap, for words without a bound on their length."""
         after, before = [*range(1, len(ids)), -1], [-1, *range(len(ids) - 1)]
-        heap = [(*self.merges[pair], k, *pair) for k, pair in enumerate(zip(ids, ids[1:])) if pair in self.merges]
-        heap = [(rank, k, new, a, b) for rank, new, k, a, b in heap]
+        heap = [(self.merges[pair], k, *pair) for k, pair in enumerate(zip(ids, ids[1:])) if pair in self.merges]
         heapq.heapify(heap)
         while heap:
-            _, k, new, a, b = heapq.heappop(heap)
+            best, k, a, b = heapq.heappop(heap)
             n = after[k]
             if ids[k] != a or n < 0 or ids[n] != b:
                 continue
-            ids[k], ids[n], after[k] = new, -1, after[n]
+            ids[k], ids[n], after[k] = best & 0xFFFFFFFF, -1, after[n]
             if after[n] >= 0:
                 before[after[n]] = k
             for left, right in ((before[k], k), (k, after[k])):
                 if left >= 0 and right >= 0 and (pair := (ids[left], ids[right])) in self.merges:
-                    rank, joined = self.merges[pair]
-                    heapq.heappush(heap, (rank, left, joined, *pair))
+                    heapq.heappush(heap, (self.merges[pair], left, *pair))
         return [i for i in ids if i >= 0]
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -216,9 +215,17 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_words(docs: DataFrame, text_col: str = "text", size: int = 50_000) -> list[str]:
-    """The ``size`` words that occur most often in all texts; of equally frequent ones the first in order."""
-    counted = docs.select(text_col).mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in counted.orderBy(F.desc("n"), "word").limit(size).collect()]
+    """The most frequent words of all texts, at most ``size``; words of about the same count are in or out together."""
+    level = F.floor(F.log2("n") * 16).cast("int")
+    counted = materialize(docs.select(text_col).mapInArrow(_count_words, "word string, n long")
+                          .groupBy("word").agg(F.sum("n").alias("n")).withColumn("level", level))
+    least, total = None, 0
+    for row in counted.groupBy("level").count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > size:
+            break
+        least = row["level"]
+    return [] if least is None else [r["word"] for r in counted.filter(F.col("level") >= least).select("word").collect()]
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",

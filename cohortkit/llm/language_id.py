@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.llm.shared_arrays import open_arrays, share_arrays
+from cohortkit.llm.shared_arrays import joined, open_arrays, share_arrays
 from cohortkit.llm.text_arrays import slices, text_bytes
 
 UNKNOWN = "und"
@@ -112,7 +112,7 @@ def labelled_sample(labelled: DataFrame, id_col: str, text_col: str, lang_col: s
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       lang_col: str = "lang", docs_per_language: int = 40, chars_per_doc: int = 2000) -> DataFrame:
+                       lang_col: str = "lang", docs_per_language: int = 25, chars_per_doc: int = 2000) -> DataFrame:
     """One row per document: (id, lang, score).
 
     The automata are built from at most ``docs_per_language`` documents of
@@ -127,20 +127,21 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
     texts = labelled_sample(labelled, id_col, text_col, lang_col, docs_per_language, chars_per_doc)
     languages = sorted(texts)
     codes = letter_codes([t for own in texts.values() for t in own])
-    flat, roots, bits = [np.zeros(CODES, np.int32)], [], []
+    tables, size, roots, bits = [np.zeros(CODES, np.int32)], CODES, [], []
     for language in languages:
         points = np.array([ord(c) for c in "\n".join(texts[language])], np.int64)
         table = suffix_automaton(coded(points, np.zeros(1, np.int64), codes)[0].tolist())
-        before = sum(map(len, flat))
-        flat.append(np.where(table > 0, table * CODES + before, 0).astype(np.int32).ravel())
-        roots.append(before + CODES)
+        table[table > 0] = table[table > 0] * CODES + size
+        tables.append(table.ravel())
+        roots.append(size + CODES)
         bits.append(np.log2(len(table)))
-    name = share_arrays(docs.sparkSession, [np.concatenate(flat), np.array(roots), codes])
+        size += len(tables[-1])
+    name = share_arrays(docs.sparkSession, [np.array(roots), codes, *tables])
     weights = np.array(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, roots, codes = open_arrays(name)
-        codes, roots = codes.astype(np.uint8), roots.astype(np.int64)
+        roots, codes, *tables = open_arrays(name)
+        codes, roots, tables = codes.astype(np.uint8), roots.astype(np.int64), joined(tables)
         for batch in batches:
             _, bounds = text_bytes(batch.column(1))
             for a, b in slices(bounds):

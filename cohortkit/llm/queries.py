@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import byte_pairs, decontamination, exact_dedup, jaccard_join, language_id
+from cohortkit.llm import byte_pairs, decontamination, exact_dedup, jaccard_join, language_id, secret_scan, warc
+from cohortkit.session import materialize, shared_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +54,28 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = language_id.identify_languages(docs, docs.filter(~held_out))
     return found.select(F.col("id").alias("doc_id"), (F.crc32(F.col("id").cast("string")) % 3 == 1).alias("held_out"),
                         F.col("lang").alias("lang_pred"), "score")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payload and record type of every page, read back from WARC archives written for it."""
+    path = f"{shared_dir(spark)}/archives-{uuid.uuid4().hex}"
+    warc.write_warc(_table(spark, tables_dir, "pages"), path, date="2024-01-01T00:00:00Z")
+    number = lambda c: F.regexp_extract(c, r"(-?\d+)>$", 1).cast("long")
+    read = materialize(warc.read_warc(spark, path).select(
+        number("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("bytes"),
+        F.regexp_replace("digest", "^sha1:", "").alias("payload_digest"), F.col("type").alias("record_type"),
+        F.when(F.col("type") == "revisit", number("refers_to")).alias("refers_to")))
+    responses = read.filter("refers_to is null").select(F.col("page_id").alias("refers_to"), F.col("bytes").alias("own_bytes"))
+    return read.join(responses, "refers_to", "left").select(
+        "page_id", F.when(F.col("refers_to").isNull(), F.col("bytes")).otherwise(F.col("own_bytes")).alias("payload_bytes"),
+        "payload_digest", "record_type", "refers_to")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of credentials in every document: counts and digest of the known forms, and the list of all."""
+    found = secret_scan.secret_spans(_table(spark, tables_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(F.col("id").alias("doc_id"), *map(count, ("assign", "access", "hex")),
+                        F.sha2(listed(F.col("known")), 256).alias("base_sha256"),
+                        listed(F.array_sort(F.concat("known", "random"))).alias("spans"))

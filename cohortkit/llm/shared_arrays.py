@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 from cohortkit.session import shared_dir
 
+#: Values handed over at once, to keep the copies on the way small.
+STEP = 1 << 18
+
 
 def share_arrays(spark: SparkSession, arrays: list[np.ndarray]) -> str:
     """Write int32 arrays as one file in the shared folder and register it with Spark; returns its name.
@@ -23,7 +26,8 @@ def share_arrays(spark: SparkSession, arrays: list[np.ndarray]) -> str:
     out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path)
     try:
         for array in (head, *arrays):
-            out.write(bytearray(array.astype(np.int32).tobytes()))
+            for k in range(0, len(array), STEP):
+                out.write(bytearray(array[k:k + STEP].astype(np.int32).tobytes()))
     finally:
         out.close()
     spark.sparkContext.addFile(path.toUri().toString())
@@ -35,3 +39,9 @@ def open_arrays(name: str) -> list[np.ndarray]:
     data = np.memmap(SparkFiles.get(name), np.int32, "r")
     cuts = np.cumsum([1 + data[0], *data[1:1 + data[0]]])
     return [data[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+
+
+def joined(views: list[np.ndarray]) -> np.ndarray:
+    """Neighbouring views of one shared file as a single view."""
+    size = sum(map(len, views))
+    return np.lib.stride_tricks.as_strided(views[0], (size,), (views[0].itemsize,), writeable=False)
