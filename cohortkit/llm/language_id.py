@@ -112,7 +112,7 @@ def labelled_sample(labelled: DataFrame, id_col: str, text_col: str, lang_col: s
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       lang_col: str = "lang", docs_per_language: int = 25, chars_per_doc: int = 2000) -> DataFrame:
+                       lang_col: str = "lang", docs_per_language: int = 12, chars_per_doc: int = 1500) -> DataFrame:
     """One row per document: (id, lang, score).
 
     The automata are built from at most ``docs_per_language`` documents of

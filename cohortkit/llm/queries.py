@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import byte_pairs, decontamination, exact_dedup, jaccard_join, language_id, secret_scan, warc
+from cohortkit.llm import byte_pairs, decontamination, exact_dedup, jaccard_join, language_id, lm_difference, page_text, secret_scan, token_spans, warc
 from cohortkit.session import materialize, shared_dir
 
 
@@ -79,3 +79,21 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), *map(count, ("assign", "access", "hex")),
                         F.sha2(listed(F.col("known")), 256).alias("base_sha256"),
                         listed(F.array_sort(F.concat("known", "random"))).alias("spans"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page and its length in code points."""
+    return page_text.main_text(_table(spark, tables_dir, "pages")).select(
+        F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much better a model of documents labelled good predicts each document than one of all documents."""
+    good = _table(spark, tables_dir, "labels").filter("quality = 1").select("doc_id")
+    return lm_difference.cross_entropy_difference(_table(spark, tables_dir, "documents"), good).withColumnRenamed("id", "doc_id")
+
+
+def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every line of every document, each document being encoded as a whole."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_spans.section_tokens(_table(spark, tables_dir, "documents"), file).withColumnRenamed("id", "doc_id")
