@@ -32,6 +32,8 @@ COORDINATES = 32
 SIZE_STEP = 1.6
 #: A task compares at most about so many shingles of one candidate group at a time.
 PIECE_SHINGLES = 1 << 18
+#: Larger candidate groups go to the exact comparison without a look at their points first.
+POINTS_AT_ONCE = 8_000
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, hasher: WordHasher, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,7 +150,7 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[int]:
             root[i] = i = root[root[i]]
         return i
 
-    counts = np.stack([np.bincount((s >> np.uint64(59)).astype(np.int64), minlength=COORDINATES) for s in sets])
+    counts = np.stack([group_counts(s) for s in sets])
     sizes = np.array([len(s) for s in sets])
     tree = PointTree(counts, sizes)
     for i in range(1, len(sets)):
@@ -163,18 +165,26 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[int]:
 
 
 def _signatures(width: int):
-    """(id, n, digest) of every document; the digest names its shingle set."""
+    """(id, n, digest, point) of every document; the digest names its shingle set, the point holds its group counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(WORD_BYTES)
         for batch in batches:
             data, bounds = text_bytes(batch.column(1))
             for a, b in slices(bounds):
                 shingles, at = shingle_sets(data, bounds[a:b + 1], hasher, width)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(np.diff(at)),
-                                                  pa.array(_digests(shingles, at))], ["id", "n", "digest"])
+                points = np.stack([group_counts(shingles[x:y]) for x, y in zip(at[:-1].tolist(), at[1:].tolist())]).astype(np.int32).tobytes()
+                size = 4 * COORDINATES
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(a, b - a), pa.array(np.diff(at)), pa.array(_digests(shingles, at)),
+                    pa.array([points[k:k + size] for k in range(0, len(points), size)], pa.binary())], ["id", "n", "digest", "point"])
     return run
 
 
+def group_counts(shingles: np.ndarray) -> np.ndarray:
+    """How many of the shingles each of the hash groups holds."""
+    return np.bincount((shingles >> np.uint64(59)).astype(np.int64), minlength=COORDINATES)
+
+
 def _digests(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(0xA5A5A5A5A5A5)))))
     return mix(total[at[1:]] - total[at[:-1]] + np.diff(at).astype(np.uint64)).view(np.int64)
@@ -232,6 +242,39 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(*held, False)
 
 
+def _near_points(percent: int):
+    """Rows sorted by pivot: those whose points lie near enough to another one's for a link, under the first of them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def near(rows: pa.Table) -> pa.Table:
+            pivots, sizes, digests = rows["pivot"].to_numpy().copy(), rows["n"].to_numpy(), rows["digest"].to_numpy()
+            counts = np.frombuffer(b"".join(rows["point"].to_pylist()), np.int32).reshape(-1, COORDINATES)
+            cuts = np.flatnonzero(np.concatenate(([True], pivots[1:] != pivots[:-1], [True])))
+            keep = np.zeros(len(pivots), bool)
+            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                tree = PointTree(counts[a:b], sizes[a:b])
+                for k in range(a, b):
+                    keep[k] = len(tree.search(counts[k], sizes[k], percent)) > 1
+                if keep[a:b].any():
+                    pivots[a:b] = digests[a:b][keep[a:b]].min()
+            rows = rows.select(["digest", "id", "n"]).add_column(0, "pivot", pa.array(pivots))
+            return rows.filter(pa.array(keep)).combine_chunks()
+
+        for batch in batches:
+            if not len(batch):
+                continue
+            pivots = batch.column(0).to_numpy()
+            last = int(np.searchsorted(pivots, pivots[-1]))
+            if last or (held and held[-1].column(0)[-1].as_py() != pivots[0]):
+                yield from near(pa.Table.from_batches([*held, batch.slice(0, last)])).to_batches()
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            yield from near(pa.Table.from_batches(held)).to_batches()
+    return run
+
+
 def _link_cells(width: int, percent: int):
     """Rows sorted by (pivot, cell, digest): for each set the first one connected with it in its cell."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -290,9 +333,10 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = materialize(docs.mapInArrow(_signatures(width), "id long, n long, digest long"))
+    signed = materialize(docs.mapInArrow(_signatures(width), "id long, n long, digest long, point binary"))
     # Equal sets are one vertex from here on; the text of the smallest id stands for all.
-    classes = materialize(signed.filter("n > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("id"), F.first("n").alias("n")))
+    classes = materialize(signed.filter("n > 0 and id is not null").groupBy("digest")
+                          .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("point").alias("point")))
 
     # Ranges of (key, digest) spread a key that very many sets share over several tasks.
     met = materialize(docs.filter("id is not null").select("text").mapInArrow(_meetings(width, percent), "key long, digest long")
@@ -302,6 +346,12 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pivots = materialize(cut.groupBy("key").agg(F.min("digest").alias("pivot"), F.max("digest").alias("last")).filter("pivot < last"))
     members = materialize(met.filter("pivot is not null").select("pivot", "digest")
                           .unionByName(cut.join(pivots, "key").select("pivot", "digest")).distinct().join(classes, "digest"))
+    # Most sets that meet share only a passage; their points tell before any text is moved.
+    large = materialize(members.groupBy("pivot").count().filter(F.col("count") > POINTS_AT_ONCE).select("pivot"))
+    members = materialize(
+        members.join(large, "pivot", "left_anti").select("pivot", "digest", "id", "n", "point")
+        .repartition("pivot").sortWithinPartitions("pivot").mapInArrow(_near_points(percent), "pivot long, digest long, id long, n long")
+        .unionByName(members.join(large, "pivot").select("pivot", "digest", "id", "n")).distinct())
 
     # A group too large for one task is dealt into pieces, each with the pivot in it.
     pieces = materialize(members.groupBy("pivot").agg(F.ceil(F.sum("n") / PIECE_SHINGLES).cast("int").alias("pieces"))
@@ -331,6 +381,6 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
               .select("digest", "id", F.coalesce("component", "digest").alias("root")))
     least = materialize(rooted.groupBy("root").agg(F.min("id").alias("component_id")))
     labelled = materialize(rooted.join(least, "root").select("digest", "component_id"))
-    return (signed.join(labelled, "digest", "left")
+    return (signed.drop("point").join(labelled, "digest", "left")
             .select("id", F.col("n").alias("n_shingles"),
                     F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id")))
