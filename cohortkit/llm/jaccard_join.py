@@ -258,8 +258,7 @@ def _near_points(percent: int):
                     keep[k] = len(tree.search(counts[k], sizes[k], percent)) > 1
                 if keep[a:b].any():
                     pivots[a:b] = digests[a:b][keep[a:b]].min()
-            rows = rows.select(["digest", "id", "n"]).add_column(0, "pivot", pa.array(pivots))
-            return rows.filter(pa.array(keep)).combine_chunks()
+            return pa.table({"pivot": pivots[keep], "digest": digests[keep]})
 
         for batch in batches:
             if not len(batch):
@@ -348,10 +347,13 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                           .unionByName(cut.join(pivots, "key").select("pivot", "digest")).distinct().join(classes, "digest"))
     # Most sets that meet share only a passage; their points tell before any text is moved.
     large = materialize(members.groupBy("pivot").count().filter(F.col("count") > POINTS_AT_ONCE).select("pivot"))
-    members = materialize(
-        members.join(large, "pivot", "left_anti").select("pivot", "digest", "id", "n", "point")
-        .repartition("pivot").sortWithinPartitions("pivot").mapInArrow(_near_points(percent), "pivot long, digest long, id long, n long")
-        .unionByName(members.join(large, "pivot").select("pivot", "digest", "id", "n")).distinct())
+    near = (members.join(large, "pivot", "left_anti").select("pivot", "digest", "n", "point")
+            .repartition("pivot").sortWithinPartitions("pivot").mapInArrow(_near_points(percent), "pivot long, digest long")
+            .unionByName(members.join(large, "pivot").select("pivot", "digest")))
+    # Groups with a set in common become one, so that every text is moved once.
+    groups = connected_components(near.select(F.col("pivot").alias("a"), F.col("digest").alias("b")))
+    members = materialize(groups.select(F.col("component").alias("pivot"), F.col("vertex").alias("digest"))
+                          .join(classes.select("digest", "id", "n"), "digest"))
 
     # A group too large for one task is dealt into pieces, each with the pivot in it.
     pieces = materialize(members.groupBy("pivot").agg(F.ceil(F.sum("n") / PIECE_SHINGLES).cast("int").alias("pieces"))
