@@ -84,7 +84,7 @@ class Transducer:
                 passed += counts[target]
         table = np.array(sorted(arcs), np.int32).reshape(-1, 3)
         cuts = np.cumsum([0, *(len(entries[w]) for w in words)])
-        return [table[:, 0], table[:, 1], table[:, 2], finals, cuts, np.array([i for w in words for i in entries[w]]),
+        return [table[:, 0], table[:, 1], table[:, 2], finals, cuts, np.array([i for w in words for i in entries[w]], np.int32),
                 np.array([max(map(len, words), default=0)])]
 
     def look_up(self, words: list[bytes]) -> list[bytes | None]:
