@@ -89,6 +89,38 @@ def extract_diagnoses(diagnoses: DataFrame, cohort: DataFrame, icd_map_ordered:
             .select("visit_id", F.col("root").alias("feature")).distinct())
 
 
+def select_diagnosis_coding(diagnoses: DataFrame, cohort: DataFrame, icd_map_ordered: DataFrame,
+                            coding: str | None = None) -> DataFrame:
+    """Distinct (visit_id, coding, feature) of each visit's admission.
+
+    Codings: ``raw`` codes as stored, ``converted`` whole ICD-10 codes and their
+    ``root``; all three unless one is named.  Codes without a match have no
+    converted feature.
+    """
+    if coding not in (None, "raw", "converted", "root"):
+        raise ValueError(f"unknown diagnosis coding {coding}")
+    visits = cohort.select("visit_id", F.col("hadm_id").alias("__join"))
+    diag = diagnoses.select(F.col("hadm_id").alias("__join"), "icd_code", "icd_version")
+    converted = convert_icd9(diag.join(visits, "__join", "inner"), icd_map_ordered)
+    forms = {"raw": "icd_code", "converted": "converted", "root": "root"}
+    features = F.array(*(F.struct(F.lit(name).alias("coding"), F.col(c).alias("feature"))
+                         for name, c in forms.items() if coding in (None, name)))
+    return (converted.select("visit_id", F.inline(features)).where(F.col("feature").isNotNull()).distinct())
+
+
+def anchor_offset(events: DataFrame, patients: DataFrame) -> DataFrame:
+    """Days from 1 January of the patient's anchor year, and years from 2008 in
+    the real calendar where the anchor year group leaves no doubt about them."""
+    years = F.regexp_extract_all(F.regexp_replace("anchor_year_group", " ", ""), F.lit("[0-9]{4}"), F.lit(0))
+    known = patients.select("subject_id", "anchor_year", F.when(F.size(years) == 2, years).alias("__years"))
+    shift = F.year("charttime") - F.col("anchor_year")
+    first, last = (F.get("__years", F.lit(k)).cast("int") + shift for k in (0, 1))
+    return events.join(known, "subject_id", "inner").select(
+        "labevent_id",
+        F.datediff(F.to_date("charttime"), F.make_date("anchor_year", F.lit(1), F.lit(1))).alias("day_offset"),
+        F.when(first.between(2008, 2017) & last.between(2010, 2019), first - 2008).cast("int").alias("year_offset"))
+
+
 def assign_events_to_visits(events: DataFrame, admissions: DataFrame, *, time_col: str = "charttime",
                             id_col: str = "hadm_id") -> DataFrame:
     """Fill a missing admission id from the patient's admission whose dates

@@ -62,35 +62,34 @@ def partition_natural(df: DataFrame, k: int, id_col: str = "hospital_id") -> Dat
     return df.join(F.broadcast(mapping), id_col, "inner")
 
 
-def dirichlet_cuts(class_counts: dict, k: int, alpha: float, min_rows: int, seed: int,
-                   max_attempts: int = 100) -> dict:
+def dirichlet_cuts(class_counts: dict, k: int, alpha: float, min_rows: int, seed: int) -> dict:
     """Per class, k + 1 cut points on its rows' ranks giving each site its share.
 
     Each class in turn is shared by a Dirichlet(alpha) draw; a site already
-    holding more than n / k rows gets none of the later classes.  Draws repeat
-    until every site has at least ``min_rows`` rows.
+    holding n / k rows or more gets none of the later classes.  A site left with
+    fewer than ``min_rows`` rows is filled up from the largest one, class by
+    class at random, so every feasible input gives a result.
     """
-    rng = np.random.default_rng(seed)
     n = sum(class_counts.values())
-    for _ in range(max_attempts):
-        sizes = np.zeros(k, dtype=np.int64)
-        cuts = {}
-        for label in sorted(class_counts):
-            m = class_counts[label]
-            shares = rng.dirichlet(np.repeat(alpha, k))
-            shares = np.where(sizes > n / k, 0.0, shares)
-            total = shares.sum()
-            shares = shares / total if total > 0 else np.repeat(1.0 / k, k)
-            bounds = np.concatenate([[0], np.floor(np.cumsum(shares) * m).astype(np.int64)])
-            bounds[-1] = m
-            cuts[label] = bounds.tolist()
-            sizes += np.diff(bounds)
-        if sizes.min() >= min_rows:
-            return cuts
-    raise ValueError(f"no Dirichlet draw gave every one of {k} sites {min_rows} rows")
-
-
-def partition_dirichlet(df: DataFrame, k: int = 10, alpha: float = 0.5, min_rows: int = 20,
+    if k * min_rows > n:
+        raise ValueError(f"{k} sites of at least {min_rows} rows need more than the {n} rows there are")
+    rng = np.random.default_rng(seed)
+    labels = sorted(class_counts)
+    given = np.zeros((len(labels), k), dtype=np.int64)
+    for row, label in zip(given, labels):
+        shares = np.where(given.sum(axis=0) >= n / k, 0.0, rng.dirichlet(np.repeat(alpha, k)))
+        shares = shares / shares.sum() if shares.sum() > 0 else np.repeat(1.0 / k, k)
+        row[:] = np.diff(np.floor(np.append(0.0, np.cumsum(shares)[:-1]) * class_counts[label]).astype(np.int64),
+                         append=class_counts[label])
+    while (sizes := given.sum(axis=0)).size and sizes.min() < min_rows:
+        small, large = int(sizes.argmin()), int(sizes.argmax())
+        moved = rng.multivariate_hypergeometric(given[:, large], min(min_rows - sizes[small], sizes[large] - min_rows))
+        given[:, large] -= moved
+        given[:, small] += moved
+    return {label: np.append(0, np.cumsum(row)).tolist() for label, row in zip(labels, given)}
+
+
+def partition_dirichlet(df: DataFrame, k: int = 10, alpha: float = 0.8, min_rows: int = 20,
                         seed: int = 42, label_col: str = "label") -> DataFrame:
     """Add ``site_id``: label-skewed shares per class from seeded Dirichlet draws."""
     counts = {r[0]: r[1] for r in df.groupBy(label_col).count().collect()}

@@ -11,6 +11,11 @@ from cohortkit.plans import (cohorts, dataset_jobs, extracts, feature_jobs, inge
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 JOBS = {
+    "extract_icu_procedures": extracts.extract_icu_procedures_job,
+    "extract_output_events": extracts.extract_output_events_job,
+    "attach_code_titles": extracts.attach_code_titles_job,
+    "select_diagnosis_coding": extracts.select_diagnosis_coding_job,
+    "anchor_offset": extracts.anchor_offset_job,
     "cohort_mortality": cohorts.cohort_mortality_job,
     "cohort_long_stay": cohorts.cohort_long_stay_job,
     "cohort_readmission": cohorts.cohort_readmission_job,

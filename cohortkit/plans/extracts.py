@@ -53,6 +53,37 @@ def extract_diagnoses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return JobContext(spark, tables_dir).diagnoses("icu")
 
 
+def extract_icu_procedures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Procedure events of the ICU cohort with hour offsets."""
+    ctx = JobContext(spark, tables_dir)
+    return events.extract_icu_procedures(ctx.table("procedureevents"), ctx.cohort("icu"))
+
+
+def extract_output_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the ICU cohort's fluid output was measured, with hour offsets."""
+    ctx = JobContext(spark, tables_dir)
+    return events.extract_output_events(ctx.table("outputevents"), ctx.cohort("icu"))
+
+
+def attach_code_titles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coded diagnoses with the title of their code in its version."""
+    ctx = JobContext(spark, tables_dir)
+    diagnoses = ctx.table("diagnoses_icd").select("subject_id", "hadm_id", "icd_code", "icd_version")
+    return codes.attach_code_titles(diagnoses, ctx.table("d_icd_diagnoses"))
+
+
+def select_diagnosis_coding_job(spark: SparkSession, tables_dir: str, coding: str | None = None) -> DataFrame:
+    """Diagnosis features of ICU stays as recorded, converted to ICD-10 and by root, or in one of these codings."""
+    ctx = JobContext(spark, tables_dir)
+    return events.select_diagnosis_coding(ctx.table("diagnoses_icd"), ctx.cohort("icu"), ctx.icd_map(), coding)
+
+
+def anchor_offset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lab result's days from its patient's anchor year and its offset in real-calendar years."""
+    ctx = JobContext(spark, tables_dir)
+    return events.anchor_offset(ctx.table("labevents"), ctx.table("patients"))
+
+
 def extract_labs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lab values of the hospital cohort, admissions filled in where missing."""
     return JobContext(spark, tables_dir).labs()

@@ -91,10 +91,10 @@ def partition_natural_job(spark: SparkSession, tables_dir: str, k: int = 3) -> D
     return sampling.partition_natural(train, k).select("row_id", "hospital_id", "site_id")
 
 
-def partition_dirichlet_job(spark: SparkSession, tables_dir: str, k: int = 10, alpha: float = 0.5,
+def partition_dirichlet_job(spark: SparkSession, tables_dir: str, k: int = 10, alpha: float = 0.8,
                             min_rows: int = 20, seed: int = 42) -> DataFrame:
     """Training rows shared over 10 sites by label-skewed Dirichlet draws."""
-    train = _samples(spark, tables_dir).where(F.col("split") == "train")
+    train = JobContext(spark, tables_dir).table("learning_samples").where(F.col("split") == "train")
     return sampling.partition_dirichlet(train, k, alpha, min_rows, seed).select("row_id", "site_id", "label")
 
 
@@ -388,14 +388,19 @@ def round_metrics_fixed(spark: SparkSession, tables_dir: str, rounds: int = 3) -
     return rounds_df.crossJoin(F.broadcast(one)).select("round", "scope", "metric", "value")
 
 
-def sink_round_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-round metrics written as one run log, and returned as rows."""
+def _logged_rounds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
+    """Per-round metrics of the fixed model, and the log they were written to."""
     ctx = JobContext(spark, tables_dir)
     rows = materialize(round_metrics_fixed(spark, tables_dir))
     sites = ctx.table("site_samples").select("hospital_id").distinct().count()
-    write_run_log(spark, rows, os.path.join(ctx.output_dir("round-metrics"), "log"), sites,
-                  {"model": "fixed-linear", "num-server-rounds": 3})
-    return rows
+    log = os.path.join(ctx.output_dir("round-metrics"), "log")
+    write_run_log(spark, rows, log, sites, {"model": "fixed-linear", "num-server-rounds": 3})
+    return rows, log
+
+
+def sink_round_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-round metrics written as one run log, and returned as rows."""
+    return _logged_rounds(spark, tables_dir)[0]
 
 
 def learning_curve(spark: SparkSession, logs_dir: str) -> DataFrame:
@@ -405,17 +410,12 @@ def learning_curve(spark: SparkSession, logs_dir: str) -> DataFrame:
     rounds = docs.select("run", F.explode("round_res").alias("r"))
     def metric(name: str) -> F.Column:
         found = F.filter("r.metrics", lambda m: m.getField("name") == F.lit(f"sites.{name}"))
-        return F.element_at(found, 1).getField("value").cast("double").alias(name)
+        return F.get(found, F.lit(0)).getField("value").cast("double").alias(name)
 
     return rounds.select("run", F.col("r.round").cast("int").alias("round"),
                          metric("auroc"), metric("auprc"), metric("accuracy"))
 
 
 def learning_curve_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Logs of a short shared run and a short local-only run read back as curves."""
-    ctx = JobContext(spark, tables_dir)
-    base = ctx.output_dir("curves")
-    for strategy in ("fedavg", "local"):
-        FederatedRun(spark, tables_dir, strategy, rounds=2, out_dir=os.path.join(base, strategy)).run()
-    logs = os.path.join(base, "*", "log")
-    return learning_curve(spark, logs)
+    """The log of the round metrics read back as a curve."""
+    return learning_curve(spark, _logged_rounds(spark, tables_dir)[1])

@@ -50,6 +50,13 @@ SCHEMAS: dict[str, T.StructType] = {
                              ("ndc", L), ("dose_val_rx", S), ("dose_unit_rx", S), ("route", S)),
     "icd_map": _schema(("diagnosis_code", S), ("diagnosis_description", S), ("icd10cm", S)),
     "ndc_map": _schema(("productndc", S), ("nonproprietaryname", S), ("pharm_classes", S)),
+    "procedureevents": _schema(("subject_id", L), ("hadm_id", L), ("stay_id", L), ("starttime", TS), ("endtime", TS),
+                               ("itemid", L), ("value", T.DoubleType()), ("valueuom", S), ("statusdescription", S)),
+    "outputevents": _schema(("subject_id", L), ("hadm_id", L), ("stay_id", L), ("charttime", TS), ("storetime", TS),
+                            ("itemid", L), ("value", T.DoubleType()), ("valueuom", S)),
+    "d_icd_diagnoses": _schema(("icd_code", S), ("icd_version", I), ("long_title", S)),
+    "learning_samples": _schema(("row_id", L), ("hospital_id", L), ("split", S),
+                                ("features", T.ArrayType(T.FloatType())), ("label", L)),
     "site_samples": _schema(("row_id", L), ("hospital_id", L), ("hospital_code", S), ("split", S),
                             ("features", T.ArrayType(T.FloatType())), ("label", L)),
 }

@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from cohortkit.sources.tables import SCHEMAS
 
 
-def lab_results_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1,
+def lab_results_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None,
                        file_glob: str = "labevents*.parquet") -> DataFrame:
     """Lab results read as a stream from the Parquet files of ``source_dir``."""
-    return (spark.readStream.schema(SCHEMAS["labevents"]).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
+    reader = spark.readStream.schema(SCHEMAS["labevents"]).option("pathGlobFilter", file_glob)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def hourly_lab_means(results: DataFrame) -> DataFrame:
