@@ -243,19 +243,20 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _near_points(percent: int):
-    """Rows sorted by pivot: those whose points lie near enough to another one's for a link, under the first of them."""
+    """Rows sorted by pivot: those whose points lie near enough to one of another component for a link, under the first of them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
         def near(rows: pa.Table) -> pa.Table:
             pivots, sizes, digests = rows["pivot"].to_numpy().copy(), rows["n"].to_numpy(), rows["digest"].to_numpy()
+            component = rows["component"].to_numpy()
             counts = np.frombuffer(b"".join(rows["point"].to_pylist()), np.int32).reshape(-1, COORDINATES)
             cuts = np.flatnonzero(np.concatenate(([True], pivots[1:] != pivots[:-1], [True])))
             keep = np.zeros(len(pivots), bool)
             for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
                 tree = PointTree(counts[a:b], sizes[a:b])
                 for k in range(a, b):
-                    keep[k] = len(tree.search(counts[k], sizes[k], percent)) > 1
+                    keep[k] = (component[a + tree.search(counts[k], sizes[k], percent)] != component[k]).any()
                 if keep[a:b].any():
                     pivots[a:b] = digests[a:b][keep[a:b]].min()
             return pa.table({"pivot": pivots[keep], "digest": digests[keep]})
@@ -318,6 +319,34 @@ def _linked(members: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
         .mapInArrow(_link_cells(width, percent), "pivot long, digest long, root long"))
 
 
+def _links(members: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect whatever is linked within the groups of ``members`` (pivot, digest, id, n)."""
+    # A group too large for one task is dealt into pieces, each with the pivot in it.
+    pieces = materialize(members.groupBy("pivot").agg(F.ceil(F.sum("n") / PIECE_SHINGLES).cast("int").alias("pieces"))
+                         .filter("pieces > 1"))
+    dealt = members.join(pieces, "pivot", "left").withColumn("pieces", F.coalesce("pieces", F.lit(1)))
+    dealt = dealt.withColumn("piece", F.explode(
+        F.when(F.col("digest") == F.col("pivot"), F.sequence(F.lit(0), F.col("pieces") - 1))
+        .otherwise(F.array(F.pmod(F.xxhash64("digest"), "pieces").cast("int")))))
+    found = _linked(dealt.select("id", "pivot", F.col("piece").cast("long").alias("cell"), "digest"), docs, width, percent)
+    links = found.select(F.col("digest").alias("a"), F.col("root").alias("b"))
+
+    # Members connected with the pivot are settled.  In a dealt group the others still have to meet every piece.
+    apart = materialize(found.filter("root <> pivot").select("pivot", "digest").distinct()
+                        .join(dealt.filter("pieces > 1"), ["pivot", "digest"]))
+    if apart.isEmpty():
+        return links
+    blocks = apart.groupBy("pivot").agg(F.ceil(F.sum("n") / PIECE_SHINGLES).cast("int").alias("blocks"))
+    cell = (F.col("piece").cast("long") * F.col("blocks") + F.col("block")).alias("cell")
+    again = (dealt.join(blocks, "pivot").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("id", "pivot", cell, "digest")
+             .unionByName(apart.join(blocks, "pivot")
+                          .withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
+                          .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+                          .select("id", "pivot", cell, "digest")))
+    return links.unionByName(_linked(again, docs, width, percent).select(F.col("digest").alias("a"), F.col("root").alias("b")))
+
+
 def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                    percent: int = 80) -> DataFrame:
     """One row per document: (id, n_shingles, component_id).
@@ -347,37 +376,23 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                           .unionByName(cut.join(pivots, "key").select("pivot", "digest")).distinct().join(classes, "digest"))
     # Most sets that meet share only a passage; their points tell before any text is moved.
     large = materialize(members.groupBy("pivot").count().filter(F.col("count") > POINTS_AT_ONCE).select("pivot"))
-    near = (members.join(large, "pivot", "left_anti").select("pivot", "digest", "n", "point")
-            .repartition("pivot").sortWithinPartitions("pivot").mapInArrow(_near_points(percent), "pivot long, digest long")
-            .unionByName(members.join(large, "pivot").select("pivot", "digest")))
-    # Groups with a set in common become one, so that every text is moved once.
-    groups = connected_components(near.select(F.col("pivot").alias("a"), F.col("digest").alias("b")))
-    members = materialize(groups.select(F.col("component").alias("pivot"), F.col("vertex").alias("digest"))
-                          .join(classes.select("digest", "id", "n"), "digest"))
-
-    # A group too large for one task is dealt into pieces, each with the pivot in it.
-    pieces = materialize(members.groupBy("pivot").agg(F.ceil(F.sum("n") / PIECE_SHINGLES).cast("int").alias("pieces"))
-                         .filter("pieces > 1"))
-    dealt = members.join(pieces, "pivot", "left").withColumn("pieces", F.coalesce("pieces", F.lit(1)))
-    dealt = dealt.withColumn("piece", F.explode(
-        F.when(F.col("digest") == F.col("pivot"), F.sequence(F.lit(0), F.col("pieces") - 1))
-        .otherwise(F.array(F.pmod(F.xxhash64("digest"), "pieces").cast("int")))))
-    found = _linked(dealt.select("id", "pivot", F.col("piece").cast("long").alias("cell"), "digest"), docs, width, percent)
-    links = found.select(F.col("digest").alias("a"), F.col("root").alias("b"))
 
-    # Members connected with the pivot are settled.  In a dealt group the others still have to meet every piece.
-    apart = materialize(found.filter("root <> pivot").select("pivot", "digest").distinct()
-                        .join(dealt.filter("pieces > 1"), ["pivot", "digest"]))
-    if not apart.isEmpty():
-        blocks = apart.groupBy("pivot").agg(F.ceil(F.sum("n") / PIECE_SHINGLES).cast("int").alias("blocks"))
-        cell = (F.col("piece").cast("long") * F.col("blocks") + F.col("block")).alias("cell")
-        again = (dealt.join(blocks, "pivot").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                 .select("id", "pivot", cell, "digest")
-                 .unionByName(apart.join(blocks, "pivot")
-                              .withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
-                              .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-                              .select("id", "pivot", cell, "digest")))
-        links = links.unionByName(_linked(again, docs, width, percent).select(F.col("digest").alias("a"), F.col("root").alias("b")))
+    def near(rows: DataFrame) -> DataFrame:
+        found = (rows.join(large, "pivot", "left_anti").select("pivot", "digest", "n", "point", "component")
+                 .repartition("pivot").sortWithinPartitions("pivot").mapInArrow(_near_points(percent), "pivot long, digest long"))
+        return materialize(found.unionByName(rows.join(large, "pivot").select("pivot", "digest")).distinct()
+                           .join(classes.select("digest", "id", "n"), "digest"))
+
+    # One group for each set links most copies; only what may link two components after that is compared in all its groups.
+    close = near(members.withColumn("component", F.col("digest")))
+    texts = materialize(docs.join(close.select("id").distinct(), "id", "left_semi"))
+    first = close.groupBy("digest", "id", "n").agg(F.min("pivot").alias("pivot"))
+    heads = first.select("pivot").distinct().join(classes.select(F.col("digest").alias("pivot"), "id", "n"), "pivot")
+    first = materialize(first.unionByName(heads.withColumn("digest", F.col("pivot"))).distinct())
+    links = materialize(_links(first, texts, width, percent))
+    joined = connected_components(links).select(F.col("vertex").alias("digest"), "component")
+    rest = near(members.join(joined, "digest", "left").withColumn("component", F.coalesce("component", "digest")))
+    links = links.unionByName(_links(rest, texts, width, percent))
 
     rooted = (classes.join(connected_components(links), classes["digest"] == F.col("vertex"), "left")
               .select("digest", "id", F.coalesce("component", "digest").alias("root")))
