@@ -45,7 +45,8 @@ def latest_hourly_means(updates_dir: str, spark: SparkSession) -> DataFrame:
     return latest.select("hadm_id", "itemid", "hour_start", "__last.mean", "__last.n")
 
 
-def run_hourly_lab_means(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def run_hourly_lab_means(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                          files_per_trigger: int | None = None) -> DataFrame:
     """Process every result available now and return the hourly means table."""
     updates_dir = os.path.join(out_dir, "hourly_lab_means_updates")
 
@@ -53,7 +54,7 @@ def run_hourly_lab_means(spark: SparkSession, source_dir: str, out_dir: str, che
         (batch.select("hadm_id", "itemid", "hour_start", (F.col("__sum") / F.col("n")).alias("mean"), "n")
          .write.mode("overwrite").parquet(os.path.join(updates_dir, f"batch_id={batch_id}")))
 
-    query = (hourly_lab_means(lab_results_stream(spark, source_dir)).writeStream
+    query = (hourly_lab_means(lab_results_stream(spark, source_dir, files_per_trigger)).writeStream
              .outputMode("update").option("checkpointLocation", checkpoint_dir)
              .foreachBatch(publish).trigger(availableNow=True).start())
     query.awaitTermination()

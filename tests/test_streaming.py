@@ -41,7 +41,8 @@ def test_stream_matches_one_pass_with_late_and_repeated_rows(spark):
         columns = {n: [r[j] for r in rows] for j, n in enumerate(names)}
         pq.write_table(pa.Table.from_pydict(columns, schema=arrow_schema),
                        os.path.join(source, f"labevents_{i}.parquet"))
-    out = run_hourly_lab_means(spark, source, os.path.join(root, "out"), os.path.join(root, "checkpoint"))
+    out = run_hourly_lab_means(spark, source, os.path.join(root, "out"), os.path.join(root, "checkpoint"),
+                               files_per_trigger=1)
     got = {(r.hadm_id, r.itemid, r.hour_start): (r.mean, r.n) for r in out.collect()}
     assert got == {
         (100, 7, D(2150, 1, 1, 8)): (sum([1.0, 3.0, 8.0, 8.0]) / 4, 4),
