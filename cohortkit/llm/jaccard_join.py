@@ -27,7 +27,10 @@ from cohortkit.session import materialize
 WORD_BYTES = np.ones(256, bool)
 WORD_BYTES[[0x20, *range(0x09, 0x0E)]] = False
 
+#: Coordinates of the boxes, and the fewest of a point.
 COORDINATES = 32
+#: The most coordinates of a point, as a power of two.
+MOST_BITS = 12
 #: Sets whose sizes lie within this factor use the same number of narrow groups.
 SIZE_STEP = 1.6
 #: A task compares at most about so many shingles of one candidate group at a time.
@@ -97,22 +100,28 @@ class MeetingKeys:
         new = np.ones(len(values), bool)
         new[1:] = (group[1:] != group[:-1]) | (own[1:] != own[:-1])
         heads = np.flatnonzero(new)
-        keys = mix(np.add.reduceat(mix(values), heads) + mix(group[heads] * np.uint64(64) + step[own[heads]].astype(np.uint64)))
+        step_of = step.astype(np.uint64)
+        keys = mix(np.add.reduceat(mix(values), heads) + mix(group[heads] * np.uint64(64) + step_of[own[heads]]))
         filled = np.bincount(own[heads], minlength=len(rows))
         sparse = self.groups[step] - filled > self.spare[step]
         prefix = sizes - -(-sizes * self.percent // 100) + 1
         extra = sparse[own] & (rank < prefix[own])
-        return np.concatenate([keys, mix(values[extra])]), rows[np.concatenate([own[heads], own[extra]])]
+        return np.concatenate([keys, mix(values[extra] + mix(step_of[own[extra]]))]), rows[np.concatenate([own[heads], own[extra]])]
 
 
 class PointTree:
-    """R-tree over group counts: boxes of 16 points, boxes of 16 boxes and so on up to one root level."""
+    """R-tree over group counts: boxes of 16 points, boxes of 16 boxes and so on up to one root level.
+
+    Boxes add up neighbouring groups to ``COORDINATES`` sums; points found in them are compared in all their groups.
+    """
 
     FAN = 16
 
     def __init__(self, counts: np.ndarray, sizes: np.ndarray):
-        self.order = np.array(self._pack(counts, np.arange(len(counts))))
-        self.levels = [(counts[self.order], sizes[self.order])]
+        self.counts, self.sizes = counts, sizes
+        coarse = fold(counts, COORDINATES)
+        self.order = np.array(self._pack(coarse, np.arange(len(coarse))))
+        self.levels = [(coarse[self.order], sizes[self.order])]
         while len(self.levels[-1][0]) > self.FAN:
             high, least = self.levels[-1]
             cuts = np.arange(0, len(high), self.FAN)
@@ -129,16 +138,17 @@ class PointTree:
 
     def search(self, point: np.ndarray, size: int, percent: int) -> np.ndarray:
         """Points whose overlap with this one may reach ``percent`` of the union, best bound first."""
-        at = np.arange(len(self.levels[-1][0]))
+        at, coarse = np.arange(len(self.levels[-1][0])), fold(point, COORDINATES)
         for depth in range(len(self.levels) - 1, -1, -1):
             high, least = self.levels[depth]
-            bound = np.minimum(high[at], point).sum(axis=1)
-            fits = bound * (100 + percent) >= percent * (least[at] + size)
-            at, bound = at[fits], bound[fits]
+            at = at[np.minimum(high[at], coarse).sum(axis=1) * (100 + percent) >= percent * (least[at] + size)]
             if depth:
                 at = (at[:, None] * self.FAN + np.arange(self.FAN)).ravel()
                 at = at[at < len(self.levels[depth - 1][0])]
-        return self.order[at[np.argsort(-bound, kind="stable")]]
+        found = self.order[at]
+        bound = np.minimum(self.counts[found], point).sum(axis=1)
+        fits = bound * (100 + percent) >= percent * (self.sizes[found] + size)
+        return found[fits][np.argsort(-bound[fits], kind="stable")]
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> list[int]:
@@ -150,7 +160,7 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[int]:
             root[i] = i = root[root[i]]
         return i
 
-    counts = np.stack([group_counts(s) for s in sets])
+    counts = alike([group_counts(s) for s in sets])
     sizes = np.array([len(s) for s in sets])
     tree = PointTree(counts, sizes)
     for i in range(1, len(sets)):
@@ -172,17 +182,31 @@ def _signatures(width: int):
             data, bounds = text_bytes(batch.column(1))
             for a, b in slices(bounds):
                 shingles, at = shingle_sets(data, bounds[a:b + 1], hasher, width)
-                points = np.stack([group_counts(shingles[x:y]) for x, y in zip(at[:-1].tolist(), at[1:].tolist())]).astype(np.int32).tobytes()
-                size = 4 * COORDINATES
+                points = [group_counts(shingles[x:y]).tobytes() for x, y in zip(at[:-1].tolist(), at[1:].tolist())]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(a, b - a), pa.array(np.diff(at)), pa.array(_digests(shingles, at)),
-                    pa.array([points[k:k + size] for k in range(0, len(points), size)], pa.binary())], ["id", "n", "digest", "point"])
+                    pa.array(points, pa.binary())], ["id", "n", "digest", "point"])
     return run
 
 
 def group_counts(shingles: np.ndarray) -> np.ndarray:
-    """How many of the shingles each of the hash groups holds."""
-    return np.bincount((shingles >> np.uint64(59)).astype(np.int64), minlength=COORDINATES)
+    """How many of the shingles each hash group holds.
+
+    Unrelated sets differ clearly only while groups hold few shingles, so larger sets have more groups.
+    """
+    bits = min(MOST_BITS, max(COORDINATES.bit_length() - 1, (len(shingles) // 2).bit_length()))
+    return np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint16)
+
+
+def fold(counts: np.ndarray, groups: int) -> np.ndarray:
+    """Counts in fewer groups: neighbours are added up along the last axis."""
+    return counts.reshape(*counts.shape[:-1], groups, -1).sum(axis=-1, dtype=np.int32)
+
+
+def alike(points: list[np.ndarray]) -> np.ndarray:
+    """Points as rows of one array, each with as many groups as the one that has fewest."""
+    groups = min(map(len, points))
+    return np.stack([fold(p, groups) for p in points])
 
 
 def _digests(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -250,13 +274,14 @@ def _near_points(percent: int):
         def near(rows: pa.Table) -> pa.Table:
             pivots, sizes, digests = rows["pivot"].to_numpy().copy(), rows["n"].to_numpy(), rows["digest"].to_numpy()
             component = rows["component"].to_numpy()
-            counts = np.frombuffer(b"".join(rows["point"].to_pylist()), np.int32).reshape(-1, COORDINATES)
+            points = [np.frombuffer(p, np.uint16) for p in rows["point"].to_pylist()]
             cuts = np.flatnonzero(np.concatenate(([True], pivots[1:] != pivots[:-1], [True])))
             keep = np.zeros(len(pivots), bool)
             for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-                tree = PointTree(counts[a:b], sizes[a:b])
+                counts = alike(points[a:b])
+                tree = PointTree(counts, sizes[a:b])
                 for k in range(a, b):
-                    keep[k] = (component[a + tree.search(counts[k], sizes[k], percent)] != component[k]).any()
+                    keep[k] = (component[a + tree.search(counts[k - a], sizes[k], percent)] != component[k]).any()
                 if keep[a:b].any():
                     pivots[a:b] = digests[a:b][keep[a:b]].min()
             return pa.table({"pivot": pivots[keep], "digest": digests[keep]})

@@ -158,3 +158,21 @@ def test_tokens_per_section():
     lambda d: page_text.main_text(d, "doc_id", "digest", "text", composed=20)])
 def test_empty_tables_give_no_rows(spark, run):
     assert run(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_point_search_keeps_every_link_between_sets_of_unequal_size():
+    rng = np.random.default_rng(5)
+    sets = []
+    for size in (1, 9, 60, 63, 70, 500, 520, 9_000, 40_000):
+        base = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+        for part in (1.0, 0.95, 0.82, 0.78, 0.5):
+            sets.append(base[:max(1, round(part * len(base)))])
+    found = jaccard_join.link_sets(sets, 80)
+    expected = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            shared = len(np.intersect1d(a, b))
+            if 100 * shared >= 80 * (len(a) + len(b) - shared):
+                old, new = max(expected[i], expected[j]), min(expected[i], expected[j])
+                expected = [new if x == old else x for x in expected]
+    assert found == expected
