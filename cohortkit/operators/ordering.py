@@ -2,8 +2,8 @@
 
 A window partitioned only by a grouping key sends each group to one task, so a
 group holding a third of the rows would run on one core.  The helpers here cut
-the (group, order) key space into balanced slices instead, from cut points
-sampled once per call, so even a single huge group spreads over many tasks.
+the (group, order) key space into balanced ranges instead and store them once, so
+even a single huge group spreads over many tasks.
 Each slice computes its own running totals, and a small table of per-slice
 totals supplies the offsets that make them exact across slices.
 """
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.session import materialize
+
 # Largest table broadcast without a shuffle; bigger sides use a shuffle join.
 BROADCAST_MAX_ROWS = 200_000
 
@@ -31,60 +33,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
-def _num_slices(df: DataFrame, num_slices: int | None) -> int:
-    if num_slices:
-        return num_slices
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-# Sampled keys per slice when choosing cut points.
-SAMPLE_PER_SLICE = 40
-
-
-def _slice_column(df: DataFrame, keys: Sequence[Column], num_slices: int) -> Column:
-    """A deterministic slice number, monotone in ``keys`` order.
-
-    Cut points come from a hash-chosen sample of the keys, sorted by Spark
-    and brought to the driver (``SAMPLE_PER_SLICE`` rows per slice).  The
-    slice is then a literal binary search over those points, so every branch
-    of a plan, and every recomputation after a lost executor, assigns the
-    same slice to the same row.
-    """
-    named = [k.alias(f"__key{i}") for i, k in enumerate(keys)]
-    key_frame = df.select(*named)
-    names = [f"__key{i}" for i in range(len(keys))]
-    if num_slices <= 1:
-        return F.lit(0)
-    # The rows with the smallest key hashes form a uniform sample of a fixed
-    # size; orderBy + limit keeps only that many rows per task.
-    size = SAMPLE_PER_SLICE * num_slices
-    sample = (key_frame.orderBy(F.xxhash64(*names)).limit(size).orderBy(*names).collect())
-    if len(sample) < 2 * num_slices:
-        # Small input: a few slices of the whole table are enough.
-        num_slices = max(1, len(sample) // SAMPLE_PER_SLICE)
-        if num_slices <= 1:
-            return F.lit(0)
-    types = [f.dataType for f in key_frame.schema.fields]
-    cuts = []
-    for i in range(1, num_slices):
-        row = tuple(sample[i * len(sample) // num_slices])
-        if not cuts or cuts[-1] != row:
-            cuts.append(row)
-    key_struct = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
-
-    def cut_struct(row):
-        return F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(row, types))])
-
-    def search(lo: int, hi: int) -> Column:
-        # Number of cuts <= key, known to lie in [lo, hi].
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key_struct < cut_struct(cuts[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return search(0, len(cuts))
-
-
 def running_sums(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str],
                  sums: dict[str, Column], num_slices: int | None = None,
                  group_totals: dict[str, str] | None = None) -> DataFrame:
@@ -97,13 +45,16 @@ def running_sums(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[
     ``group_totals`` maps an output column to the name of one of ``sums``
     whose whole-group total it receives (a sum in the other direction is then
     total - running + own value, with no second pass).
+
+    Rows are stored with the number of their range, so that local sums and
+    totals read the same slices, also after a lost executor.
     """
     part = list(partition_by)
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     values = {f"__v_{name}": col for name, col in sums.items()}
     staged = df.select("*", *[col.alias(alias) for alias, col in values.items()])
-    slice_col = _slice_column(staged, [*[F.col(c) for c in part], *order], _num_slices(df, num_slices))
-    sliced = staged.withColumn("__slice", slice_col)
+    ranges = staged.repartitionByRange(*([num_slices] if num_slices else []), *part, *order)
+    sliced = materialize(ranges.withColumn("__slice", F.spark_partition_id()))
     local_w = (Window.partitionBy("__slice", *part).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = sliced.select("*", *[F.sum(alias).over(local_w).alias(f"__l_{alias}") for alias in values])
