@@ -11,6 +11,7 @@ import json
 import os
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -280,10 +281,13 @@ class FederatedRun:
         return table
 
     def saved_rounds(self) -> list[int]:
-        path = os.path.join(self.out_dir, "params")
-        if not os.path.exists(path):
+        try:
+            saved = self.spark.read.parquet(os.path.join(self.out_dir, "params"))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
-        return sorted(int(r[0]) for r in self.spark.read.parquet(path).select("round").distinct().collect())
+        return sorted(int(r[0]) for r in saved.select("round").distinct().collect())
 
     def restore(self, round_no: int) -> dict[int, np.ndarray]:
         params = self.spark.read.parquet(os.path.join(self.out_dir, "params"))
