@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -145,6 +146,26 @@ def test_cross_entropy_difference(spark):
     assert rows[10]["difference"] is None and rows[11]["n_words"] == 0
 
 
+@pytest.mark.parametrize("numbered, paired", [(60_000, 1000), (12, 3), (0, 0)])
+def test_cross_entropy_difference_counts_every_word_pair(spark, texts, numbered, paired):
+    chosen = {i for i, _ in texts if i % 3 == 0}
+    words = {i: [w for w in re.split(r"[ \t-\r]+", t or "") if w] for i, t in texts}
+    distinct, losses = len(set().union(*words.values())), []
+    for ids in (chosen, set(words)):
+        singles, firsts, pairs = Counter(), Counter(), Counter()
+        for i in ids:
+            singles.update(words[i])
+            firsts.update(([None] + words[i])[:len(words[i])])
+            pairs.update(zip([None] + words[i], words[i]))
+        share = lambda w: 20 * (singles[w] + 1) / (singles.total() + distinct)
+        losses.append({i: np.mean([np.log2((firsts[v] + 20) / (pairs[v, w] + share(w))) for v, w in zip([None] + own, own)]) for i, own in words.items() if own})
+    target = spark.createDataFrame([(i,) for i in chosen], "doc_id long")
+    rows = lm_difference.cross_entropy_difference(docs_of(spark, texts), target, numbered_words=numbered, paired_words=paired).collect()
+    assert {r["id"]: r["n_words"] for r in rows} == {i: len(own) for i, own in words.items()} and len(rows) == len(texts)
+    for r in rows:
+        assert [r["target_loss"], r["background_loss"]] == ([pytest.approx(l[r["id"]], abs=1e-6) for l in losses] if r["n_words"] else [None, None])
+
+
 def test_tokens_per_section():
     # Tokens end at 3, 5 and 9; the second one lies half in each section and goes to the earlier.
     assert token_spans.tokens_per_section(np.array([3, 5, 9]), np.array([0, 4, 9])).tolist() == [2, 1, 0]
