@@ -26,8 +26,9 @@ from cohortkit.session import materialize
 #: The tokenizer's words for texts made of the usual characters; others go through its own splitter.
 WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
 UNUSUAL = re.compile("[^\0-\x1B\x20-\xB1\xB4-\xB8\xBA\xBB\xBF-ӿ‐-⁞₠-₿ぁ-ゖァ-ヺ一-龥가-힣]")
-#: Words that a task remembers before it starts afresh.
-MEMORY_WORDS = 400_000
+#: Bytes of words and their tokens that a task remembers before it starts afresh; each also costs WORD_BYTES.
+MEMORY_BYTES = 48 << 20
+WORD_BYTES = 200
 
 
 class Transducer:
@@ -133,7 +134,7 @@ class BytePairs:
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.fixed = {token: np.int32(i).tobytes() for token, i in special.items()}
         self.splitter = pre_tokenizers.ByteLevel(add_prefix_space=False)
-        self.lexicon, self.memory = lexicon, dict(self.fixed)
+        self.lexicon, self.memory, self.held = lexicon, dict(self.fixed), 0
 
     def words(self, text: str) -> list[str]:
         parts = self.special.split(text) if self.special else [text]
@@ -185,13 +186,14 @@ class BytePairs:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as packed little-endian 32-bit integers."""
         split = [self.words(t) for t in texts]
-        if len(self.memory) > MEMORY_WORDS:
-            self.memory = dict(self.fixed)
+        if self.held > MEMORY_BYTES:
+            self.memory, self.held = dict(self.fixed), 0
         new = list(set().union(*split) - self.memory.keys())
         raw = [w.encode() for w in new]
         known = self.lexicon.look_up(raw) if self.lexicon else [None] * len(raw)
-        self.memory.update((w, ids if ids is not None else np.array(self.merge(b), "<i4").tobytes())
-                           for w, b, ids in zip(new, raw, known))
+        for word, data, ids in zip(new, raw, known):
+            self.memory[word] = ids = ids if ids is not None else np.array(self.merge(data), "<i4").tobytes()
+            self.held += WORD_BYTES + len(data) + len(ids)
         return [b"".join(map(self.memory.__getitem__, words)) for words in split]
 
     def decode(self, tokens: bytes) -> str:
@@ -229,9 +231,12 @@ def frequent_words(docs: DataFrame, text_col: str = "text", size: int = 50_000)
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-                 lexicon_size: int = 50_000) -> DataFrame:
+                 lexicon_size: int = 50_000, decoded: bool = False) -> DataFrame:
     """One row per document: (id, tokens), the token ids packed as little-endian 32-bit integers.
 
+    With ``decoded`` there is also the text that the tokens decode to, as from
+    ``decode_tokens`` but by the same worker, which holds the vocabulary once.
+
     ``tokenizer_file`` is a byte-level BPE tokenizer in the JSON format of the
     tokenizers library, read where this is called.  Ids equal that library's,
     without truncation, padding or added tokens; special tokens written out in a
@@ -251,11 +256,14 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         for batch in batches:
             _, bounds = text_bytes(batch.column(1))
             for a, b in slices(bounds):
-                texts = [t or "" for t in batch.column(1).slice(a, b - a).to_pylist()]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(encoder.encode(texts), pa.binary())], ["id", "tokens"])
+                tokens = encoder.encode([t or "" for t in batch.column(1).slice(a, b - a).to_pylist()])
+                columns = {"id": batch.column(0).slice(a, b - a), "tokens": pa.array(tokens, pa.binary())}
+                if decoded:
+                    columns["text"] = pa.array(map(encoder.decode, tokens), pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, tokens binary")
+    return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, tokens binary" + ", text string" * decoded)
 
 
 def decode_tokens(encoded: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -41,8 +41,7 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     The tokenizer file lies in the folder that TOKENIZER_DIR names.
     """
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = byte_pairs.encode_texts(_table(spark, tables_dir, "documents"), file)
-    return byte_pairs.decode_tokens(encoded, file).select(
+    return byte_pairs.encode_texts(_table(spark, tables_dir, "documents"), file, decoded=True).select(
         F.col("id").alias("doc_id"), (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
@@ -60,14 +59,15 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payload and record type of every page, read back from WARC archives written for it."""
     path = f"{shared_dir(spark)}/archives-{uuid.uuid4().hex}"
     warc.write_warc(_table(spark, tables_dir, "pages"), path, date="2024-01-01T00:00:00Z")
-    number = lambda c: F.regexp_extract(c, r"(-?\d+)>$", 1).cast("long")
+    number = lambda c: F.nullif(F.regexp_extract(c, r"page:(-?\d*)", 1), F.lit("")).cast("long")
     read = materialize(warc.read_warc(spark, path).select(
         number("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("bytes"),
         F.regexp_replace("digest", "^sha1:", "").alias("payload_digest"), F.col("type").alias("record_type"),
         F.when(F.col("type") == "revisit", number("refers_to")).alias("refers_to")))
-    responses = read.filter("refers_to is null").select(F.col("page_id").alias("refers_to"), F.col("bytes").alias("own_bytes"))
-    return read.join(responses, "refers_to", "left").select(
-        "page_id", F.when(F.col("refers_to").isNull(), F.col("bytes")).otherwise(F.col("own_bytes")).alias("payload_bytes"),
+    # Pages that revisit a response have its payload's digest; a response may be there more than once.
+    responses = read.filter("record_type = 'response'").groupBy("payload_digest").agg(F.max("bytes").alias("own_bytes"))
+    return read.join(responses, "payload_digest", "left").select(
+        "page_id", F.coalesce("bytes", "own_bytes").alias("payload_bytes"),
         "payload_digest", "record_type", "refers_to")
 
 

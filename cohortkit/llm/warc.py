@@ -34,24 +34,24 @@ def _records(date: str, segment_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out, size = [], 0
-            for page, url, payload, keeper in zip(*(c.to_pylist() for c in batch.columns)):
+            for page, name, url, payload, keeper in zip(*(c.to_pylist() for c in batch.columns)):
                 url = None if url is None else "".join(url.split())
                 digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
                 common = {"WARC-Date": date, "WARC-Target-URI": url, "WARC-Payload-Digest": f"sha1:{digest}",
                           "Content-Type": "application/http; msgtype=response"}
                 head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked" + END
                 if keeper is not None and keeper != page:
-                    out.append(header({"WARC-Type": "revisit", "WARC-Record-ID": f"<urn:page:{page}>", "WARC-Refers-To": f"<urn:page:{keeper}>",
+                    out.append(header({"WARC-Type": "revisit", "WARC-Record-ID": f"<urn:page:{name}>", "WARC-Refers-To": f"<urn:page:{keeper}>",
                                        "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", **common}, head))
                     continue
                 chunks = [payload[k:k + CHUNK_BYTES] for k in range(0, len(payload), CHUNK_BYTES)]
                 block = head + b"".join(b"%x\r\n%b\r\n" % (len(c), c) for c in chunks) + b"0" + END
                 parts = [block[k:k + segment_bytes] for k in range(0, len(block), segment_bytes)]
                 for k, part in enumerate(parts, 1):
-                    own = {"WARC-Type": "response", "WARC-Record-ID": f"<urn:page:{page}>", **common}
+                    own = {"WARC-Type": "response", "WARC-Record-ID": f"<urn:page:{name}>", **common}
                     if k > 1:
-                        own = {"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{page}:{k}>", "WARC-Date": date,
-                               "WARC-Target-URI": url, "WARC-Segment-Origin-ID": f"<urn:page:{page}>"}
+                        own = {"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{name}:{k}>", "WARC-Date": date,
+                               "WARC-Target-URI": url, "WARC-Segment-Origin-ID": f"<urn:page:{name}>"}
                     if len(parts) > 1:
                         own |= {"WARC-Segment-Number": str(k), "WARC-Segment-Total-Length": str(len(block)) if k == len(parts) else None}
                     out.append(header(own, part))
@@ -69,15 +69,20 @@ def write_warc(pages: DataFrame, path: str, date: str, id_col: str = "page_id",
 
     Of pages with equal payloads of at least ``least_revisit_bytes`` bytes the
     one with the largest id is the response and the others refer to it.  Record
-    ids are ``urn:page:`` and the page's id.  A null payload is empty, a null url
-    leaves out the target; other columns are ignored.
+    ids are ``urn:page:`` and the page's id.  Rows that share an id, or have none,
+    get a record each, with a row number behind the id; those that repeat both the
+    id and the payload of a response are responses too.  A null payload is empty, a
+    null url leaves out the target; other columns are ignored.
     """
     pages = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
                          F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload")).withColumn("sha1", F.sha1("payload"))
     # Only payloads that occur again need a lookup, and only their pages' ids are stored.
     keepers = materialize(pages.filter(F.octet_length("payload") >= least_revisit_bytes).groupBy("sha1")
                           .agg(F.max("id").alias("keeper"), F.count("*").alias("n")).filter("n > 1").select("sha1", "keeper"))
-    written = pages.join(keepers, "sha1", "left").select("id", "url", "payload", "keeper")
+    shared = materialize(pages.groupBy("id").count().filter("count > 1 or id is null").select(F.col("id").alias("shared"), F.lit(True).alias("again")))
+    name = F.when(F.col("again"), F.concat_ws(":", F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit("row"), F.monotonically_increasing_id()))
+    written = (pages.join(keepers, "sha1", "left").join(shared, F.col("id").eqNullSafe(F.col("shared")), "left")
+               .select("id", F.coalesce(name, F.col("id").cast("string")).alias("name"), "url", "payload", "keeper"))
     (written.mapInArrow(_records(date, segment_bytes), "record binary").select(F.col("record").cast("string"))
      .write.option("lineSep", END.decode()).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 

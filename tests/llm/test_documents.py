@@ -4,6 +4,7 @@ All texts, secrets and pages here are made up for the tests."""
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -13,7 +14,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cohortkit.llm import (byte_pairs, decontamination, exact_dedup, jaccard_join, language_id, lm_difference, page_text, secret_scan,
+from cohortkit.llm import (byte_pairs, decontamination, exact_dedup, jaccard_join, language_id, lm_difference, page_text, queries, secret_scan,
                            token_spans, warc)
 
 SCHEMA = "doc_id long, text string, id string, n long, digest string"
@@ -131,6 +132,25 @@ def test_warc_round_trip(spark, tmp_path):
     assert rows[1]["refers_to"] == "<urn:page:5>" and rows[6]["uri"] is None
 
 
+def test_archived_pages_with_repeated_and_null_ids(spark, tmp_path):
+    long = "<p>long</p>" * 9000  # several segments
+    rows = [(1, long), (2, long), (2, long), (2, "other"), (None, long), (None, None), (4, ""), (5, "other")]
+    spark.createDataFrame([(i, "http://a.example/", h) for i, h in rows], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    digest = lambda h: base64.b32encode(hashlib.sha1((h or "").encode()).digest()).decode()
+    largest = {}
+    for i, h in rows:
+        largest[h or ""] = max(largest.get(h or "", -1), -1 if i is None else i)
+    want = Counter((i, len(h or ""), digest(h), *(("response", None) if largest[h or ""] == i else ("revisit", largest[h or ""]))) for i, h in rows)
+    assert Counter(tuple(r) for r in queries.archived_pages(spark, str(tmp_path)).collect()) == want
+    assert queries.archived_pages(spark, str(tmp_path)).filter("page_id > 9").collect() == []
+
+
+def test_decoding_in_the_same_step(spark, texts):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = byte_pairs.encode_texts(docs_of(spark, texts), file, decoded=True).collect()
+    assert {r["id"]: r["text"] for r in rows} == {i: t or "" for i, t in texts}
+
+
 def test_page_text(spark):
     page = ("<html><head><title>T</title></head><body><nav><ul><li><a href='/'>Home</a><li><a>News</a></ul></nav><article><h1>A &amp; B</h1>"
             "<p>First <b>bo</b>ld  line.<p>Second line.</article><div class='comments'><p>I like it.</p></div><footer>(c) us</footer>")
