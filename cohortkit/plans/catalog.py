@@ -77,6 +77,7 @@ JOBS = {
     "assemble_feature_table": feature_jobs.assemble_feature_table_job,
     "pivot_multilabel": feature_jobs.pivot_multilabel_job,
     "export_xy": feature_jobs.export_xy_job,
+    "scan_xy": feature_jobs.scan_xy_job,
     "sink_visit_tables": feature_jobs.sink_visit_tables_job,
     "scan_samples": learning_jobs.scan_samples_job,
     "site_label_balance": learning_jobs.site_label_balance_job,
@@ -107,6 +108,7 @@ JOBS = {
     "ingest_clinical_tables": ingest_jobs.ingest_clinical_tables_job,
     "build_icu_dataset": dataset_jobs.build_icu_dataset_job,
     "build_hosp_dataset": dataset_jobs.build_hosp_dataset_job,
+    "build_readmission_dataset": dataset_jobs.build_readmission_dataset_job,
 }
 
 

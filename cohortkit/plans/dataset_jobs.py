@@ -3,13 +3,41 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.operators import features
+from cohortkit.operators import cleaning, events, sampling, series, windows
+from cohortkit.operators.encoding import dense_rows, feature_layout, items_of
 from cohortkit.plans.context import JobContext, write_table
 from cohortkit.plans.feature_jobs import DEMOGRAPHICS, FeatureBuilder
+from cohortkit.session import materialize
+
+
+#: Sections of a feature row: what happens over time, diagnoses, age, demographic levels.
+DYNAMIC, DIAGNOSES, AGE, LEVELS = range(4)
+
+
+def _static_parts(cohort: DataFrame, diagnoses: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Items and entries of diagnosis flags, age and demographic levels."""
+    items = [items_of(diagnoses, DIAGNOSES, 0, "DIAG_", F.col("feature")), items_of(cohort, AGE, 0, "age", F.lit(""))]
+    items += [items_of(cohort, LEVELS, k, f"{c}_", F.col(c)) for k, c in enumerate(DEMOGRAPHICS)]
+    entry = lambda section, kind, item, value: F.struct(F.lit(section).alias("section"), F.lit(kind).alias("kind"), item.cast("string").alias("item"),
+                                                        F.lit(0).alias("t"), value.cast("double").alias("value"))
+    own = F.array(entry(AGE, 0, F.lit(""), F.coalesce("age", F.lit(0))),
+                  *[entry(LEVELS, k, F.col(c), F.lit(1)) for k, c in enumerate(DEMOGRAPHICS)])
+    coded = diagnoses.select("visit_id", F.inline(F.array(entry(DIAGNOSES, 0, F.col("feature"), F.lit(1)))))
+    return items, cohort.select("visit_id", F.inline(own)).unionByName(coded)
+
+
+def _timed_entries(cells: DataFrame, kind: int) -> DataFrame:
+    return cells.select("visit_id", F.lit(DYNAMIC).alias("section"), F.lit(kind).alias("kind"), F.col("feature").cast("string").alias("item"), "t",
+                        F.col("value").cast("double").alias("value"))
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
 def build_icu_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -22,32 +50,64 @@ def build_icu_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = out_dir or b.ctx.output_dir("icu_dataset")
     cohort = b.ctx.cohort("icu")
     visits = cohort.join(b.icu_windowed_visits(), "visit_id", "left_semi")
-    names = b.icu_names()
-    dynamic = features.flatten_time_wide(b.icu_windowed_visits(), b.icu_cells(), names, b.icu_T)
-    diag_vocab = features.vocabulary_list(b.icu_vocab(), "DIAG")
-    diagnoses = b.ctx.diagnoses("icu").select("visit_id", F.col("feature").cast("string").alias("code"))
-    code_sets = (diagnoses.join(features.index_table(diagnoses, diag_vocab, "code"), "code", "inner")
-                 .groupBy("visit_id").agg(F.array_sort(F.collect_set(F.struct(
-                     F.col("__idx").alias("idx"), F.lit(1.0).alias("v")))).alias("__codes")))
-    levels = features.category_levels(cohort, DEMOGRAPHICS)
-    static = features.dense_by_index(
-        F.coalesce(F.col("__codes"), F.array().cast("array<struct<idx:int,v:double>>")), len(diag_vocab), F.lit(0.0))
-    demo = [F.col(c).eqNullSafe(F.lit(lv)).cast("double") for c, lvs in levels.items() for lv in lvs]
-    table = (visits.join(dynamic, "visit_id", "left").join(code_sets, "visit_id", "left")
-             .select("visit_id", "label", F.concat(
-                 F.coalesce("values", F.array().cast("array<double>")), static,
-                 F.array(F.coalesce(F.col("age").cast("double"), F.lit(0.0)), *demo).cast("array<double>")
-             ).alias("features")))
-    columns = (features.flatten_column_names(names, b.icu_T) + [f"DIAG_{c}" for c in diag_vocab] + ["age"]
-               + [f"{c}_{lv}" for c, lvs in levels.items() for lv in lvs])
-    spark.createDataFrame(list(enumerate(columns)), "position int, name string").coalesce(1).write.mode(
-        "overwrite").parquet(os.path.join(out, "feature_names"))
+    items, static = _static_parts(cohort, b.ctx.diagnoses("icu"))
+    layout = feature_layout(_union([
+        items_of(b.icu_med_buckets(), DYNAMIC, 0, "MEDS_", F.col("feature"), b.icu_T),
+        items_of(b.icu_chart_buckets(), DYNAMIC, 1, "CHART_", F.col("feature"), b.icu_T), *items]))
+    entries = _union([_timed_entries(b.icu_meds(), 0), _timed_entries(b.icu_chart_filled(), 1), static])
+    table = dense_rows(visits.select("visit_id", "label"), entries, layout)
+    write_table(layout.select("position", "name"), os.path.join(out, "feature_names"))
     write_table(b.icu_vocab(), os.path.join(out, "vocabulary"))
     write_table(visits.select("visit_id", "label"), os.path.join(out, "labels"))
     write_table(visits.select("visit_id", "age", "gender", "ethnicity", "insurance"), os.path.join(out, "demographics"))
     return write_table(table, os.path.join(out, "features"))
 
 
+def build_readmission_dataset(spark: SparkSession, tables_dir: str, disease: str | None = None, hours: int = 24,
+                              out_dir: str | None = None, seed: int = 42) -> DataFrame:
+    """ICU stays labelled for a readmission within 30 days, with what happened in their last day.
+
+    ``disease`` (HF, CKD, COPD or CAD) keeps the stays of admissions that carry
+    it; labels are those of all stays.  Rows are laid out as in
+    ``build_icu_dataset``, with procedures and outputs behind the chart values of
+    each hour, and hours count from the start of the stay's last ``hours``.
+    Chart values in a rare unit or outside the 0th to 98th percentile are left out,
+    judged over whole stays of any length.
+
+    Writes ``features``, ``feature_names`` (position, name) and ``balanced``: every
+    row once (copy 0) and seeded repeats of the rarer label (copy 1, 2, ...).
+    """
+    ctx = JobContext(spark, tables_dir)
+    out = out_dir or ctx.output_dir("readmission_dataset")
+    cohort = ctx.cohort("icu", "readmission", disease=disease)
+
+    # Unit shares and percentiles need all chart values; everything else is cut to the window on its way.
+    chart = materialize(events.extract_chart_events(ctx.table("chartevents"), cohort).drop("event_ts"))
+    chart = cleaning.dominant_unit_filter(chart, 0.95)
+    chart = cleaning.apply_outlier_bounds(chart, cleaning.outlier_bounds(chart, 0, 98), "remove")
+    presence = [events.extract_icu_procedures(ctx.table("procedureevents"), cohort), events.extract_output_events(ctx.table("outputevents"), cohort)]
+    visits, chart, infusions = windows.window_last_hours(cohort, chart, events.extract_infusions(ctx.table("inputevents"), cohort), hours)
+    buckets = [series.bucket_intervals(infusions.where(F.col("start_hour") < hours), 1, ["visit_id", "feature", "order_id"], ["rate", "amount"]),
+               series.bucket_measurements(chart, hours, 1),
+               *[series.bucket_presence(windows.window_last_hours(cohort, p, None, hours)[1], hours, 1) for p in presence]]
+    meds, chart, *presence = map(materialize, buckets)
+
+    diagnoses = ctx.stage(("diagnoses", disease), lambda: events.extract_diagnoses(ctx.table("diagnoses_icd"), cohort, ctx.icd_map()))
+    items, static = _static_parts(cohort, diagnoses)
+    prefixes = ("MEDS_", "CHART_", "PROC_", "OUT_")
+    layout = feature_layout(_union([*[items_of(df, DYNAMIC, k, prefix, F.col("feature"), hours)
+                                      for k, (df, prefix) in enumerate(zip((meds, chart, *presence), prefixes))], *items]))
+    cells = [series.medication_exposure(meds, hours), series.impute_series(series.densify(chart, hours, ["value"])),
+             *[p.withColumnRenamed("signal", "value") for p in presence]]
+    entries = _union([*[_timed_entries(df, k) for k, df in enumerate(cells)], static])
+    labelled = cohort.join(visits, "visit_id", "left_semi").select("visit_id", "label")
+    table = write_table(dense_rows(labelled, entries, layout), os.path.join(out, "features"))
+    write_table(layout.select("position", "name"), os.path.join(out, "feature_names"))
+    copies = sampling.oversample_minority(table.select(F.col("visit_id").alias("row_id"), "label"), seed)
+    write_table(table.join(copies.select(F.col("row_id").alias("visit_id"), "copy"), "visit_id"), os.path.join(out, "balanced"))
+    return table
+
+
 def build_hosp_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hospital admissions of the mortality cohort: daily lab, drug and
     procedure summaries over the first three days, diagnosis flags, age and
@@ -67,3 +127,8 @@ def build_icu_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_hosp_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw hospital tables to the per-admission feature maps."""
     return build_hosp_dataset(spark, tables_dir)
+
+
+def build_readmission_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw ICU tables to readmission features from each stay's last day."""
+    return build_readmission_dataset(spark, tables_dir)

@@ -13,6 +13,7 @@ from cohortkit.operators import features
 from cohortkit.operators.ordering import rank_within
 from cohortkit.plans.context import JobContext, write_table
 from cohortkit.plans.series_jobs import SeriesBuilder
+from cohortkit.sources.xy import read_xy
 
 DEMOGRAPHICS = ("gender", "ethnicity", "insurance")
 EXPORT_FORMATS = ("csv", "parquet")
@@ -160,6 +161,14 @@ def export_xy_job(spark: SparkSession, tables_dir: str, fmt: str = "parquet") ->
     return export_xy(b.hosp_feature_table(), b.ctx.output_dir("xy"), fmt)
 
 
+def scan_xy_job(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The exported hospital features and labels, read back as training samples."""
+    b = _builder(spark, tables_dir)
+    path = b.ctx.output_dir("xy")
+    export_xy(b.hosp_feature_table(), path, fmt)
+    return read_xy(spark, path, fmt)
+
+
 def sink_visit_tables(labels: DataFrame, demographics: DataFrame, static: DataFrame, dynamic: DataFrame,
                       out_dir: str) -> DataFrame:
     """Write the four per-visit outputs, replacing earlier runs, and report

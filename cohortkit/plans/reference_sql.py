@@ -415,7 +415,7 @@ s AS (SELECT 'loss' AS metric, n, loss AS x FROM m WHERE hospital_id IS NOT NULL
       UNION ALL SELECT 'accuracy', n, accuracy FROM m WHERE hospital_id IS NOT NULL
       UNION ALL SELECT 'auroc', n, auroc FROM m WHERE hospital_id IS NOT NULL
       UNION ALL SELECT 'auprc', n, auprc FROM m WHERE hospital_id IS NOT NULL),
-v AS (SELECT * FROM s WHERE x IS NOT NULL),
+v AS (SELECT metric, x, CASE WHEN x IS NOT NULL THEN n END AS n FROM s),
 mean AS (SELECT metric, sum(n * x) / sum(n) AS mean, min(x) AS min FROM v GROUP BY metric)
 SELECT v.metric, mean.mean, sum(v.n * (v.x - mean.mean) ^ 2) / sum(v.n) AS var, mean.min
 FROM v JOIN mean ON mean.metric = v.metric GROUP BY v.metric, mean.mean, mean.min"""
