@@ -8,6 +8,7 @@ Exact split sizes use the distributed rank, never a window over all rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -62,30 +63,55 @@ def partition_natural(df: DataFrame, k: int, id_col: str = "hospital_id") -> Dat
     return df.join(F.broadcast(mapping), id_col, "inner")
 
 
-def dirichlet_cuts(class_counts: dict, k: int, alpha: float, min_rows: int, seed: int) -> dict:
-    """Per class, k + 1 cut points on its rows' ranks giving each site its share.
+def _dealt(draws: np.ndarray, counts: np.ndarray, share: float) -> np.ndarray:
+    """Rows of each class (row) for each site (column) by its draw; a site with ``share`` rows gets none of later classes."""
+    given = np.zeros(draws.shape, dtype=np.int64)
+    for row, draw, count in zip(given, draws, counts):
+        open_sites = given.sum(axis=0) < share
+        draw = np.where(open_sites, draw, 0.0)
+        total = draw.sum()
+        ends = np.cumsum(draw / total if total > 0 else open_sites / open_sites.sum())
+        # Sites without a share have the same end as the one before and so get no row.
+        row[:] = np.diff(np.rint(ends / ends[-1] * count).astype(np.int64), prepend=0)
+    return given
+
+
+def dirichlet_counts(counts: Sequence[int], k: int, alpha: float, min_rows: int, rng: np.random.Generator, tries: int = 200,
+                     sweeps: int = 40) -> np.ndarray:
+    """Rows of each class for each of ``k`` sites, from Dirichlet(alpha) draws given that every site has ``min_rows`` rows.
 
-    Each class in turn is shared by a Dirichlet(alpha) draw; a site already
-    holding n / k rows or more gets none of the later classes.  A site left with
-    fewer than ``min_rows`` rows is filled up from the largest one, class by
-    class at random, so every feasible input gives a result.
+    Draws are repeated until one fits.  If none of ``tries`` does, a chain goes on
+    from an even deal: it splits what two sites hold of a class anew, as the
+    Dirichlet distribution would given the others, and goes back where a site gets
+    too few.  Its draws follow the same condition.
     """
-    n = sum(class_counts.values())
+    counts, n = np.asarray(counts, dtype=np.int64), int(np.sum(counts))
     if k * min_rows > n:
         raise ValueError(f"{k} sites of at least {min_rows} rows need more than the {n} rows there are")
-    rng = np.random.default_rng(seed)
+    for _ in range(tries):
+        given = _dealt(rng.dirichlet(np.repeat(alpha, k), len(counts)), counts, n / k)
+        if given.sum(axis=0).min() >= min_rows:
+            return given
+    # Even deal: the classes one after the other, cut into k equal runs.
+    cuts, ends = np.arange(k + 1) * n // k, np.cumsum(counts)
+    held = np.diff(np.clip(cuts, (ends - counts)[:, None], ends[:, None]), axis=1)
+    draws = held / np.maximum(counts, 1)[:, None]
+    given = _dealt(draws, counts, n / k)
+    for _ in range(sweeps * k * len(counts) if k > 1 else 0):
+        label, (a, b) = rng.integers(len(counts)), rng.choice(k, 2, replace=False)
+        changed = draws.copy()
+        part = rng.beta(alpha, alpha)
+        changed[label, [a, b]] = np.array([part, 1 - part]) * draws[label, [a, b]].sum()
+        dealt = _dealt(changed, counts, n / k)
+        if dealt.sum(axis=0).min() >= min_rows:
+            draws, given = changed, dealt
+    return given
+
+
+def dirichlet_cuts(class_counts: dict, k: int, alpha: float, min_rows: int, seed: int) -> dict:
+    """Per class, k + 1 cut points on its rows' ranks giving each site its share."""
     labels = sorted(class_counts)
-    given = np.zeros((len(labels), k), dtype=np.int64)
-    for row, label in zip(given, labels):
-        shares = np.where(given.sum(axis=0) >= n / k, 0.0, rng.dirichlet(np.repeat(alpha, k)))
-        shares = shares / shares.sum() if shares.sum() > 0 else np.repeat(1.0 / k, k)
-        row[:] = np.diff(np.floor(np.append(0.0, np.cumsum(shares)[:-1]) * class_counts[label]).astype(np.int64),
-                         append=class_counts[label])
-    while (sizes := given.sum(axis=0)).size and sizes.min() < min_rows:
-        small, large = int(sizes.argmin()), int(sizes.argmax())
-        moved = rng.multivariate_hypergeometric(given[:, large], min(min_rows - sizes[small], sizes[large] - min_rows))
-        given[:, large] -= moved
-        given[:, small] += moved
+    given = dirichlet_counts([class_counts[label] for label in labels], k, alpha, min_rows, np.random.default_rng(seed))
     return {label: np.append(0, np.cumsum(row)).tolist() for label, row in zip(labels, given)}
 
 

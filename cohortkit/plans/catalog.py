@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from cohortkit.plans import (cohorts, dataset_jobs, extracts, feature_jobs, ingest_jobs, learning_jobs,
+from cohortkit.plans import (cohorts, dataset_jobs, extracts, feature_jobs, federation_jobs, ingest_jobs, learning_jobs,
                              series_jobs, stream_jobs)
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
@@ -101,6 +101,8 @@ JOBS = {
     "train_personalized": learning_jobs.train_personalized_job,
     "train_local_only": learning_jobs.train_local_only_job,
     "resume_training": learning_jobs.resume_training_job,
+    "train_on_cohort": federation_jobs.train_on_cohort_job,
+    "compare_federations": federation_jobs.compare_federations_job,
     "sink_model_params": learning_jobs.sink_model_params_job,
     "sink_round_metrics": learning_jobs.sink_round_metrics_job,
     "learning_curve": learning_jobs.learning_curve_job,

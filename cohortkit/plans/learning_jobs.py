@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Sequence
+from dataclasses import replace
 
-import numpy as np
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.operators import metrics, sampling, training
+from cohortkit.functions import unit_hash
+from cohortkit.operators import federation, metrics, sampling, training
 from cohortkit.plans.context import JobContext, write_table
 from cohortkit.session import materialize
 
@@ -158,158 +159,83 @@ def average_parameters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Federated runs
 
 class FederatedRun:
-    """One training run: prepared site data, strategy and settings.
+    """Training over the hospitals of the prepared samples, with what each round achieved.
 
-    Sites are the hospitals (natural partition) of the training split; each
-    keeps 20 percent of its rows for validation.  Features are standardised
-    with the global training statistics.  Weights of every round are written
-    under ``out_dir/params`` and metrics under ``out_dir/metrics``.
+    Every hospital is a site and keeps a fifth of its training rows for validation;
+    features are scaled by all training rows.  ``strategy`` is shared (one model),
+    personalized (a shared body, each site its own head) or local (nothing shared).
+    ``out_dir`` holds the weights of every round, from which a stopped run goes on
+    and all metrics follow, and the run's log.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, strategy: str = "fedavg", rounds: int = 3,
-                 steps: int = 2, lr: float = 0.05, weight_decay: float = 0.0005, hidden: int = 16,
-                 seed: int = 42, fraction_evaluate: float = 1.0, out_dir: str | None = None):
-        if strategy not in training.STRATEGIES:
-            raise ValueError(f"unknown strategy {strategy!r}; choose one of {training.STRATEGIES}")
-        self.spark = spark
-        self.ctx = JobContext(spark, tables_dir)
-        self.strategy, self.rounds, self.steps = strategy, rounds, steps
-        self.lr, self.weight_decay, self.seed = lr, weight_decay, seed
-        self.fraction_evaluate = fraction_evaluate
-        self.out_dir = out_dir or self.ctx.output_dir(f"run-{strategy}")
-        samples = self.ctx.table("site_samples")
-        self.spec = training.ModelSpec(_width(samples), hidden)
+    def __init__(self, spark: SparkSession, tables_dir: str, strategy: str = "shared", rounds: int = 30, steps: int = 2,
+                 seed: int = 42, fraction_evaluate: float = 1.0, frozen: str | None = None, out_dir: str | None = None):
+        if strategy not in self.STRATEGIES:
+            raise ValueError(f"unknown strategy {strategy!r}; choose one of {self.STRATEGIES}")
+        ctx = JobContext(spark, tables_dir)
+        self.spark, self.strategy, self.fraction_evaluate = spark, strategy, fraction_evaluate
+        self.settings = federation.Settings(rounds=rounds, epochs=steps, seed=seed, frozen=frozen)
+        self.out_dir = out_dir or ctx.output_dir(f"run-{strategy}")
+        samples = ctx.table("site_samples")
+        _width(samples)
         train = samples.where(F.col("split") == "train")
         mean, std = training.scaler_arrays(training.fit_scaler(train))
-        scaled = training.standardize(samples, mean, std).withColumn("site_id", F.col("hospital_id"))
-        roles = sampling.split_site_validation(scaled.where(F.col("split") == "train"), "site_id", 0.2, seed)
-        roles = materialize(roles.select("row_id", "site_id", "role", "features", "label"))
-        self.fit = roles.where(F.col("role") == "fit").drop("role")
-        self.val = roles.where(F.col("role") == "val").drop("role")
-        self.test = materialize(scaled.where(F.col("split") == "test").select("row_id", "site_id", "features", "label"))
-        self.sites = sorted(int(r[0]) for r in self.fit.select("site_id").distinct().collect())
-
-    def config(self) -> dict:
-        return {"strategy": self.strategy, "num-server-rounds": self.rounds, "local-steps": self.steps,
-                "learning-rate": self.lr, "weight-decay": self.weight_decay, "hidden": self.spec.hidden,
-                "seed": self.seed, "fraction-evaluate": self.fraction_evaluate}
-
-    def initial_state(self) -> dict[int, np.ndarray]:
-        init = self.spec.init(self.seed)
-        state = {-1: init}
-        for s in self.sites:
-            state[s] = init.copy()
-        return state
-
-    def _evaluated_sites(self, round_no: int) -> list[int]:
-        k = max(1, int(round(self.fraction_evaluate * len(self.sites))))
-        if k >= len(self.sites):
-            return self.sites
-        rng = np.random.default_rng([self.seed, round_no])
-        return sorted(rng.choice(self.sites, size=k, replace=False).tolist())
-
-    def run_round(self, round_no: int, state: dict[int, np.ndarray]) -> tuple[dict[int, np.ndarray], DataFrame]:
-        spec = self.spec
-        body = spec.part_mask("body")
-        if self.strategy == "fedavg":
-            start = {s: state[-1] for s in self.sites}
-        elif self.strategy == "fedper":
-            start = {s: np.where(body, state[-1], state[s]) for s in self.sites}
-        else:
-            start = {s: state[s] for s in self.sites}
-        trained = training.train_sites(self.fit, spec, start, self.steps, self.lr, self.weight_decay)
-        new_state = {s: trained[s][0] for s in self.sites}
-        counts = {s: trained[s][1] for s in self.sites}
-        site_params = training.params_table(self.spark, round_no, spec, new_state, counts)
-        if self.strategy == "local":
-            new_state[-1] = state[-1]
-        else:
-            averaged = training.averaged_vector(training.params_cells(site_params), spec)
-            if self.strategy == "fedavg":
-                new_state[-1] = averaged
-            else:
-                # Sites keep their heads; the averaged head serves central evaluation only.
-                new_state[-1] = averaged
-        params = site_params.unionByName(training.params_table(self.spark, round_no, spec, {-1: new_state[-1]}))
-        params.write.mode("append").partitionBy("round").parquet(os.path.join(self.out_dir, "params"))
-        return new_state, self.evaluate(round_no, new_state, trained)
-
-    def evaluate(self, round_no: int, state: dict[int, np.ndarray], trained: dict) -> DataFrame:
-        spec = self.spec
-        body = spec.part_mask("body")
-        chosen = self._evaluated_sites(round_no)
-        if self.strategy == "fedavg":
-            weights = {s: state[-1] for s in chosen}
-        elif self.strategy == "fedper":
-            weights = {s: np.where(body, state[-1], state[s]) for s in chosen}
-        else:
-            weights = {s: state[s] for s in chosen}
-        # Site validation rows and central test rows are scored once, stored
-        # (a few numbers per row) and measured in one metrics pass; central
-        # rows carry a site key no real site has.
-        central_key = (min(self.sites) - 1) if self.sites else -1
-        scored = training.score_with(self.val.where(F.col("site_id").isin(chosen)), spec, weights)
-        if self.strategy != "local":
-            test_scored = training.score_with(self.test, spec, {-1: state[-1]}).withColumn(
-                "site_id", F.lit(central_key).cast("long"))
-            scored = scored.unionByName(test_scored)
-        scored = materialize(scored.select("row_id", "site_id", "label", "z", "p"))
-        measured = materialize(metrics.binary_metrics(scored, "site_id").where(F.col("site_id").isNotNull()))
-        per_site = measured.where(F.col("site_id") != F.lit(central_key))
-        agg = metrics.aggregate_site_metrics(per_site)
-        site_rows = agg.select(F.lit(round_no).alias("round"), F.lit("sites").alias("scope"), "metric",
-                               F.col("mean").alias("value")).unionByName(
-            agg.select(F.lit(round_no).alias("round"), F.lit("sites").alias("scope"),
-                       F.concat("metric", F.lit("_var")).alias("metric"), F.col("var").alias("value"))).unionByName(
-            agg.select(F.lit(round_no).alias("round"), F.lit("sites").alias("scope"),
-                       F.concat("metric", F.lit("_min")).alias("metric"), F.col("min").alias("value")))
-        out = site_rows
-        if self.strategy != "local":
-            central = measured.where(F.col("site_id") == F.lit(central_key))
-            central_rows = None
-            for m in metrics.METRICS:
-                part = central.select(F.lit(round_no).alias("round"), F.lit("central").alias("scope"),
-                                      F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
-                central_rows = part if central_rows is None else central_rows.unionByName(part)
-            out = out.unionByName(central_rows)
-        losses = [(round_no, "train", "train_loss", float(np.average(
-            [trained[s][2] for s in self.sites], weights=[max(trained[s][1], 1) for s in self.sites])))]
-        out = out.unionByName(self.spark.createDataFrame(losses, "round int, scope string, metric string, value double"))
-        rows = out.collect()
-        table = self.spark.createDataFrame(rows, "round int, scope string, metric string, value double")
-        table.write.mode("append").parquet(os.path.join(self.out_dir, "metrics"))
-        return table
+        self.width = len(mean)
+        roles = sampling.split_site_validation(train.select("row_id", F.col("hospital_id").alias("site_id")), "site_id", 0.2, seed)
+        scaled = training.standardize(samples.select("row_id", "split", "features", "label", F.col("hospital_id").alias("site_id")), mean, std)
+        dealt = scaled.join(roles.select("row_id", "role"), "row_id", "left").select(
+            F.coalesce("role", "split").alias("partitioner"), F.when(F.col("role").isNull(), federation.EVERYONE).otherwise(F.col("site_id")).alias("site_id"),
+            "row_id", "features", "label")
+        self.shards = federation.pack_shards(dealt, seed)
+
+    STRATEGIES = ("shared", "personalized", "local")
 
     def saved_rounds(self) -> list[int]:
-        try:
-            saved = self.spark.read.parquet(os.path.join(self.out_dir, "params"))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
-        return sorted(int(r[0]) for r in saved.select("round").distinct().collect())
-
-    def restore(self, round_no: int) -> dict[int, np.ndarray]:
-        params = self.spark.read.parquet(os.path.join(self.out_dir, "params"))
-        restored = training.weights_from_table(params, self.spec, round_no)
-        state = self.initial_state()
-        state.update(restored)
-        return state
+        return [r for r in federation.saved_rounds(self.spark, self.out_dir) if r > 0]
 
-    def run(self, until: int | None = None) -> DataFrame:
-        """Train up to round ``until`` (default: all rounds), continuing after
-        the last saved round when the run's folder already holds one."""
-        until = until or self.rounds
-        saved = self.saved_rounds()
-        start = (saved[-1] + 1) if saved else 1
-        state = self.restore(saved[-1]) if saved else self.initial_state()
-        for r in range(start, until + 1):
-            state, _ = self.run_round(r, state)
-        write_run_log(self.spark, self.metrics(), os.path.join(self.out_dir, "log"), len(self.sites), self.config())
-        return self.metrics()
+    def state(self, until: int | None = None) -> DataFrame:
+        """Weights, rows and losses of every site and round up to ``until``, trained as far as they are not stored yet."""
+        settings = replace(self.settings, rounds=until or self.settings.rounds)
+        return federation.train_rounds(self.shards.where("partitioner = 'fit'"), F.array(F.lit(self.strategy)), self.width, self.out_dir, settings)
 
-    def metrics(self) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.out_dir, "metrics")).select("round", "scope", "metric", "value")
+    def run(self, until: int | None = None) -> DataFrame:
+        """(round, scope, metric, value) of all rounds up to ``until`` (default: all), also written as a run log."""
+        state = self.state(until).where("round > 0")
+        rows = write_table(self._measured(state), os.path.join(self.out_dir, "metrics"))
+        config = {"strategy": self.strategy, "fraction-evaluate": self.fraction_evaluate, **self.settings.log()}
+        write_run_log(self.spark, rows, os.path.join(self.out_dir, "log"), state.where("site_id is not null").select("site_id").distinct().count(), config)
+        return rows
+
+    def _measured(self, state: DataFrame) -> DataFrame:
+        """All rounds are scored in one pass: sites by their validation rows, the shared model by the test rows."""
+        keys = ["round", "site_id"]
+        used = federation.effective_weights(state).select(*keys, "weights", F.lit("val").alias("partitioner"))
+        if self.fraction_evaluate < 1:
+            # As many sites as the share asks for, drawn anew in each round.
+            drawn = Window.partitionBy("round").orderBy(unit_hash(f"{self.settings.seed}:evaluate", F.concat_ws(":", *keys)))
+            sites = Window.partitionBy("round")
+            used = (used.withColumns({"place": F.row_number().over(drawn), "sites": F.count("*").over(sites)})
+                    .where(F.col("place") <= F.greatest(F.lit(1), F.round(F.col("sites") * self.fraction_evaluate))).drop("place", "sites"))
+        if self.strategy != "local":
+            used = used.unionByName(state.where("site_id is null").select("round", F.lit(federation.EVERYONE).cast("long").alias("site_id"), "weights", F.lit("test").alias("partitioner")))
+        scored = federation.score_shards(self.shards, used, keys, ["partitioner", "site_id"])
+        # One number for round and site, as metrics are grouped by one.
+        rounds = self.settings.rounds + 1
+        scored = materialize(scored.withColumn("key", F.col("site_id") * rounds + F.col("round")))
+        measured = materialize(metrics.binary_metrics(scored, "key").where(F.col("key").isNotNull()).withColumns(
+            {"round": F.pmod("key", F.lit(rounds)).cast("int"), "site_id": F.floor(F.col("key") / rounds)}))
+        per_site = metrics.aggregate_site_metrics(measured.where(F.col("site_id") != federation.EVERYONE), by=["round"])
+        named = lambda suffix, value: F.struct(F.concat("metric", F.lit(suffix)).alias("metric"), F.col(value).alias("value"))
+        sites = per_site.select("round", F.lit("sites").alias("scope"), F.inline(F.array(named("", "mean"), named("_var", "var"), named("_min", "min"))))
+        central = long_metrics(measured.where(F.col("site_id") == federation.EVERYONE), "central", metrics.METRICS)
+        losses = state.where("site_id is not null").groupBy("round").agg((F.sum(F.col("n") * F.col("train_loss")) / F.sum("n")).alias("train_loss"))
+        return sites.unionByName(central).unionByName(long_metrics(losses, "train", ("train_loss",)))
+
+
+def long_metrics(rows: DataFrame, scope: str, names: Sequence[str]) -> DataFrame:
+    """(round, scope, metric, value) from one column per metric, as run logs hold them."""
+    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in names])
+    return rows.select("round", F.lit(scope).alias("scope"), F.inline(pairs))
 
 
 def write_run_log(spark: SparkSession, metric_rows: DataFrame, path: str, sites: int, config: dict) -> DataFrame:
@@ -325,25 +251,19 @@ def write_run_log(spark: SparkSession, metric_rows: DataFrame, path: str, sites:
 
 
 def train_per_site_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One round of local training per hospital from the initial weights."""
-    run = FederatedRun(spark, tables_dir, rounds=1)
-    state = run.initial_state()
-    trained = training.train_sites(run.fit, run.spec, {s: state[-1] for s in run.sites}, run.steps, run.lr,
-                                   run.weight_decay)
-    weights = {s: trained[s][0] for s in run.sites}
-    params = training.params_table(spark, 1, run.spec, weights, {s: trained[s][1] for s in run.sites})
-    losses = spark.createDataFrame([(s, float(trained[s][2])) for s in run.sites], "site_id long, train_loss double")
-    return params.join(losses, "site_id").select("site_id", "n", "train_loss", "part", "tensor", "shape", "values")
+    """One round of local training per hospital: rows, mean loss and the new weights."""
+    state = FederatedRun(spark, tables_dir, "local", rounds=1).state().where("round = 1")
+    return federation.weight_parts(state).select("site_id", "n", "train_loss", "part", "values")
 
 
 def train_shared_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Federated averaging over hospitals; metrics per round, weights saved."""
-    return FederatedRun(spark, tables_dir, "fedavg").run()
+    return FederatedRun(spark, tables_dir, "shared").run()
 
 
 def train_personalized_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared body, per-hospital head; metrics per round, weights saved."""
-    return FederatedRun(spark, tables_dir, "fedper").run()
+    return FederatedRun(spark, tables_dir, "personalized").run()
 
 
 def train_local_only_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -353,24 +273,15 @@ def train_local_only_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resume_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A four-round run stopped after round two and resumed from its saved weights."""
-    first = FederatedRun(spark, tables_dir, "fedavg", rounds=4)
-    first.run(until=2)
-    resumed = FederatedRun(spark, tables_dir, "fedavg", rounds=4, out_dir=first.out_dir)
-    return resumed.run()
+    first = FederatedRun(spark, tables_dir, rounds=4)
+    first.state(until=2)
+    return FederatedRun(spark, tables_dir, rounds=4, out_dir=first.out_dir).run()
 
 
 def sink_model_params_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weights of a two-round run as saved, and their restore round trip."""
-    run = FederatedRun(spark, tables_dir, "fedper", rounds=2)
-    run.run()
-    saved = spark.read.parquet(os.path.join(run.out_dir, "params"))
-    restored = run.restore(2)
-    again = training.params_table(spark, 2, run.spec, restored)
-    check = saved.where(F.col("round") == 2).select("site_id", "part", "tensor", "values").exceptAll(
-        again.select("site_id", "part", "tensor", "values"))
-    if check.limit(1).count():
-        raise RuntimeError("restored weights differ from the saved ones")
-    return saved.select("round", "site_id", "part", "tensor", "shape", "n", "values")
+    """Saved weights of a two-round personalized run: those of each site, and the shared ones without a site."""
+    state = FederatedRun(spark, tables_dir, "personalized", rounds=2).state().where("round > 0")
+    return federation.weight_parts(state.select("round", "site_id", "n", "weights"))
 
 
 def round_metrics_fixed(spark: SparkSession, tables_dir: str, rounds: int = 3) -> DataFrame:
