@@ -222,7 +222,7 @@ class FederatedRun:
         # One number for round and site, as metrics are grouped by one.
         rounds = self.settings.rounds + 1
         scored = materialize(scored.withColumn("key", F.col("site_id") * rounds + F.col("round")))
-        measured = materialize(metrics.binary_metrics(scored, "key").where(F.col("key").isNotNull()).withColumns(
+        measured = materialize(metrics.binary_metrics(scored, "key", overall=False).withColumns(
             {"round": F.pmod("key", F.lit(rounds)).cast("int"), "site_id": F.floor(F.col("key") / rounds)}))
         per_site = metrics.aggregate_site_metrics(measured.where(F.col("site_id") != federation.EVERYONE), by=["round"])
         named = lambda suffix, value: F.struct(F.concat("metric", F.lit(suffix)).alias("metric"), F.col(value).alias("value"))
