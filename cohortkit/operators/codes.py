@@ -57,6 +57,14 @@ def disease_admissions(diagnoses: DataFrame, icd_map_ordered: DataFrame, root: s
     return converted.where(F.col("root") == root).select("hadm_id").distinct()
 
 
+def disease_flags(visits: DataFrame, diagnoses: DataFrame, icd_map_ordered: DataFrame, roots: dict[str, str]) -> DataFrame:
+    """``visits`` with one 0/1 column per disease: whether the visit's admission has a diagnosis of that category."""
+    converted = convert_icd9(diagnoses.select("hadm_id", "icd_code", "icd_version"), icd_map_ordered)
+    carried = (converted.where(F.col("root").isin(*roots.values())).groupBy("hadm_id")
+               .agg(*[F.max((F.col("root") == root).cast("int")).alias(name) for name, root in roots.items()]))
+    return visits.join(carried, "hadm_id", "left").na.fill(0, list(roots))
+
+
 def filter_by_disease(cohort: DataFrame, diagnoses: DataFrame, icd_map_ordered: DataFrame,
                       root: str) -> DataFrame:
     """Keep cohort visits whose admission carries the disease; labels unchanged."""

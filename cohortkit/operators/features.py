@@ -1,11 +1,4 @@
-"""Feature tables: vocabularies, the dense per-visit matrix, diagnosis and
-demographic flags, nested visit records and the final feature row.
-
-Dense outputs (every visit x every vocabulary item) are generated per visit
-from a small literal vocabulary and the visit's own observed cells, gathered
-in one grouping by visit.  A visit holds at most T x V cells, so the groups
-stay bounded, and no visit-by-item cross join is ever planned.
-"""
+"""Vocabularies, dense rows from sparse entries, and nested visit records."""
 
 from __future__ import annotations
 
@@ -19,9 +12,6 @@ from cohortkit.operators.ordering import rank_within
 # Vocabularies ordered by number rather than by text.
 NUMERIC_VOCABS = ("CHART", "MEDS", "LAB", "AGE", "VISIT")
 
-# Largest vocabulary brought to the driver to shape a dense output.
-MAX_VOCAB = 100_000
-
 
 def build_vocabularies(values: dict[str, DataFrame], numeric: Sequence[str] = NUMERIC_VOCABS) -> DataFrame:
     """Index the distinct non-null values of each vocabulary from 0.
@@ -46,42 +36,6 @@ def build_vocabularies(values: dict[str, DataFrame], numeric: Sequence[str] = NU
     return ranked.select("vocab", "value", F.col("idx").cast("int").alias("idx"))
 
 
-def vocabulary_list(vocab: DataFrame, name: str, max_size: int = MAX_VOCAB) -> list[str]:
-    """The values of one (feature-sized) vocabulary in index order."""
-    rows = (vocab.where(F.col("vocab") == name).orderBy("idx").select("value").limit(max_size + 1).collect())
-    if len(rows) > max_size:
-        raise ValueError(f"vocabulary {name} has more than {max_size} entries; keep it long instead")
-    return [r[0] for r in rows]
-
-
-def vocabulary_values(df: DataFrame, col: str, name: str, numeric: Sequence[str] = NUMERIC_VOCABS,
-                      max_size: int = MAX_VOCAB) -> list[str]:
-    """The values ``build_vocabularies`` would index for ``name`` from this
-    column, in index order, without building the other vocabularies."""
-    distinct = df.select(F.col(col).alias("__v")).where(F.col("__v").isNotNull()).distinct()
-    keyed = distinct.select(F.col("__v").cast("string").alias("value"), (
-        F.col("__v").cast("double") if name in numeric else F.lit(None).cast("double")).alias("__num"))
-    rows = keyed.orderBy("__num", "value").limit(max_size + 1).collect()
-    if len(rows) > max_size:
-        raise ValueError(f"vocabulary {name} has more than {max_size} entries; keep it long instead")
-    return [r["value"] for r in rows]
-
-
-def bounded_values(df: DataFrame, col: str, max_size: int = MAX_VOCAB) -> list[str]:
-    """Sorted distinct non-null values of ``col``, refused beyond ``max_size``."""
-    rows = df.select(col).where(F.col(col).isNotNull()).distinct().limit(max_size + 1).collect()
-    if len(rows) > max_size:
-        raise ValueError(f"{col} has more than {max_size} distinct values; keep it long instead")
-    return sorted(r[0] for r in rows)
-
-
-def index_table(df: DataFrame, values: Sequence[str], col: str) -> DataFrame:
-    """(col, __idx) for a value list already checked against ``MAX_VOCAB``;
-    its size is known, so it is broadcast."""
-    rows = [(v, i) for i, v in enumerate(values)]
-    return F.broadcast(df.sparkSession.createDataFrame(rows, f"{col} string, __idx int"))
-
-
 def dense_by_index(ordered: Column, size: int, fill: Column) -> Column:
     """array<struct<idx, v>> sorted by distinct idx in [0, size) -> the ``v``
     of every index in order, ``fill`` where absent.
@@ -105,96 +59,6 @@ def dense_by_index(ordered: Column, size: int, fill: Column) -> Column:
     return F.flatten(F.transform(F.sequence(F.lit(0), k), piece))
 
 
-def visit_dense_rows(visits: DataFrame, cells: DataFrame, names: Sequence[str], length: int) -> DataFrame:
-    """(visit_id, __flat): per visit, the V x T matrix in item-major order
-    (position i * T + t for the i-th name), 0 where not observed.
-
-    One grouping by visit gathers its cells, at most V x T of them, so no
-    group grows with the data; the dense row is filled in linear time.
-    """
-    kept = (cells.where((F.col("t") >= 0) & (F.col("t") < length))
-            .join(index_table(cells, names, "name"), "name", "inner"))
-    per_visit = kept.groupBy("visit_id").agg(F.array_sort(F.collect_list(F.struct(
-        (F.col("__idx") * F.lit(length) + F.col("t").cast("int")).alias("idx"),
-        F.col("value").cast("double").alias("v")))).alias("__obs"))
-    joined = visits.select("visit_id").join(per_visit, "visit_id", "left")
-    observed = F.coalesce(F.col("__obs"), F.array().cast("array<struct<idx:int,v:double>>"))
-    return joined.select("visit_id", dense_by_index(observed, len(names) * length, F.lit(0.0)).alias("__flat"))
-
-
-def dynamic_matrix(visits: DataFrame, cells: DataFrame, names: Sequence[str], length: int) -> DataFrame:
-    """Long form of the dense matrix: every visit, every t < length and every
-    name, with the observed value or 0."""
-    names_arr = F.array(*[F.lit(n) for n in names]).cast("array<string>")
-    flat = visit_dense_rows(visits, cells, names, length)
-    cells_long = flat.select("visit_id", F.posexplode("__flat").alias("__p", "value"))
-    return cells_long.select(
-        "visit_id", (F.col("__p") % F.lit(length)).cast("int").alias("t"),
-        F.element_at(names_arr, F.floor(F.col("__p") / F.lit(length)).cast("int") + 1).alias("name"),
-        F.col("value").cast("double").alias("value"))
-
-
-def flatten_time_long(visits: DataFrame, cells: DataFrame, names: Sequence[str], length: int) -> DataFrame:
-    """One visit's matrix as named cells '<name>_<t>', time-major order."""
-    matrix = dynamic_matrix(visits, cells, names, length)
-    return matrix.select("visit_id", F.concat(F.col("name"), F.lit("_"), F.col("t").cast("string")).alias("column"),
-                         "value")
-
-
-def flatten_time_wide(visits: DataFrame, cells: DataFrame, names: Sequence[str], length: int) -> DataFrame:
-    """One row per visit with one array of T x V values in time-major order
-    (position t * V + index of name), the form written for model input."""
-    flat = visit_dense_rows(visits, cells, names, length)
-    v = len(names)
-    if length == 0 or v == 0:
-        return flat.select("visit_id", F.array().cast("array<double>").alias("values"))
-    # Time-major position p holds item p mod V at time p div V.
-    values = F.transform(F.sequence(F.lit(0), F.lit(length * v - 1)), lambda p: F.element_at(
-        F.col("__flat"), ((p % v) * length + F.floor(p / v)).cast("int") + 1))
-    return flat.select("visit_id", values.alias("values"))
-
-
-def flatten_column_names(names: Sequence[str], length: int) -> list[str]:
-    return [f"{n}_{t}" for t in range(length) for n in names]
-
-
-def diagnosis_multi_hot(visits: DataFrame, codes: DataFrame, vocab: Sequence[str]) -> DataFrame:
-    """(visit_id, feature, flag) for every visit and vocabulary code.
-
-    Each output row checks its code against the visit's own code set, which
-    holds only the visit's few diagnoses, so the check stays short however
-    large the vocabulary is."""
-    sets = codes.groupBy("visit_id").agg(F.collect_set("feature").alias("__codes"))
-    joined = visits.select("visit_id").join(sets, "visit_id", "left")
-    exploded = joined.select("visit_id", "__codes", F.explode(F.array(*[F.lit(c) for c in vocab])).alias("feature"))
-    flag = F.coalesce(F.array_contains("__codes", F.col("feature")), F.lit(False)).cast("int")
-    return exploded.select("visit_id", "feature", flag.alias("flag"))
-
-
-def category_levels(df: DataFrame, columns: Sequence[str], max_size: int = MAX_VOCAB) -> dict[str, list[str]]:
-    """Distinct non-null levels of each text column, sorted (a small table)."""
-    stacked = None
-    for c in columns:
-        part = df.select(F.lit(c).alias("__col"), F.col(c).cast("string").alias("__level")).where(
-            F.col("__level").isNotNull()).distinct()
-        stacked = part if stacked is None else stacked.unionByName(part)
-    rows = stacked.orderBy("__col", "__level").limit(max_size + 1).collect()
-    if len(rows) > max_size:
-        raise ValueError("too many category levels for one-hot columns")
-    levels: dict[str, list[str]] = {c: [] for c in columns}
-    for r in rows:
-        levels[r[0]].append(r[1])
-    return levels
-
-
-def one_hot_encode(df: DataFrame, levels: dict[str, list[str]], key: str = "visit_id") -> DataFrame:
-    """(key, column '<col>_<level>', flag) over every level of every column;
-    levels compare exactly and a null value is 0 everywhere."""
-    entries = [F.struct(F.lit(f"{c}_{lv}").alias("column"), F.col(c).eqNullSafe(F.lit(lv)).cast("int").alias("flag"))
-               for c, lvs in levels.items() for lv in lvs]
-    return df.select(key, F.inline(F.array(*entries)))
-
-
 def visit_records(visits: DataFrame, codes: DataFrame, chart: DataFrame, meds: DataFrame, length: int) -> DataFrame:
     """One nested record per visit: demographics, label, sorted codes (or
     ['<PAD>']), and maps from item to its T values for chart values and
@@ -217,51 +81,3 @@ def visit_records(visits: DataFrame, codes: DataFrame, chart: DataFrame, meds: D
         F.coalesce("codes", F.array(F.lit("<PAD>"))).alias("codes"),
         F.coalesce("chart", empty).alias("chart"), F.coalesce("meds_signal", empty).alias("meds_signal"),
         F.coalesce("meds_amount", empty).alias("meds_amount"))
-
-
-def assemble_feature_table(visits: DataFrame, summaries: DataFrame, summary_names: Sequence[str],
-                           codes: DataFrame, code_vocab: Sequence[str], levels: dict[str, list[str]]) -> DataFrame:
-    """One feature map per visit over a fixed set of names: time summaries
-    (absent ones 0), 'DIAG_<code>' flags, one-hot demographic flags and 'age';
-    any missing number becomes 0."""
-    summary_names = list(summary_names)
-    code_vocab = list(code_vocab)
-    summary_vecs = (summaries.join(index_table(summaries, summary_names, "name"), "name", "inner")
-                    .groupBy("visit_id").agg(F.array_sort(F.collect_list(F.struct(
-                        F.col("__idx").alias("idx"), F.col("value").cast("double").alias("v")))).alias("__s")))
-    code_vecs = (codes.select("visit_id", F.col("feature").cast("string").alias("code"))
-                 .join(index_table(codes, code_vocab, "code"), "code", "inner")
-                 .groupBy("visit_id").agg(F.array_sort(F.collect_set(F.struct(
-                     F.col("__idx").alias("idx"), F.lit(1.0).alias("v")))).alias("__codes")))
-    joined = visits.join(summary_vecs, "visit_id", "left").join(code_vecs, "visit_id", "left")
-    # Names are literal arrays and values are dense rows built by index, so
-    # the expression stays the same size however large the vocabularies grow.
-    names_arr = F.array(*[F.lit(n) for n in summary_names]).cast("array<string>")
-    codes_arr = F.array(*[F.lit(c) for c in code_vocab]).cast("array<string>")
-    empty = F.array().cast("array<struct<idx:int,v:double>>")
-    summary_vals = dense_by_index(F.coalesce(F.col("__s"), empty), len(summary_names), F.lit(0.0))
-    code_vals = dense_by_index(F.coalesce(F.col("__codes"), empty), len(code_vocab), F.lit(0.0))
-    level_keys = [f"{col}_{lv}" for col, lvs in levels.items() for lv in lvs]
-    level_vals = [F.col(col).eqNullSafe(F.lit(lv)).cast("double") for col, lvs in levels.items() for lv in lvs]
-    keys = F.concat(names_arr, F.transform(codes_arr, lambda c: F.concat(F.lit("DIAG_"), c)),
-                    F.array(*[F.lit(k) for k in level_keys], F.lit("age")).cast("array<string>"))
-    vals = F.concat(summary_vals, code_vals,
-                    F.array(*level_vals, F.coalesce(F.col("age").cast("double"), F.lit(0.0))).cast("array<double>"))
-    features = F.map_from_arrays(keys, vals)
-    return joined.select("visit_id", features.alias("features"), "label")
-
-
-def pivot_multilabel(ndc_map: DataFrame) -> DataFrame:
-    """(productndc, class, flag) over every class seen anywhere: 1 when any map
-    line of the product lists the class (parts split on ', ' and trimmed)."""
-    parts = ndc_map.select("productndc", F.explode(F.split("pharm_classes", ", ")).alias("__c"))
-    listed = parts.select("productndc", F.trim("__c").alias("class")).where(F.col("class") != "").distinct()
-    classes = sorted(r[0] for r in listed.select("class").distinct().limit(MAX_VOCAB + 1).collect())
-    if len(classes) > MAX_VOCAB:
-        raise ValueError("too many drug classes for one column each")
-    per_product = (ndc_map.select("productndc").distinct()
-                   .join(listed.groupBy("productndc").agg(F.collect_set("class").alias("__set")), "productndc", "left"))
-    exploded = per_product.select("productndc", "__set", F.explode(F.array(*[F.lit(c) for c in classes])).alias("class"))
-    # A product lists a handful of classes, so the scan of its own set is short.
-    return exploded.select("productndc", "class",
-                           F.coalesce(F.array_contains("__set", F.col("class")), F.lit(False)).cast("int").alias("flag"))

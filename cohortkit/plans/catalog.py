@@ -111,6 +111,8 @@ JOBS = {
     "build_icu_dataset": dataset_jobs.build_icu_dataset_job,
     "build_hosp_dataset": dataset_jobs.build_hosp_dataset_job,
     "build_readmission_dataset": dataset_jobs.build_readmission_dataset_job,
+    "build_first_day_dataset": dataset_jobs.build_first_day_dataset_job,
+    "build_history_dataset": dataset_jobs.build_history_dataset_job,
 }
 
 

@@ -3,41 +3,55 @@
 from __future__ import annotations
 
 import os
-from functools import reduce
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.operators import cleaning, events, sampling, series, windows
-from cohortkit.operators.encoding import dense_rows, feature_layout, items_of
+from cohortkit.operators import cleaning, codes, events, histories, sampling, series, windows
+from cohortkit.operators.cohort import DISEASE_ROOTS, prior_visit_count
+from cohortkit.operators.encoding import DYNAMIC, dense_rows, entries_of, feature_layout, items_of, static_parts, union_all
 from cohortkit.plans.context import JobContext, write_table
 from cohortkit.plans.feature_jobs import DEMOGRAPHICS, FeatureBuilder
 from cohortkit.session import materialize
 
 
-#: Sections of a feature row: what happens over time, diagnoses, age, demographic levels.
-DYNAMIC, DIAGNOSES, AGE, LEVELS = range(4)
+#: What happens during an ICU stay, in the order of a feature row.
+EVENT_BLOCKS = ("MEDS", "CHART", "PROC", "OUT")
 
 
-def _static_parts(cohort: DataFrame, diagnoses: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """Items and entries of diagnosis flags, age and demographic levels."""
-    items = [items_of(diagnoses, DIAGNOSES, 0, "DIAG_", F.col("feature")), items_of(cohort, AGE, 0, "age", F.lit(""))]
-    items += [items_of(cohort, LEVELS, k, f"{c}_", F.col(c)) for k, c in enumerate(DEMOGRAPHICS)]
-    entry = lambda section, kind, item, value: F.struct(F.lit(section).alias("section"), F.lit(kind).alias("kind"), item.cast("string").alias("item"),
-                                                        F.lit(0).alias("t"), value.cast("double").alias("value"))
-    own = F.array(entry(AGE, 0, F.lit(""), F.coalesce("age", F.lit(0))),
-                  *[entry(LEVELS, k, F.col(c), F.lit(1)) for k, c in enumerate(DEMOGRAPHICS)])
-    coded = diagnoses.select("visit_id", F.inline(F.array(entry(DIAGNOSES, 0, F.col("feature"), F.lit(1)))))
-    return items, cohort.select("visit_id", F.inline(own)).unionByName(coded)
+def event_features(ctx: JobContext, cohort: DataFrame, window: Callable, hours: int, outliers: str,
+                   leave_out: Collection[str] = ()) -> tuple[DataFrame, list[DataFrame], list[DataFrame]]:
+    """(visits, items, entries) of what happens in the ``hours`` hours that ``window`` cuts out of each ICU stay.
 
-
-def _timed_entries(cells: DataFrame, kind: int) -> DataFrame:
-    return cells.select("visit_id", F.lit(DYNAMIC).alias("section"), F.lit(kind).alias("kind"), F.col("feature").cast("string").alias("item"), "t",
-                        F.col("value").cast("double").alias("value"))
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+    Unit shares and the 0th to 98th percentile of chart values are judged over
+    whole stays of any length; ``outliers`` says what becomes of values outside.
+    ``leave_out`` names ``EVENT_BLOCKS`` to do without.
+    """
+    cells: dict[str, tuple[DataFrame, DataFrame]] = {}
+    if "MEDS" not in leave_out:
+        infusions = window(cohort, None, events.extract_infusions(ctx.table("inputevents"), cohort), hours)[2]
+        meds = materialize(series.bucket_intervals(infusions.where(F.col("start_hour") < hours), 1, ["visit_id", "feature", "order_id"], ["rate", "amount"]))
+        cells["MEDS"] = meds, series.medication_exposure(meds, hours)
+    if "CHART" not in leave_out:
+        # Unit shares and percentiles need all chart values; everything else is cut to the window on its way.
+        chart = materialize(events.extract_chart_events(ctx.table("chartevents"), cohort).drop("event_ts"))
+        chart = cleaning.dominant_unit_filter(chart, 0.95)
+        chart = cleaning.apply_outlier_bounds(chart, cleaning.outlier_bounds(chart, 0, 98), outliers)
+        chart = materialize(series.bucket_measurements(window(cohort, chart, None, hours)[1], hours, 1))
+        cells["CHART"] = chart, series.impute_series(series.densify(chart, hours, ["value"]))
+    for name, table, extract in (("PROC", "procedureevents", events.extract_icu_procedures), ("OUT", "outputevents", events.extract_output_events)):
+        if name not in leave_out:
+            found = materialize(series.bucket_presence(window(cohort, extract(ctx.table(table), cohort), None, hours)[1], hours, 1))
+            cells[name] = found, found.withColumnRenamed("signal", "value")
+
+    visits = cohort.join(window(cohort, None, None, hours)[0], "visit_id", "left_semi")
+    items, entries = [], []
+    for name, (buckets, values) in cells.items():
+        kind = EVENT_BLOCKS.index(name)
+        items.append(items_of(buckets, DYNAMIC, kind, f"{name}_", F.col("feature"), hours))
+        entries.append(entries_of(values, DYNAMIC, kind, F.col("feature"), F.col("value"), F.col("t")))
+    return visits, items, entries
 
 
 def build_icu_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,11 +64,9 @@ def build_icu_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = out_dir or b.ctx.output_dir("icu_dataset")
     cohort = b.ctx.cohort("icu")
     visits = cohort.join(b.icu_windowed_visits(), "visit_id", "left_semi")
-    items, static = _static_parts(cohort, b.ctx.diagnoses("icu"))
-    layout = feature_layout(_union([
-        items_of(b.icu_med_buckets(), DYNAMIC, 0, "MEDS_", F.col("feature"), b.icu_T),
-        items_of(b.icu_chart_buckets(), DYNAMIC, 1, "CHART_", F.col("feature"), b.icu_T), *items]))
-    entries = _union([_timed_entries(b.icu_meds(), 0), _timed_entries(b.icu_chart_filled(), 1), static])
+    items, static = static_parts(cohort, b.ctx.diagnoses("icu"), DEMOGRAPHICS)
+    layout = feature_layout(union_all([*b.icu_items(), *items]))
+    entries = union_all([b.icu_entries(), *static])
     table = dense_rows(visits.select("visit_id", "label"), entries, layout)
     write_table(layout.select("position", "name"), os.path.join(out, "feature_names"))
     write_table(b.icu_vocab(), os.path.join(out, "vocabulary"))
@@ -80,34 +92,65 @@ def build_readmission_dataset(spark: SparkSession, tables_dir: str, disease: str
     ctx = JobContext(spark, tables_dir)
     out = out_dir or ctx.output_dir("readmission_dataset")
     cohort = ctx.cohort("icu", "readmission", disease=disease)
-
-    # Unit shares and percentiles need all chart values; everything else is cut to the window on its way.
-    chart = materialize(events.extract_chart_events(ctx.table("chartevents"), cohort).drop("event_ts"))
-    chart = cleaning.dominant_unit_filter(chart, 0.95)
-    chart = cleaning.apply_outlier_bounds(chart, cleaning.outlier_bounds(chart, 0, 98), "remove")
-    presence = [events.extract_icu_procedures(ctx.table("procedureevents"), cohort), events.extract_output_events(ctx.table("outputevents"), cohort)]
-    visits, chart, infusions = windows.window_last_hours(cohort, chart, events.extract_infusions(ctx.table("inputevents"), cohort), hours)
-    buckets = [series.bucket_intervals(infusions.where(F.col("start_hour") < hours), 1, ["visit_id", "feature", "order_id"], ["rate", "amount"]),
-               series.bucket_measurements(chart, hours, 1),
-               *[series.bucket_presence(windows.window_last_hours(cohort, p, None, hours)[1], hours, 1) for p in presence]]
-    meds, chart, *presence = map(materialize, buckets)
-
     diagnoses = ctx.stage(("diagnoses", disease), lambda: events.extract_diagnoses(ctx.table("diagnoses_icd"), cohort, ctx.icd_map()))
-    items, static = _static_parts(cohort, diagnoses)
-    prefixes = ("MEDS_", "CHART_", "PROC_", "OUT_")
-    layout = feature_layout(_union([*[items_of(df, DYNAMIC, k, prefix, F.col("feature"), hours)
-                                      for k, (df, prefix) in enumerate(zip((meds, chart, *presence), prefixes))], *items]))
-    cells = [series.medication_exposure(meds, hours), series.impute_series(series.densify(chart, hours, ["value"])),
-             *[p.withColumnRenamed("signal", "value") for p in presence]]
-    entries = _union([*[_timed_entries(df, k) for k, df in enumerate(cells)], static])
-    labelled = cohort.join(visits, "visit_id", "left_semi").select("visit_id", "label")
-    table = write_table(dense_rows(labelled, entries, layout), os.path.join(out, "features"))
+    visits, items, entries = event_features(ctx, cohort, windows.window_last_hours, hours, "remove")
+    static_items, static = static_parts(cohort, diagnoses, DEMOGRAPHICS)
+    layout, entries = feature_layout(union_all([*items, *static_items])), union_all([*entries, *static])
+    table = write_table(dense_rows(visits.select("visit_id", "label"), entries, layout), os.path.join(out, "features"))
     write_table(layout.select("position", "name"), os.path.join(out, "feature_names"))
     copies = sampling.oversample_minority(table.select(F.col("visit_id").alias("row_id"), "label"), seed)
     write_table(table.join(copies.select(F.col("row_id").alias("visit_id"), "copy"), "visit_id"), os.path.join(out, "balanced"))
     return table
 
 
+def build_first_day_dataset(spark: SparkSession, tables_dir: str, leave_out: Collection[str] = (), hours: int = 24,
+                            out_dir: str | None = None) -> DataFrame:
+    """What happened on the first day of ICU stays, to foresee a long stay or find chronic diseases.
+
+    One row per adult stay of at least ``hours``: whether it lasts over three
+    days, whether its admission carries heart failure, kidney disease, COPD or
+    coronary disease, and the features of its first ``hours`` laid out as in
+    ``build_readmission_dataset``.  Diagnoses are no features, as they are coded
+    after the stay and would give the labels away.  Chart values outside the 0th to
+    98th percentile are set to it.  ``leave_out`` names blocks to do without: those
+    of ``EVENT_BLOCKS``, ``age`` and the demographic columns.
+
+    Writes ``features`` and ``feature_names`` (position, name).
+    """
+    blocks = {*EVENT_BLOCKS, "age", *DEMOGRAPHICS}
+    if not set(leave_out) < blocks:
+        raise ValueError(f"leave out some of {sorted(blocks)}, not {sorted(leave_out)}")
+    ctx = JobContext(spark, tables_dir)
+    out = out_dir or ctx.output_dir("first_day_dataset")
+    visits, items, entries = event_features(ctx, ctx.cohort("icu", "long_stay"), windows.window_first_hours, hours, "clip", leave_out)
+    static_items, static = static_parts(visits, None, [c for c in DEMOGRAPHICS if c not in leave_out], "age" not in leave_out)
+    layout, entries = feature_layout(union_all([*items, *static_items])), union_all([*entries, *static])
+    diseases = {name.lower(): root for name, root in DISEASE_ROOTS.items()}
+    labelled = codes.disease_flags(visits.select("visit_id", "hadm_id", F.col("label").alias("long_stay")), ctx.table("diagnoses_icd"), ctx.icd_map(), diseases)
+    write_table(layout.select("position", "name"), os.path.join(out, "feature_names"))
+    return write_table(dense_rows(labelled.drop("hadm_id"), entries, layout), os.path.join(out, "features"))
+
+
+def build_history_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Surviving adult admissions labelled for a readmission within 30 days, with what was known at discharge.
+
+    ``prior_visits`` counts the patient's admissions of the 180 days before,
+    ``comorbidities`` lists the diagnosis categories of this admission and of all that
+    had ended by its discharge, ``medications`` the generic drugs prescribed in it.
+    Lists are sorted and may be empty.  Writes ``features``.
+    """
+    ctx = JobContext(spark, tables_dir)
+    cohort, admissions = ctx.cohort("hosp", "readmission"), ctx.table("admissions")
+    diagnoses = codes.convert_icd9(ctx.table("diagnoses_icd").select("hadm_id", "icd_code", "icd_version"), ctx.icd_map())
+    drugs = codes.map_ndc_to_generic(ctx.table("prescriptions").select("hadm_id", "ndc"), ctx.ndc_map()).where("generic_name <> ''")
+    table = histories.with_comorbidities(cohort, admissions, diagnoses.select("hadm_id", "root"))
+    table = histories.with_own_values(table, drugs.select("hadm_id", "generic_name"), "medications")
+    table = table.join(prior_visit_count(admissions, 180).select("hadm_id", "prior_visits"), "hadm_id", "left")
+    unknown = [F.coalesce(c, F.lit("UNK")).alias(c) for c in ("ethnicity", "insurance")]
+    table = table.select("visit_id", "age", "gender", *unknown, "prior_visits", "comorbidities", "medications", "label")
+    return write_table(table, os.path.join(out_dir or ctx.output_dir("history_dataset"), "features"))
+
+
 def build_hosp_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hospital admissions of the mortality cohort: daily lab, drug and
     procedure summaries over the first three days, diagnosis flags, age and
@@ -132,3 +175,13 @@ def build_hosp_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_readmission_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw ICU tables to readmission features from each stay's last day."""
     return build_readmission_dataset(spark, tables_dir)
+
+
+def build_first_day_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw ICU tables to first-day features labelled for a long stay and four diseases."""
+    return build_first_day_dataset(spark, tables_dir)
+
+
+def build_history_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw hospital tables to readmission features from each patient's history."""
+    return build_history_dataset(spark, tables_dir)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators import features
+from cohortkit.operators.encoding import (DIAGNOSES, DYNAMIC, dense_cells, dense_rows, entries_of, feature_layout, feature_maps, items_of,
+                                          level_parts, static_parts, union_all)
 from cohortkit.operators.ordering import rank_within
 from cohortkit.plans.context import JobContext, write_table
 from cohortkit.plans.series_jobs import SeriesBuilder
@@ -35,39 +37,32 @@ class FeatureBuilder(SeriesBuilder):
             })
         return self.ctx.stage(("icu_vocab",), build)
 
-    def icu_names(self) -> list[str]:
-        def build():
-            # The MEDS and CHART vocabularies in index order, read straight
-            # from the bucket tables rather than the whole vocabulary table.
-            meds = [f"MEDS_{v}" for v in features.vocabulary_values(self.icu_med_buckets(), "feature", "MEDS")]
-            chart = [f"CHART_{v}" for v in features.vocabulary_values(self.icu_chart_buckets(), "feature", "CHART")]
-            return meds + chart
-        return self.ctx.memo(("icu_names",), build)
+    def icu_items(self) -> list[DataFrame]:
+        return [items_of(self.icu_med_buckets(), DYNAMIC, 0, "MEDS_", F.col("feature"), self.icu_T),
+                items_of(self.icu_chart_buckets(), DYNAMIC, 1, "CHART_", F.col("feature"), self.icu_T)]
+
+    def icu_layout(self) -> DataFrame:
+        """Hour by hour, infusions before chart values."""
+        return self.ctx.memo(("icu_layout",), lambda: feature_layout(union_all(self.icu_items())))
+
+    def icu_entries(self) -> DataFrame:
+        return union_all([entries_of(df, DYNAMIC, kind, F.col("feature"), F.col("value"), F.col("t"))
+                          for kind, df in enumerate((self.icu_meds(), self.icu_chart_filled()))])
 
     def icu_windowed_visits(self) -> DataFrame:
         return self.icu_window()[0].select("visit_id")
 
-    def icu_cells(self) -> DataFrame:
-        chart = self.icu_chart_filled().select(
-            "visit_id", F.concat(F.lit("CHART_"), F.col("feature").cast("string")).alias("name"), "t", "value")
-        meds = self.icu_meds().select(
-            "visit_id", F.concat(F.lit("MEDS_"), F.col("feature").cast("string")).alias("name"), "t", "value")
-        return meds.unionByName(chart)
-
     def icu_matrix(self) -> DataFrame:
-        return features.dynamic_matrix(self.icu_windowed_visits(), self.icu_cells(), self.icu_names(), self.icu_T)
-
-    def hosp_levels(self) -> dict[str, list[str]]:
-        return self.ctx.memo(("hosp_levels",), lambda: features.category_levels(self.ctx.cohort("hosp"), DEMOGRAPHICS))
+        """Every cell of the layout for every windowed stay."""
+        return dense_cells(self.icu_windowed_visits(), self.icu_entries(), self.icu_layout())
 
     def hosp_feature_table(self) -> DataFrame:
         def build():
-            collapsed = self.hosp_collapsed()
-            names = features.bounded_values(collapsed, "name")
-            codes = self.ctx.diagnoses("hosp")
-            code_vocab = features.bounded_values(codes, "feature")
-            cohort = self.ctx.cohort("hosp")
-            return features.assemble_feature_table(cohort, collapsed, names, codes, code_vocab, self.hosp_levels())
+            cohort, collapsed = self.ctx.cohort("hosp"), self.hosp_collapsed()
+            items, entries = static_parts(cohort, self.ctx.diagnoses("hosp"), DEMOGRAPHICS)
+            layout = feature_layout(union_all([items_of(collapsed, DYNAMIC, 0, "", F.col("name")), *items]))
+            entries = union_all([entries_of(collapsed, DYNAMIC, 0, F.col("name"), F.col("value")), *entries])
+            return feature_maps(cohort.select("visit_id", "label"), entries, layout).select("visit_id", "features", "label")
         return self.ctx.memo(("hosp_table",), build)
 
 
@@ -80,23 +75,38 @@ def build_vocabularies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _builder(spark, tables_dir).icu_vocab()
 
 
+def diagnosis_multi_hot(visits: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """(visit_id, feature, flag) for every visit and every diagnosis (visit_id, feature) that any visit has."""
+    layout = feature_layout(items_of(diagnoses, DIAGNOSES, 0, "", F.col("feature")))
+    cells = dense_cells(visits, entries_of(diagnoses, DIAGNOSES, 0, F.col("feature"), F.lit(1)), layout)
+    return cells.select("visit_id", "feature", F.col("value").cast("int").alias("flag"))
+
+
+def pivot_multilabel(ndc_map: DataFrame) -> DataFrame:
+    """(productndc, class, flag) over every class seen anywhere: 1 when any map
+    line of the product lists the class (parts split on ', ' and trimmed)."""
+    parts = ndc_map.select("productndc", F.explode(F.split("pharm_classes", ", ")).alias("class"))
+    listed = parts.select("productndc", F.trim("class").alias("class")).where(F.col("class") != "")
+    layout = feature_layout(items_of(listed, 0, 0, "", F.col("class")))
+    entries = entries_of(listed, 0, 0, F.col("class"), F.lit(1), key="productndc")
+    cells = dense_cells(ndc_map.select("productndc").distinct(), entries, layout, "productndc")
+    return cells.select("productndc", F.col("feature").alias("class"), F.col("value").cast("int").alias("flag"))
+
+
 def dynamic_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every windowed ICU stay x hour x medication and chart item, 0 where absent."""
-    return _builder(spark, tables_dir).icu_matrix()
+    return _builder(spark, tables_dir).icu_matrix().select("visit_id", "t", F.col("feature").alias("name"), "value")
 
 
 def flatten_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dynamic matrix as named cells '<item>_<hour>' per stay."""
-    b = _builder(spark, tables_dir)
-    return features.flatten_time_long(b.icu_windowed_visits(), b.icu_cells(), b.icu_names(), b.icu_T)
+    return _builder(spark, tables_dir).icu_matrix().select("visit_id", F.col("name").alias("column"), "value")
 
 
 def diagnosis_multi_hot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One 0/1 flag per ICU stay and diagnosis category of the vocabulary."""
-    b = _builder(spark, tables_dir)
-    diagnoses = b.ctx.diagnoses("icu")
-    vocab = features.vocabulary_values(diagnoses, "feature", "DIAG")
-    return features.diagnosis_multi_hot(b.ctx.cohort("icu"), diagnoses, vocab)
+    ctx = JobContext(spark, tables_dir)
+    return diagnosis_multi_hot(ctx.cohort("icu"), ctx.diagnoses("icu"))
 
 
 def visit_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,8 +118,10 @@ def visit_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def one_hot_encode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One 0/1 flag per hospital cohort admission and demographic level."""
-    b = _builder(spark, tables_dir)
-    return features.one_hot_encode(b.ctx.cohort("hosp"), b.hosp_levels())
+    cohort = JobContext(spark, tables_dir).cohort("hosp")
+    items, entries = level_parts(cohort, DEMOGRAPHICS)
+    cells = dense_cells(cohort, union_all(entries), feature_layout(union_all(items)))
+    return cells.select("visit_id", F.col("name").alias("column"), F.col("value").cast("int").alias("flag"))
 
 
 def assemble_feature_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,7 +131,7 @@ def assemble_feature_table_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def pivot_multilabel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One 0/1 flag per drug product and pharmacologic class."""
-    return features.pivot_multilabel(JobContext(spark, tables_dir).table("ndc_map"))
+    return pivot_multilabel(JobContext(spark, tables_dir).table("ndc_map"))
 
 
 def export_xy(table: DataFrame, out_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -191,10 +203,8 @@ def sink_visit_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = visits.select("visit_id", "label")
     demographics = visits.select("visit_id", "age", "gender", "ethnicity", "insurance")
     static = b.ctx.diagnoses("icu").join(visits.select("visit_id"), "visit_id", "left_semi")
-    names = b.icu_names()
-    wide = features.flatten_time_wide(b.icu_windowed_visits(), b.icu_cells(), names, b.icu_T)
-    v = len(names)
-    dynamic = wide.select("visit_id", F.posexplode(F.sequence(F.lit(0), F.lit(b.icu_T - 1))).alias("__i", "t"),
-                          "values").select(
-        "visit_id", "t", F.slice("values", F.col("t") * v + 1, v).alias("values"))
+    wide = dense_rows(b.icu_windowed_visits(), b.icu_entries(), b.icu_layout())
+    width = F.floor(F.size("features") / F.lit(b.icu_T)).cast("int")
+    hours = wide.select("visit_id", "features", F.explode(F.sequence(F.lit(0), F.lit(b.icu_T - 1))).alias("t"))
+    dynamic = hours.select("visit_id", "t", F.slice("features", F.col("t") * width + 1, width).alias("values"))
     return sink_visit_tables(labels, demographics, static, dynamic, b.ctx.output_dir("visit_tables"))

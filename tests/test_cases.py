@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.functions import elapsed_hours, ndc_map_key, ndc_product
-from cohortkit.operators import cleaning, codes, cohort, events, metrics, series, training, windows
+from cohortkit.operators import cleaning, codes, cohort, encoding, events, metrics, series, training, windows
 from cohortkit.operators.ordering import with_file_order
 
 D = dt.datetime
@@ -197,41 +197,56 @@ def test_site_metric_aggregation(spark):
 
 
 def test_dense_matrix_and_wide_rows(spark):
-    from cohortkit.operators import features
     visits = spark.createDataFrame([(1,), (2,), (3,)], "visit_id long")
     # Visit 1 has two items, visit 2 one cell outside the grid and one unknown name, visit 3 nothing.
     cells = spark.createDataFrame(
         [(1, "b", 0, 2.5), (1, "a", 2, -1.0), (1, "b", 1, 4.0), (2, "a", 3, 9.0), (2, "zz", 0, 7.0)],
         "visit_id long, name string, t int, value double")
     names, length = ["a", "b"], 3
-    long_form = {(r.visit_id, r.t, r.name): r.value
-                 for r in features.dynamic_matrix(visits, cells, names, length).collect()}
+    layout = encoding.feature_layout(encoding.items_of(cells.where("name <> 'zz'"), 0, 0, "", F.col("name"), length))
+    entries = encoding.entries_of(cells, 0, 0, F.col("name"), F.col("value"), F.col("t"))
+    long_form = {(r.visit_id, r.t, r.feature): r.value for r in encoding.dense_cells(visits, entries, layout).collect()}
     assert len(long_form) == 3 * length * len(names)
     assert long_form[(1, 0, "b")] == 2.5 and long_form[(1, 1, "b")] == 4.0 and long_form[(1, 2, "a")] == -1.0
     assert sum(v != 0 for v in long_form.values()) == 3
-    wide = {r.visit_id: r["values"] for r in features.flatten_time_wide(visits, cells, names, length).collect()}
+    wide = {r.visit_id: r.features for r in encoding.dense_rows(visits, entries, layout).collect()}
     # Time-major: position t * V + index of name.
     assert wide[1] == [0.0, 2.5, 0.0, 4.0, -1.0, 0.0]
     assert wide[2] == [0.0] * 6 and wide[3] == [0.0] * 6
 
 
 def test_multi_hot_flags_every_vocabulary_entry(spark):
-    from cohortkit.operators import features
+    from cohortkit.plans.feature_jobs import diagnosis_multi_hot
     visits = spark.createDataFrame([(1,), (2,)], "visit_id long")
-    codes = spark.createDataFrame([(1, "428"), (1, "428"), (1, "999"), (1, "250")], "visit_id long, feature string")
-    got = {(r.visit_id, r.feature): r.flag
-           for r in features.diagnosis_multi_hot(visits, codes, ["250", "401", "428"]).collect()}
+    codes = spark.createDataFrame([(1, "428"), (1, "428"), (3, "401"), (1, "250")], "visit_id long, feature string")
+    got = {(r.visit_id, r.feature): r.flag for r in diagnosis_multi_hot(visits, codes).collect()}
     assert got == {(1, "250"): 1, (1, "401"): 0, (1, "428"): 1, (2, "250"): 0, (2, "401"): 0, (2, "428"): 0}
 
 
+def test_multi_hot_over_200_000_codes(spark):
+    from cohortkit.plans.feature_jobs import diagnosis_multi_hot
+    codes = spark.range(200_001).select((F.col("id") % 2).alias("visit_id"), F.concat(F.lit("c"), "id").alias("feature"))
+    flags = diagnosis_multi_hot(spark.range(3).withColumnRenamed("id", "visit_id"), codes).groupBy("visit_id").agg(F.count("*"), F.sum("flag"))
+    assert {tuple(r) for r in flags.collect()} == {(0, 200_001, 100_001), (1, 200_001, 100_000), (2, 200_001, 0)}
+
+
+def test_drug_classes_as_flags(spark):
+    from cohortkit.plans.feature_jobs import pivot_multilabel
+    lines = spark.createDataFrame([("1-1", "A [EPC], B"), ("1-1", "B,  C"), ("2-2", None), ("3-3", "")], "productndc string, pharm_classes string")
+    got = {(r["productndc"], r["class"]): r["flag"] for r in pivot_multilabel(lines).collect()}
+    assert got == {(p, c): int(p == "1-1") for p in ("1-1", "2-2", "3-3") for c in ("A [EPC]", "B", "C")}
+
+
 def test_feature_row_fills_absent_names_with_zero(spark):
-    from cohortkit.operators import features
     visits = spark.createDataFrame([(1, 0, "F", 60.0), (2, 1, None, None)],
                                    "visit_id long, label int, gender string, age double")
     summaries = spark.createDataFrame([(1, "LAB_x", 3.0), (2, "LAB_y", 1.5)], "visit_id long, name string, value double")
-    codes = spark.createDataFrame([(1, "I50"), (1, "I50")], "visit_id long, feature string")
-    table = features.assemble_feature_table(visits, summaries, ["LAB_x", "LAB_y"], codes, ["I10", "I50"],
-                                            {"gender": ["F", "M"]})
+    codes = spark.createDataFrame([(1, "I50"), (1, "I50"), (3, "I10")], "visit_id long, feature string")
+    items, entries = encoding.static_parts(visits, codes, ["gender"])
+    items += [encoding.items_of(summaries, 0, 0, "", F.col("name")),
+              encoding.items_of(spark.createDataFrame([("M",)], "gender string"), encoding.LEVELS, 0, "gender_", F.col("gender"))]
+    entries.append(encoding.entries_of(summaries, 0, 0, F.col("name"), F.col("value")))
+    table = encoding.feature_maps(visits, encoding.union_all(entries), encoding.feature_layout(encoding.union_all(items)))
     got = {r.visit_id: dict(r.features) for r in table.collect()}
     assert got[1] == {"LAB_x": 3.0, "LAB_y": 0.0, "DIAG_I10": 0.0, "DIAG_I50": 1.0, "gender_F": 1.0,
                       "gender_M": 0.0, "age": 60.0}

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.operators.encoding import dense_rows, feature_layout, items_of, sparse_rows
-from cohortkit.plans.dataset_jobs import build_readmission_dataset
+from cohortkit.operators.histories import with_comorbidities
+from cohortkit.plans.dataset_jobs import build_first_day_dataset, build_readmission_dataset
 from cohortkit.plans.feature_jobs import export_xy
 from cohortkit.sources.xy import read_xy
 
@@ -107,3 +108,36 @@ def test_readmission_dataset_for_one_disease(spark, hospital):
     assert {(r["visit_id"], r["label"]) for r in build_readmission_dataset(spark, hospital, "HF").collect()} == {(100, 1), (101, 0)}
     with pytest.raises(ValueError):
         build_readmission_dataset(spark, hospital, "flu")
+
+
+def test_first_day_dataset_sees_only_the_first_day(spark, hospital, tmp_path):
+    out = str(tmp_path / "out")
+    rows = {r["visit_id"]: r for r in build_first_day_dataset(spark, hospital, out_dir=out).collect()}
+    names = {r["position"]: r["name"] for r in spark.read.parquet(os.path.join(out, "feature_names")).collect()}
+    assert {v: tuple(r)[:-1] for v, r in rows.items()} == {100: (100, 0, 1, 0, 0, 0), 101: (101, 0, 1, 0, 0, 0), 200: (200, 0, 0, 0, 1, 0)}
+    own = {names[k]: v for k, v in enumerate(rows[100]["features"]) if v}
+    other = {k: v for k, v in own.items() if not k.startswith("CHART")}
+    assert other == {**{f"MEDS_5_{t}": 3.0 for t in range(4, 8)}, "PROC_3_6": 1.0, "PROC_4_5": 1.0, "age": 60.0, "gender_F": 1.0,
+                     "ethnicity_WHITE": 1.0, "insurance_Other": 1.0}
+    assert [own[f"CHART_7_{t}"] for t in (0, 1, 8, 23)] == [50.0, 50.0, 60.0, 62.0]
+    # Item 6 starts later, outputs of stay 200 come later, and item 8 belongs to a stay of 20 hours.
+    assert not [n for n in names.values() if n.startswith(("MEDS_6", "OUT", "CHART_8", "DIAG"))]
+
+
+def test_first_day_dataset_without_some_blocks(spark, hospital, tmp_path):
+    out = str(tmp_path / "out")
+    build_first_day_dataset(spark, hospital, ("CHART", "PROC", "OUT", "age", "ethnicity"), out_dir=out)
+    names = {r["name"] for r in spark.read.parquet(os.path.join(out, "feature_names")).collect()}
+    assert names == {*(f"MEDS_5_{t}" for t in range(24)), "gender_F", "insurance_Other"}
+    with pytest.raises(ValueError):
+        build_first_day_dataset(spark, hospital, ("DIAG",))
+
+
+def test_comorbidities_are_those_known_at_discharge(spark):
+    day = lambda n: datetime(2150, 1, 1) + timedelta(days=n)
+    admissions = [(1, 1, day(0), day(5)), (2, 1, day(2), day(4)), (3, 1, day(3), day(9)), (4, 1, day(1), None), (5, 2, day(0), day(1)), (6, 1, day(9), day(9))]
+    schema = "hadm_id long, subject_id long, admittime timestamp_ntz, dischtime timestamp_ntz"
+    visits = spark.createDataFrame([a for a in admissions if a[3]], schema).withColumnRenamed("dischtime", "disch_ts")
+    roots = spark.createDataFrame([(1, "B"), (2, "A"), (2, "B"), (2, None), (3, "C"), (4, "D"), (6, "é"), (6, "Z")], "hadm_id long, root string")
+    found = {r["hadm_id"]: r["comorbidities"] for r in with_comorbidities(visits, spark.createDataFrame(admissions, schema), roots).collect()}
+    assert found == {1: ["A", "B"], 2: ["A", "B"], 3: ["A", "B", "C", "Z", "é"], 5: [], 6: ["A", "B", "C", "Z", "é"]}
