@@ -4,7 +4,8 @@ A page becomes the sequence of its text blocks.  Each block is described by the
 tags, classes and ids around it and by its words, all hashed to short vectors;
 the network reads the sequence both ways, so every block is judged in the light
 of the whole page.  It is trained on pages put together from the corpus' own
-sentences inside containers whose names tell their role.
+sentences and link texts inside containers.  The names of most containers tell their
+role; others mean nothing, so that it also learns to go by links, lengths and order.
 """
 
 from __future__ import annotations
@@ -19,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PATH_SIZE, WORD_SIZE, HIDDEN = 128, 32, 24
+PATH_SIZE, WORD_SIZE, HIDDEN = 256, 32, 24
 INPUTS = PATH_SIZE + WORD_SIZE + 2
 
 # Tags that stay inside a line of text, tags whose content is never shown as text, and tags without an end.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 SILENT = frozenset("head script style noscript template textarea select option button iframe object svg canvas title".split())
+# What stands in the head of a page; anything else begins its body, also where the tags that say so are left out.
+HEAD = frozenset("head title meta link style script base noscript template".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # Usual containers of articles and of everything else on a page.
@@ -55,7 +58,13 @@ class Blocks(HTMLParser):
                 self.blocks.append((tuple(name for _, name in self.open if name), text, self.linked))
             self.pieces, self.linked = [], 0
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD:
+            self.end_head()
         if tag == "body":
             self.open, self.silent = [], 0
         if tag not in INLINE:
@@ -84,6 +93,8 @@ class Blocks(HTMLParser):
             del self.open[at:]
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.silent:
             self.pieces.append(data)
             if self.links:
@@ -196,8 +207,11 @@ def train(pages: list[tuple[np.ndarray, np.ndarray]], passes: int = 12, batch: i
     return weights
 
 
-def composed_pages(sentences: list[str], count: int, seed: int = 7) -> list[tuple[list, list[int]]]:
-    """Training pages as blocks with labels: one article among other parts, some of them inside it."""
+def composed_pages(sentences: list[str], count: int, seed: int = 7, links: list[str] | None = None) -> list[tuple[list, list[int]]]:
+    """Training pages as blocks with labels: one article among other parts, some of them inside it.
+
+    A third of the articles and of the link lists are in containers whose names mean nothing.
+    """
     random = np.random.default_rng(seed)
     pick = lambda options: options[int(random.integers(len(options)))]
     named = lambda name: re.sub(r"[.#]", " ", name)
@@ -206,7 +220,14 @@ def composed_pages(sentences: list[str], count: int, seed: int = 7) -> list[tupl
     def text(least: int, most: int) -> str:
         return " ".join(pick(sentences) for _ in range(int(random.integers(least, most))))
 
+    def nameless() -> str:
+        return f"{pick(('div', 'div', 'section'))} {''.join(pick('abcdefghijklmnopqrstuvwxyz') for _ in range(int(random.integers(1, 9))))}{pick(('', int(random.integers(100))))}"
+
     def part(outer: tuple[str, ...]) -> list[tuple[tuple, int]]:
+        if random.random() < 0.3:
+            path = (*outer, nameless(), *pick((("ul", "li"), ("ul", "li"), ("p",), ())))
+            shown = [pick(links or sentences)[:60] for _ in range(int(random.integers(2, 9)))]
+            return [((path, own, len(own)), 0) for own in (shown if len(path) > len(outer) + 1 else [" ".join(shown)])]
         name = pick(OTHER)
         path = (*outer, named(name), *([pick(plain)] if random.random() < 0.3 else []))
         items = int(random.integers(1, 7))
@@ -219,9 +240,9 @@ def composed_pages(sentences: list[str], count: int, seed: int = 7) -> list[tupl
 
     pages = []
     for _ in range(count):
-        outer = tuple(["html", "body"][int(random.integers(0, 3)):]) + tuple(pick(plain) for _ in range(int(random.integers(0, 3))))
+        outer = pick((("html", "body"), ("html",), ("body",), ())) + tuple(pick(plain) for _ in range(int(random.integers(0, 3))))
         blocks = [b for _ in range(int(random.integers(0, 4))) for b in part(outer)]
-        body = (*outer, named(pick(MAIN)), *([pick(plain)] if random.random() < 0.3 else []))
+        body = (*outer, nameless() if random.random() < 0.35 else named(pick(MAIN)), *([pick(plain)] if random.random() < 0.3 else []))
         for k in range(int(random.integers(1, 80 if random.random() < 0.1 else 12))):
             inner = (pick((("h1",), ("header", "h1"), ("h2",))) if k == 0 else pick((("p",), ("p",), ("p",), (), ("h2",), ("ul", "li"), ("blockquote",), ("table", "tr", "td"))))
             blocks.append((((*body, *inner), text(1, 2 if "h2" in inner else 6), 0), 1))
@@ -233,20 +254,21 @@ def composed_pages(sentences: list[str], count: int, seed: int = 7) -> list[tupl
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-              sample_pages: int = 200, composed: int = 1200) -> DataFrame:
+              sample_pages: int = 200, composed: int = 1200, sample_chars: int = 20_000) -> DataFrame:
     """One row per page: (id, url, text), the blocks of the main text joined by single spaces.
 
-    The network learns from ``composed`` pages made of the sentences of at most
-    ``sample_pages`` pages, those with the smallest id hashes, and then reads all
-    pages as a whole.  Null and empty pages and pages without main text give an
+    The network learns from ``composed`` pages made of the sentences and link texts in
+    the first ``sample_chars`` characters of at most ``sample_pages`` pages, those with
+    the smallest id hashes, and then reads all pages as a whole.  Null and empty pages and pages without main text give an
     empty text; repeated rows give equal results; other columns are ignored.
     """
     source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     ids = source.select("id").distinct().orderBy(F.xxhash64(F.col("id").cast("string")), "id").limit(sample_pages)
-    sample = source.join(F.broadcast(ids), "id").select(F.substring("html", 1, 20_000).alias("html")).filter("html is not null").collect()
-    sentences = sorted({s for r in sample for _, text, _ in Blocks(r["html"]).blocks for s in re.findall(r"[^.!?]+[.!?]*", text) if s.strip()})
+    sample = source.join(F.broadcast(ids), "id").select(F.substring("html", 1, sample_chars).alias("html")).filter("html is not null").collect()
+    blocks = [(text, linked >= len(text) / 2) for r in sample for _, text, linked in Blocks(r["html"]).blocks]
+    sentences = sorted({s for text, link in blocks if not link for s in re.findall(r"[^.!?]+[.!?]*", text) if s.strip()})
     features = Features()
-    made = composed_pages(sentences or ["text"], composed)
+    made = composed_pages(sentences or ["text"], composed, links=sorted({text for text, link in blocks if link}))
     weights = train([(features.of(blocks), np.array(labels)) for blocks, labels in made])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

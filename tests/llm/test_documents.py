@@ -158,6 +158,21 @@ def test_page_text(spark):
     assert {r["id"]: r["text"] for r in page_text.main_text(pages).collect()} == {1: "A & B First bold line. Second line.", 2: "", 3: "", 4: ""}
 
 
+def test_page_text_without_telling_names_or_tags(spark):
+    story = "The river rose for three days. Nobody in the village had seen it so high, and the old bridge began to shake. On Friday it fell."
+    more = "Engineers came from the city to look at what was left. They found two pillars standing. Work on a new bridge starts in spring."
+    menu = "<ul>" + "".join(f"<li><a href='/{w}'>{w}</a></li>" for w in ("Home", "News", "Sport", "Weather", "Contact")) + "</ul>"
+    article = f"<h1>The old bridge</h1><p>{story}</p><p>{more}</p>"
+    pages = {
+        1: f"<html><head><title>T</title></head><body><div class='x17'>{menu}</div><div class='k9'>{article}</div><footer>Imprint</footer></body></html>",
+        2: f"<html><head><title>T</title><meta charset='utf-8'><nav>{menu}</nav><article>{article}</article><footer>Imprint</footer></html>",
+        3: f"<title>T</title><body><div class='cookie-notice'>We use cookies.</div><div class='q'>{article}</div><aside><p>Read this too.</p></aside>"
+           "<section class='comments'><p>What a story! I was there.</p></section>",
+        4: f"<head><title>T</title><div class='zz'>{article}</div><div class='b8'>{menu}</div>"}
+    found = page_text.main_text(spark.createDataFrame([(k, "u", h) for k, h in pages.items()], "page_id long, url string, html string")).collect()
+    assert {r["id"]: r["text"] for r in found} == dict.fromkeys(pages, f"The old bridge {story} {more}")
+
+
 def test_cross_entropy_difference(spark):
     docs = docs_of(spark, [(k, ("a good a clean a word " if k < 5 else "a bad a spam a noise ") * 300) for k in range(10)] + [(10, None), (11, " ")])
     target = spark.createDataFrame([(0,), (1,), (1,), (None,)], "doc_id long")
