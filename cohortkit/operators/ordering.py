@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,10 +82,16 @@ def rank_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[C
 
 
 def with_file_order(df: DataFrame, name: str = "map_ord") -> DataFrame:
-    """Number rows 0.. in the order the scan produced them (file order).
+    """Number the rows of a table read from files 0.. as they stand there, files by path.
 
-    ``monotonically_increasing_id`` grows with scan order inside and across
-    partitions of a file, so ranking it gives contiguous positions.
+    Spark may read a file in several pieces and in any order.  Each piece is known by
+    its place in the file, and ``monotonically_increasing_id`` grows inside it.  Rows
+    that come from no file are numbered as they are read.
     """
-    marked = df.withColumn("__scan_pos", F.monotonically_increasing_id())
-    return rank_within(marked, [], [F.col("__scan_pos")], name=name).drop("__scan_pos")
+    place = {"__scan_pos": F.monotonically_increasing_id()}
+    try:
+        marked = df.withColumns({"__file": F.col("_metadata.file_path"), "__block": F.col("_metadata.file_block_start"), **place})
+    except AnalysisException:  # not read from files
+        marked = df.withColumns({"__file": F.lit(""), "__block": F.lit(0), **place})
+    order = ["__file", "__block", "__scan_pos"]
+    return rank_within(marked, [], order, name=name).drop(*order)

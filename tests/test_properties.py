@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cohortkit.operators import sampling
-from cohortkit.operators.ordering import rank_within, running_sums
+from cohortkit.operators.ordering import rank_within, running_sums, with_file_order
 
 
 def test_running_sums_match_pandas_with_a_hot_group(spark):
@@ -32,6 +33,25 @@ def test_rank_is_a_permutation_under_repartitioning(spark):
             assert (grp.sort_values("row_id")["rank"].to_numpy() == np.arange(len(grp))).all()
 
 
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_file_order_holds_over_pieces_and_files(spark, tmp_path, fmt):
+    # The second file is the larger one, so Spark reads its pieces first.
+    for part, (start, end) in enumerate([(0, 500), (500, 6000)]):
+        frame = pd.DataFrame({"line": range(start, end), "text": [f"{k:040d}" for k in range(start, end)]})
+        path = tmp_path / f"part-{part}.{fmt}"
+        frame.to_csv(path, index=False) if fmt == "csv" else frame.to_parquet(path, row_group_size=700)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        table = spark.read.format(fmt).option("header", "true").load(str(tmp_path)).select(F.col("line").cast("long").alias("line"))
+        assert table.rdd.getNumPartitions() > 3
+        numbered = with_file_order(table)
+        assert numbered.columns == ["line", "map_ord"]
+        assert numbered.agg(F.count("*"), F.count_if(F.col("line") == F.col("map_ord"))).first() == (6000, 6000)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 @settings(max_examples=5, deadline=None)
 @given(n=st.integers(min_value=1, max_value=300), seed=st.integers(min_value=0, max_value=1000))
 def test_split_sizes_are_exact(spark, n, seed):
