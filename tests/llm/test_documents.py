@@ -117,8 +117,9 @@ def test_secrets(spark):
                            (6, "Internationalization1" + "zZ" * 20)])
     rows = {r["id"]: r for r in secret_scan.secret_spans(docs).collect()}
     known = {i: [(s["kind"], s["start"], s["end"]) for s in r["known"]] for i, r in rows.items()}
-    assert known == {1: [("assign", 14, 28)], 2: [], 3: [("access", 0, 16), ("hex", 17, 49)], 4: [], 5: [], 6: []}
+    assert known == {1: [("assign", 2, 28)], 2: [], 3: [("access", 0, 16), ("hex", 17, 49)], 4: [], 5: [], 6: []}
     assert [(s["start"], s["end"]) for s in rows[5]["random"]] == [(4, 36)] and not rows[6]["random"]
+    assert [s["secret"] for s in rows[1]["known"]] == [14]
 
 
 def test_warc_round_trip(spark, tmp_path):
