@@ -22,11 +22,11 @@ from cohortkit.sources.tables import SCHEMAS
 
 def lab_results_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None,
                        file_glob: str = "labevents*.parquet") -> DataFrame:
-    """Lab results read as a stream from the Parquet files of ``source_dir``."""
-    reader = spark.readStream.schema(SCHEMAS["labevents"]).option("pathGlobFilter", file_glob)
+    """Lab results read as a stream from what ``file_glob`` finds in ``source_dir``: Parquet files, or folders that hold a table's files."""
+    reader = spark.readStream.schema(SCHEMAS["labevents"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(os.path.join(source_dir, file_glob))
 
 
 def hourly_lab_means(results: DataFrame) -> DataFrame:

@@ -50,3 +50,12 @@ def test_stream_matches_one_pass_with_late_and_repeated_rows(spark):
         (200, 8, D(2150, 2, 1, 0)): (5.0, 1),
     }
     assert len(os.listdir(os.path.join(root, "out", "hourly_lab_means_updates"))) >= 3
+
+
+def test_stream_reads_a_table_stored_as_a_folder_of_files(spark, tmp_path):
+    # Made-up results: two of one hour in different files.
+    rows = [(k, 10, 100, 7, D(2150, 1, 1, 8, k), "v", float(k), "u", None) for k in (1, 3)]
+    results = spark.createDataFrame(rows, SCHEMAS["labevents"])
+    results.repartition(2, "labevent_id").write.parquet(str(tmp_path / "labevents.parquet"))
+    out = run_hourly_lab_means(spark, str(tmp_path), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert [tuple(r) for r in out.collect()] == [(100, 7, D(2150, 1, 1, 8), 2.0, 2)]
