@@ -88,8 +88,12 @@ def sparse_rows(entries: DataFrame, layout: DataFrame, key: str = "visit_id") ->
 
 def dense_rows(visits: DataFrame, entries: DataFrame, layout: DataFrame, key: str = "visit_id") -> DataFrame:
     """The columns of ``visits`` with ``features``: one value for each position of the layout, 0 where a visit has no entry."""
+    return _filled(visits.join(sparse_rows(entries, layout, key), key, "left"), layout)
+
+
+def _filled(rows: DataFrame, layout: DataFrame) -> DataFrame:
     none = F.array().cast("array<struct<idx:int,v:double>>")
-    found = visits.join(sparse_rows(entries, layout, key), key, "left").withColumn("entries", F.coalesce("entries", none))
+    found = rows.withColumn("entries", F.coalesce("entries", none))
     return found.withColumn("features", dense_by_index(F.col("entries"), layout.count(), F.lit(0.0))).drop("entries")
 
 
@@ -103,7 +107,9 @@ def feature_maps(visits: DataFrame, entries: DataFrame, layout: DataFrame) -> Da
     """The columns of ``visits`` with ``features``: a map from every name of the layout to the visit's value.
 
     Each row holds all names, so their list, read once for all rows, is never larger than one row of the result.
+    Only the entries are stored; full rows are made from them one at a time, whenever the result is read.
     """
     in_order = F.array_sort(F.collect_list(F.struct("position", "name")))
     names = layout.agg(F.transform(in_order, lambda e: e["name"]).alias("names")).scalar()
-    return dense_rows(visits, entries, layout).withColumn("features", F.map_from_arrays(names, "features"))
+    stored = materialize(visits.join(sparse_rows(entries, layout), "visit_id", "left"))
+    return _filled(stored, layout).withColumn("features", F.map_from_arrays(names, "features"))

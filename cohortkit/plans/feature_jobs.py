@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators import features
-from cohortkit.operators.encoding import (DIAGNOSES, DYNAMIC, dense_cells, dense_rows, entries_of, feature_layout, feature_maps, items_of,
-                                          level_parts, static_parts, union_all)
+from cohortkit.operators.encoding import (DIAGNOSES, DYNAMIC, ITEM_KEYS, dense_cells, dense_rows, entries_of, feature_layout, feature_maps,
+                                          items_of, level_parts, sparse_rows, static_parts, union_all)
+from cohortkit.operators.features import dense_by_index
 from cohortkit.operators.ordering import rank_within
 from cohortkit.plans.context import JobContext, write_table
 from cohortkit.plans.series_jobs import SeriesBuilder
+from cohortkit.session import materialize
 from cohortkit.sources.xy import read_xy
 
 DEMOGRAPHICS = ("gender", "ethnicity", "insurance")
@@ -56,14 +58,18 @@ class FeatureBuilder(SeriesBuilder):
         """Every cell of the layout for every windowed stay."""
         return dense_cells(self.icu_windowed_visits(), self.icu_entries(), self.icu_layout())
 
-    def hosp_feature_table(self) -> DataFrame:
+    def hosp_parts(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """(visits, entries, layout) of the hospital feature table."""
         def build():
             cohort, collapsed = self.ctx.cohort("hosp"), self.hosp_collapsed()
             items, entries = static_parts(cohort, self.ctx.diagnoses("hosp"), DEMOGRAPHICS)
             layout = feature_layout(union_all([items_of(collapsed, DYNAMIC, 0, "", F.col("name")), *items]))
             entries = union_all([entries_of(collapsed, DYNAMIC, 0, F.col("name"), F.col("value")), *entries])
-            return feature_maps(cohort.select("visit_id", "label"), entries, layout).select("visit_id", "features", "label")
-        return self.ctx.memo(("hosp_table",), build)
+            return cohort.select("visit_id", "label"), entries, layout
+        return self.ctx.memo(("hosp_parts",), build)
+
+    def hosp_feature_table(self) -> DataFrame:
+        return self.ctx.memo(("hosp_table",), lambda: feature_maps(*self.hosp_parts()).select("visit_id", "features", "label"))
 
 
 def _builder(spark: SparkSession, tables_dir: str) -> FeatureBuilder:
@@ -142,35 +148,53 @@ def export_xy(table: DataFrame, out_dir: str, fmt: str = "parquet") -> DataFrame
     Feature names may differ only in case, which file formats do not allow as
     column names, so X's columns are ``f0, f1, ...`` in sorted name order and
     a ``feature_names`` table maps each position to its name."""
-    if fmt not in EXPORT_FORMATS:
-        raise ValueError(f"unknown export format {fmt!r}; choose one of {EXPORT_FORMATS}")
-    numbered = rank_within(table, [], [F.col("visit_id")], name="row_id")
-    first = numbered.select("features").limit(1).collect()
+    _check_format(fmt)
+    first = table.select("features").limit(1).collect()
     names = sorted(first[0][0].keys()) if first else []
-    spark = table.sparkSession
-    spark.createDataFrame([(i, n) for i, n in enumerate(names)], "position int, name string").coalesce(1) \
-        .write.mode("overwrite").parquet(os.path.join(out_dir, "feature_names"))
+    width = len(names)
+    named = table.sparkSession.createDataFrame([(i, n) for i, n in enumerate(names)], "position int, name string")
     # Each row's entries sorted by name once give the values in column order;
     # one lookup per column would scan the map again for every column.
-    width = len(names)
     entries = F.when(F.size("features") == width, F.array_sort(F.map_entries("features"))).otherwise(
         F.raise_error(F.lit(f"every feature row must hold the same {width} names")))
-    sorted_rows = numbered.select("row_id", entries.alias("__e"))
-    x = sorted_rows.select("row_id", *[F.col("__e")[i]["value"].alias(f"f{i}") for i in range(width)])
-    y = numbered.select("row_id", "label")
+    placed = F.filter(F.transform(entries, lambda e, i: F.struct(i.alias("idx"), e["value"].alias("v"))), lambda e: e["v"].isNull() | (e["v"] != 0))
+    return _write_xy(table.select("visit_id", "label", placed.alias("entries")), named, width, out_dir, fmt)
+
+
+def export_entries(visits: DataFrame, entries: DataFrame, layout: DataFrame, out_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Write the same X and Y as ``export_xy`` does of ``feature_maps(visits, entries, layout)``.
+
+    Visits are numbered and stored with the entries they have; full rows exist only while X is written."""
+    _check_format(fmt)
+    named = materialize(rank_within(layout.drop("position"), [], ["name", *ITEM_KEYS, "t"], "position"))
+    rows = visits.join(sparse_rows(entries, named), "visit_id", "left").select("visit_id", "label", "entries")
+    return _write_xy(rows, named.select(F.col("position").cast("int").alias("position"), "name"), named.count(), out_dir, fmt)
+
+
+def _check_format(fmt: str) -> None:
+    if fmt not in EXPORT_FORMATS:
+        raise ValueError(f"unknown export format {fmt!r}; choose one of {EXPORT_FORMATS}")
+
+
+def _write_xy(rows: DataFrame, names: DataFrame, width: int, out_dir: str, fmt: str) -> DataFrame:
+    """Write X, Y, ids and ``feature_names`` from (visit_id, label, entries), the entries as in ``sparse_rows``."""
+    names.coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "feature_names"))
+    numbered = materialize(rank_within(materialize(rows), [], [F.col("visit_id")], name="row_id"))
+    none = F.array().cast(numbered.schema["entries"].dataType)
+    full = numbered.select("row_id", dense_by_index(F.coalesce("entries", none), width, F.lit(0.0)).alias("__v"))
+    x = full.select("row_id", *[F.col("__v")[i].alias(f"f{i}") for i in range(width)])
     x_written = write_table(x, os.path.join(out_dir, "X"), fmt)
-    y_written = write_table(y, os.path.join(out_dir, "Y"), fmt)
+    y_written = write_table(numbered.select("row_id", "label"), os.path.join(out_dir, "Y"), fmt)
     nx, ny = x_written.count(), y_written.count()
     if nx != ny:
         raise RuntimeError(f"X has {nx} rows but Y has {ny}")
-    write_table(numbered.select("row_id", "visit_id", "label"), os.path.join(out_dir, "ids"), "parquet")
-    return table.sparkSession.read.parquet(os.path.join(out_dir, "ids"))
+    return write_table(numbered.select("row_id", "visit_id", "label"), os.path.join(out_dir, "ids"), "parquet")
 
 
 def export_xy_job(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """The hospital feature table written as X and Y."""
     b = _builder(spark, tables_dir)
-    return export_xy(b.hosp_feature_table(), b.ctx.output_dir("xy"), fmt)
+    return export_entries(*b.hosp_parts(), b.ctx.output_dir("xy"), fmt)
 
 
 def scan_xy_job(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:

@@ -8,10 +8,13 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from cohortkit.operators.encoding import dense_rows, feature_layout, items_of, sparse_rows
+from cohortkit.operators import encoding, ordering
+from cohortkit.operators.encoding import dense_rows, entries_of, feature_layout, items_of, sparse_rows
 from cohortkit.operators.histories import with_comorbidities
+from cohortkit.plans import feature_jobs
 from cohortkit.plans.dataset_jobs import build_first_day_dataset, build_readmission_dataset
 from cohortkit.plans.feature_jobs import export_xy
+from cohortkit.session import materialize
 from cohortkit.sources.xy import read_xy
 
 FEATURES = "visit_id long, features map<string,double>, label int"
@@ -141,3 +144,21 @@ def test_comorbidities_are_those_known_at_discharge(spark):
     roots = spark.createDataFrame([(1, "B"), (2, "A"), (2, "B"), (2, None), (3, "C"), (4, "D"), (6, "é"), (6, "Z")], "hadm_id long, root string")
     found = {r["hadm_id"]: r["comorbidities"] for r in with_comorbidities(visits, spark.createDataFrame(admissions, schema), roots).collect()}
     assert found == {1: ["A", "B"], 2: ["A", "B"], 3: ["A", "B", "C", "Z", "é"], 5: [], 6: ["A", "B", "C", "Z", "é"]}
+
+
+def test_export_stores_entries_and_no_full_rows(spark, tmp_path, monkeypatch):
+    # Made-up visits: two of three have entries, one item is never seen in the first.
+    visits = spark.createDataFrame([(30, 1), (10, 0), (20, 0)], "visit_id long, label int")
+    seen = spark.createDataFrame([(10, "b", 2.0), (30, "B", 3.0), (30, "a", None)], "visit_id long, item string, value double")
+    layout = feature_layout(items_of(seen, 0, 0, "x_", F.col("item")))
+    entries = entries_of(seen, 0, 0, F.col("item"), F.col("value"))
+    stored = []
+    for module in (feature_jobs, ordering, encoding):
+        monkeypatch.setattr(module, "materialize", lambda df: stored.append(df.columns) or materialize(df))
+    ids = feature_jobs.export_entries(visits, entries, layout, str(tmp_path / "entries"))
+    maps = encoding.feature_maps(visits, entries, layout)
+    assert stored and not any("features" in columns for columns in stored)
+    export_xy(maps, str(tmp_path / "maps"))
+    rows = [sorted(tuple(r) for r in read_xy(spark, str(tmp_path / k)).collect()) for k in ("entries", "maps")]
+    assert rows[0] == rows[1] == [(0, [0.0, 0.0, 2.0], 0), (1, [0.0, 0.0, 0.0], 0), (2, [3.0, 0.0, 0.0], 1)]
+    assert sorted(tuple(r) for r in ids.collect()) == [(0, 10, 0), (1, 20, 0), (2, 30, 1)]
