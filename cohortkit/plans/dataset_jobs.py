@@ -159,7 +159,9 @@ def build_hosp_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = out_dir or b.ctx.output_dir("hosp_dataset")
     table = b.hosp_feature_table()
     write_table(b.ctx.cohort("hosp").select("visit_id", "label"), os.path.join(out, "labels"))
-    return write_table(table, os.path.join(out, "features"))
+    write_table(table, os.path.join(out, "features"))
+    # Reading the maps back would hold thousands of full rows in memory at a time; they are made from their entries again.
+    return table
 
 
 def build_icu_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
