@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 import pytest
@@ -54,6 +55,22 @@ def test_rounds_equal_plain_numpy_for_every_strategy(spark, rows, tmp_path):
             assert found[strategy, site] == pytest.approx(weights.tolist(), abs=1e-9)
 
 
+def test_rounds_leave_the_samples_where_they_are_stored(spark, rows, tmp_path, capsys):
+    shards = pack_shards(spark.createDataFrame(rows, SAMPLES))
+    state = train_rounds(shards, F.array(F.lit("shared")), 3, str(tmp_path), Settings(rounds=1)).where("round = 1").drop("round")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        moved = {}
+        for sent in (True, False):
+            federation._round(shards, state, Settings(), 2, sent).explain("formatted")
+            steps = capsys.readouterr().out.split("\n\n")
+            moved[sent] = [s for s in steps if re.match(r"\s*\(\d+\) Exchange", s) and re.search(r"\bx#", s)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert not moved[True] and moved[False]
+
+
 def test_a_large_site_is_trained_in_shards_of_its_own(spark, rows):
     shards = pack_shards(spark.createDataFrame(rows, SAMPLES), shard_rows=10).collect()
     assert sum(r["n"] for r in shards) == 90 and len(shards) > 6
