@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 from cohortkit.llm.shared_arrays import open_arrays, share_arrays
-from cohortkit.llm.text_arrays import WordHasher, slices, text_bytes
+from cohortkit.llm.text_arrays import slices, text_bytes
 from cohortkit.session import materialize
 
 #: The tokenizer's words for texts made of the usual characters; others go through its own splitter.
@@ -200,27 +200,11 @@ class BytePairs:
         return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(tokens, "<u4").tolist())).decode("utf-8", "replace")
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    spaces = np.ones(256, bool)
-    spaces[[0x20, *range(0x09, 0x0E)]] = False
-    hasher = WordHasher(spaces, fold_case=False)
-    for batch in batches:
-        data, bounds = text_bytes(batch.column(0))
-        found = [hasher.words(data, bounds[a:b + 1]) for a, b in slices(bounds)]
-        if not found:
-            continue
-        starts, ends, hashes = (np.concatenate([w[k] for w in found]) for k in range(3))
-        _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays([
-            pa.array([data[a:b].tobytes() for a, b in zip(starts[first].tolist(), ends[first].tolist())], pa.binary()).cast(pa.string()),
-            pa.array(counts)], ["word", "n"])
-
-
 def frequent_words(docs: DataFrame, text_col: str = "text", size: int = 50_000) -> list[str]:
     """The most frequent words of all texts, at most ``size``; words of about the same count are in or out together."""
     level = F.floor(F.log2("n") * 16).cast("int")
-    counted = materialize(docs.select(text_col).mapInArrow(_count_words, "word string, n long")
-                          .groupBy("word").agg(F.sum("n").alias("n")).withColumn("level", level))
+    words = docs.select(F.explode(F.split(text_col, r"[ \t-\r]+")).alias("word")).filter("word <> ''")
+    counted = materialize(words.groupBy("word").agg(F.count("*").alias("n")).withColumn("level", level))
     least, total = None, 0
     for row in counted.groupBy("level").count().orderBy(F.desc("level")).collect():
         total += row["count"]

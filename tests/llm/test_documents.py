@@ -92,6 +92,13 @@ def test_byte_pairs_equal_the_library(spark, texts):
     assert {r["id"]: r["text"] for r in rows} == {i: t or "" for i, t in own}
 
 
+def test_frequent_words_are_counted_without_python_workers(spark, monkeypatch):
+    docs = docs_of(spark, [(1, "one  two\tone é"), (2, None), (3, " one\ntwo "), (4, ""), (5, "three two one")])
+    monkeypatch.setattr(type(docs), "mapInArrow", None)  # a worker would hold the words of a whole batch of texts
+    assert set(byte_pairs.frequent_words(docs, size=2)) == {"one", "two"}
+    assert set(byte_pairs.frequent_words(docs, size=9)) == {"one", "two", "three", "é"}
+
+
 def test_transducer_shares_endings_and_finds_all_words():
     entries = {w.encode(): [k, k + 1][:1 + k % 2] for k, w in enumerate(["", "a", "walking", "talking", "talk", "walk", "é"])}
     lexicon = byte_pairs.Transducer(byte_pairs.Transducer.compile(entries))
