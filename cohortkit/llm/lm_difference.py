@@ -95,6 +95,21 @@ def grouped(groups: np.ndarray, n_groups: int, columns: list[np.ndarray]) -> lis
             for c in columns]
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one ``group`` after the other, from batches that are sorted by it and may cut it anywhere."""
+    held = []
+    for batch in batches:
+        groups = batch.column("group").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1), len(groups)] if len(groups) else []
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if held and held[-1].column("group")[0].as_py() != groups[a]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def repeats(keys: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """For each key, how often it occurs in all and in chosen rows."""
     _, place = np.unique(keys, return_inverse=True)
@@ -214,8 +229,13 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "
                           *map(pa.array, losses)], own.column_names)
         return pa.concat_tables([own, found])
 
-    counts = (marked.mapInArrow(send, f"group long, id {kind}, {SENT}").groupBy("group")
-              .applyInArrow(count, f"first long, id {kind}, n_words long, background double, target double"))
+    def count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches):
+            yield from count(rows).to_batches()
+
+    # One stream of rows for each task: with a stream for each group (applyInArrow), tasks were seen to wait for ever.
+    counts = (marked.mapInArrow(send, f"group long, id {kind}, {SENT}").repartition("group").sortWithinPartitions("group")
+              .mapInArrow(count_groups, f"first long, id {kind}, n_words long, background double, target double"))
     added = counts.groupBy("first").agg(F.first("id", ignorenulls=True).alias("id"), F.sum("n_words").alias("n_words"), *(F.sum(m).alias(m) for m in MODELS))
     loss = {m: F.when(F.col("n_words") > 0, F.col(m) / F.col("n_words")) for m in MODELS}
     return added.select("id", "n_words", loss["target"].alias("target_loss"), loss["background"].alias("background_loss"),

@@ -12,6 +12,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortkit.llm import (byte_pairs, decontamination, exact_dedup, jaccard_join, language_id, lm_difference, page_text, queries, secret_scan,
@@ -209,6 +210,12 @@ def test_cross_entropy_difference_counts_every_word_pair(spark, texts, numbered,
         assert [r["target_loss"], r["background_loss"]] == ([pytest.approx(l[r["id"]], abs=1e-6) for l in losses] if r["n_words"] else [None, None])
 
 
+def test_groups_are_whole_wherever_batches_cut_them():
+    batches = [pa.RecordBatch.from_pydict({"group": pa.array(g, pa.int64()), "n": pa.array(n, pa.int64())})
+               for g, n in (([], []), ([1, 1, 2], [0, 1, 2]), ([2], [3]), ([2, 4], [4, 5]), ([7], [6]))]
+    assert [t["n"].to_pylist() for t in lm_difference.whole_groups(iter(batches))] == [[0, 1], [2, 3, 4], [5], [6]]
+
+
 def test_tokens_per_section():
     # Tokens end at 3, 5 and 9; the second one lies half in each section and goes to the earlier.
     assert token_spans.tokens_per_section(np.array([3, 5, 9]), np.array([0, 4, 9])).tolist() == [2, 1, 0]
