@@ -19,6 +19,9 @@ from cohortkit.session import materialize
 
 ITEM_KEYS = ["section", "kind", "item"]
 
+#: Values that one task fills in, about.
+TASK_VALUES = 10_000_000
+
 #: Sections of a feature row: what happens over time, diagnoses, age, demographic levels.
 DYNAMIC, DIAGNOSES, AGE, LEVELS = range(4)
 
@@ -108,8 +111,10 @@ def feature_maps(visits: DataFrame, entries: DataFrame, layout: DataFrame) -> Da
 
     Each row holds all names, so their list, read once for all rows, is never larger than one row of the result.
     Only the entries are stored; full rows are made from them one at a time, whenever the result is read.
+    Stored entries are few bytes and lie in few parts, so they are spread by the size of the full rows first.
     """
     in_order = F.array_sort(F.collect_list(F.struct("position", "name")))
     names = layout.agg(F.transform(in_order, lambda e: e["name"]).alias("names")).scalar()
     stored = materialize(visits.join(sparse_rows(entries, layout), "visit_id", "left"))
-    return _filled(stored, layout).withColumn("features", F.map_from_arrays(names, "features"))
+    parts = 1 + stored.count() * layout.count() // TASK_VALUES
+    return _filled(stored.repartition(parts, "visit_id"), layout).withColumn("features", F.map_from_arrays(names, "features"))

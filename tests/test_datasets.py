@@ -162,3 +162,13 @@ def test_export_stores_entries_and_no_full_rows(spark, tmp_path, monkeypatch):
     rows = [sorted(tuple(r) for r in read_xy(spark, str(tmp_path / k)).collect()) for k in ("entries", "maps")]
     assert rows[0] == rows[1] == [(0, [0.0, 0.0, 2.0], 0), (1, [0.0, 0.0, 0.0], 0), (2, [3.0, 0.0, 0.0], 1)]
     assert sorted(tuple(r) for r in ids.collect()) == [(0, 10, 0), (1, 20, 0), (2, 30, 1)]
+
+
+def test_feature_maps_are_filled_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(encoding, "TASK_VALUES", 30)
+    visits = spark.range(40).select(F.col("id").alias("visit_id"), F.lit(0).alias("label")).coalesce(1)
+    layout = encoding.feature_layout(encoding.items_of(visits, encoding.DYNAMIC, 0, "", F.col("visit_id") % 6))
+    entries = encoding.entries_of(visits, encoding.DYNAMIC, 0, F.col("visit_id") % 6, F.lit(1))
+    rows = encoding.feature_maps(visits, entries, layout).withColumn("task", F.spark_partition_id()).collect()
+    assert all(r["features"] == {str(k): float(k == r["visit_id"] % 6) for k in range(6)} for r in rows)
+    assert len(rows) == 40 and len({r["task"] for r in rows}) > 4
