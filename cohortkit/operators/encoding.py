@@ -91,13 +91,17 @@ def sparse_rows(entries: DataFrame, layout: DataFrame, key: str = "visit_id") ->
 
 def dense_rows(visits: DataFrame, entries: DataFrame, layout: DataFrame, key: str = "visit_id") -> DataFrame:
     """The columns of ``visits`` with ``features``: one value for each position of the layout, 0 where a visit has no entry."""
-    return _filled(visits.join(sparse_rows(entries, layout, key), key, "left"), layout)
+    return _filled(visits.join(sparse_rows(entries, layout, key), key, "left"), visits.count(), layout, key)
 
 
-def _filled(rows: DataFrame, layout: DataFrame) -> DataFrame:
-    none = F.array().cast("array<struct<idx:int,v:double>>")
-    found = rows.withColumn("entries", F.coalesce("entries", none))
-    return found.withColumn("features", dense_by_index(F.col("entries"), layout.count(), F.lit(0.0))).drop("entries")
+def _filled(rows: DataFrame, n_rows: int, layout: DataFrame, key: str) -> DataFrame:
+    """``rows`` with full ``features`` in place of ``entries``.
+
+    Entries are few bytes and lie in few parts, so about ``n_rows`` rows are spread by the size they will have.
+    """
+    width, none = layout.count(), F.array().cast("array<struct<idx:int,v:double>>")
+    found = rows.repartition(1 + n_rows * width // TASK_VALUES, key).withColumn("entries", F.coalesce("entries", none))
+    return found.withColumn("features", dense_by_index(F.col("entries"), width, F.lit(0.0))).drop("entries")
 
 
 def dense_cells(visits: DataFrame, entries: DataFrame, layout: DataFrame, key: str = "visit_id") -> DataFrame:
@@ -111,10 +115,8 @@ def feature_maps(visits: DataFrame, entries: DataFrame, layout: DataFrame) -> Da
 
     Each row holds all names, so their list, read once for all rows, is never larger than one row of the result.
     Only the entries are stored; full rows are made from them one at a time, whenever the result is read.
-    Stored entries are few bytes and lie in few parts, so they are spread by the size of the full rows first.
     """
     in_order = F.array_sort(F.collect_list(F.struct("position", "name")))
     names = layout.agg(F.transform(in_order, lambda e: e["name"]).alias("names")).scalar()
     stored = materialize(visits.join(sparse_rows(entries, layout), "visit_id", "left"))
-    parts = 1 + stored.count() * layout.count() // TASK_VALUES
-    return _filled(stored.repartition(parts, "visit_id"), layout).withColumn("features", F.map_from_arrays(names, "features"))
+    return _filled(stored, stored.count(), layout, "visit_id").withColumn("features", F.map_from_arrays(names, "features"))
