flatten_time: fill hourly series in tasks sized by their grid

Symptom: flatten_time spilled while it sorted the filled hourly series of ICU stays.
Evidence: Spark's event log on 0.22 GB of tables (185,700 stays) shows all spill in one stage, 3,646 MB in memory and 530 MB on disk. Its 7 tasks were cut by the size of the stored cells, but each sorts a grid many times as large.
Fix: Stored cells are dealt by series over as many tasks as their grids need, about a million grid cells each. Infusions need one shuffle less for it. The other queries on the hourly series share this step.
Effect: at 1 GB of input CPU 867 -> 748 s, shuffle 1.98 -> 1.90 GB, spill 0.10 -> 0.00 GB, read 0.57 -> 0.60 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 805 -> 230 MB; at 6 GB of input CPU 3651 -> 3714 s, shuffle 14.99 -> 14.49 GB, spill 6.76 -> 0.00 GB, read 3.50 -> 3.72 GB, longest task 71 -> 22 s, peak JVM execution memory of a task 906 -> 740 MB; with hot keys, at 1 GB of input CPU 746 -> 770 s, shuffle 1.85 -> 1.78 GB, spill 0.06 -> 0.00 GB, read 0.60 -> 0.62 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 738 -> 263 MB.

@@ -18,6 +18,9 @@ from cohortkit.functions import floor_div
 
 SERIES_KEYS = ("visit_id", "feature")
 
+#: Cells of dense grids that one task fills and sorts, about.
+TASK_CELLS = 1_000_000
+
 
 def grid_length(hours: int, bucket: int) -> int:
     """T = floor(W / b); at least one bucket is required."""
@@ -59,6 +62,16 @@ def bucket_intervals(intervals: DataFrame, bucket: int, keys: Sequence[str], mea
                  *[F.avg(c).alias(c) for c in means]))
 
 
+def spread_series(cells: DataFrame, length: int, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """``cells``, each series in one part, in as many parts as their grids of ``length`` buckets need.
+
+    Cells are few bytes beside their grids, so parts cut by the size of the cells would
+    grow too large to sort in memory.  ``cells`` are read twice and should be stored.
+    """
+    n_series = cells.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0]
+    return cells.repartition(1 + n_series * length // TASK_CELLS, *keys)
+
+
 def densify(cells: DataFrame, length: int, values: Sequence[str], keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Every observed series gets all buckets 0..length-1; absent cells are null.
 

@@ -47,13 +47,13 @@ class SeriesBuilder:
             self.icu_window()[2], self.icu_bucket, ["visit_id", "feature", "order_id"], ["rate", "amount"]))
 
     def icu_chart_dense(self) -> DataFrame:
-        return series.densify(self.icu_chart_buckets(), self.icu_T, ["value"])
+        return series.densify(series.spread_series(self.icu_chart_buckets(), self.icu_T), self.icu_T, ["value"])
 
     def icu_chart_filled(self) -> DataFrame:
         return series.impute_series(self.icu_chart_dense(), self.impute)
 
     def icu_meds(self) -> DataFrame:
-        return series.medication_exposure(self.icu_med_buckets(), self.icu_T, "amount", "rate")
+        return series.medication_exposure(series.spread_series(self.icu_med_buckets(), self.icu_T), self.icu_T, "amount", "rate")
 
     # Hospital grid
     def hosp_window(self):

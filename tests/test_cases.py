@@ -153,6 +153,21 @@ def test_fill_mask_and_collapse(spark):
     assert series.collapse_time(long, 5).first().value == pytest.approx(8)
 
 
+def test_series_are_spread_by_the_size_of_their_grid(spark, monkeypatch):
+    monkeypatch.setattr(series, "TASK_CELLS", 48)
+    rows = [(v, f, t, float(t)) for v in (*range(20), None) for f in (5, None) for t in (3, 7, 30)]
+    cells = spark.createDataFrame(rows, "visit_id long, feature long, t int, value double").coalesce(1)
+    found = series.densify(series.spread_series(cells, 24), 24, ["value"]).withColumn("task", F.spark_partition_id()).collect()
+    tasks = {}
+    for r in found:
+        tasks.setdefault((r.visit_id, r.feature), set()).add(r.task)
+    assert len(tasks) == 42 and all(len(own) == 1 for own in tasks.values())
+    assert len(set.union(*tasks.values())) > 8
+    expected = {(v, f, t, float(t) if t in (3, 7) else None) for v, f in tasks for t in range(24)}
+    assert len(found) == len(expected) and {tuple(r)[:4] for r in found} == expected
+    assert series.spread_series(cells.limit(0), 24).count() == 0
+
+
 def _exposure(spark, orders, length, keys, means):
     df = spark.createDataFrame(orders, "visit_id long, feature long, order_id long, start_hour long, stop_hour long, amount double")
     buckets = series.bucket_intervals(df, 1, keys, means)

@@ -8,10 +8,11 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from cohortkit.operators import encoding, ordering
+from cohortkit.operators import encoding, ordering, series
 from cohortkit.operators.encoding import dense_rows, entries_of, feature_layout, items_of, sparse_rows
 from cohortkit.operators.histories import with_comorbidities
 from cohortkit.plans import feature_jobs
+from cohortkit.plans.context import JobContext
 from cohortkit.plans.dataset_jobs import build_first_day_dataset, build_readmission_dataset
 from cohortkit.plans.feature_jobs import export_xy
 from cohortkit.session import materialize
@@ -127,6 +128,13 @@ def test_first_day_dataset_sees_only_the_first_day(spark, hospital, tmp_path):
     assert not [n for n in names.values() if n.startswith(("MEDS_6", "OUT", "CHART_8", "DIAG"))]
 
 
+def test_hourly_matrix_fills_its_series_in_many_tasks(spark, hospital, monkeypatch):
+    monkeypatch.setattr(series, "TASK_CELLS", 2)
+    b = feature_jobs.FeatureBuilder(JobContext(spark, hospital))
+    rows = b.icu_chart_filled().withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 2 * 24 and len({r["task"] for r in rows}) == 2
+
+
 def test_first_day_dataset_without_some_blocks(spark, hospital, tmp_path):
     out = str(tmp_path / "out")
     build_first_day_dataset(spark, hospital, ("CHART", "PROC", "OUT", "age", "ethnicity"), out_dir=out)
