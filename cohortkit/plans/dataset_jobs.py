build_first_day_dataset: fill hourly series in tasks sized by their grid

Symptom: build_first_day_dataset spilled while it sorted the filled chart and infusion series of each stay's first day.
Evidence: Spark's event log on 0.22 GB of tables (185,700 stays) shows all spill in the stage that fills the series, 3,718 MB in memory and 510 MB on disk, with up to 453 MB held by a task.
Fix: The stored cells are dealt by series over as many tasks as their grids need before they are filled. build_readmission_dataset shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1117 -> 993 s, shuffle 2.17 -> 2.09 GB, spill 0.17 -> 0.00 GB, read 0.87 -> 0.90 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 772 -> 230 MB; at 6 GB of input CPU 3865 -> 3887 s, shuffle 16.48 -> 15.96 GB, spill 6.72 -> 0.00 GB, read 5.29 -> 5.51 GB, longest task 83 -> 20 s, peak JVM execution memory of a task 906 -> 740 MB; with hot keys, at 1 GB of input CPU 896 -> 930 s, shuffle 2.03 -> 1.96 GB, spill 0.06 -> 0.00 GB, read 0.90 -> 0.93 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 738 -> 263 MB.

@@ -32,14 +32,14 @@ def event_features(ctx: JobContext, cohort: DataFrame, window: Callable, hours:
     if "MEDS" not in leave_out:
         infusions = window(cohort, None, events.extract_infusions(ctx.table("inputevents"), cohort), hours)[2]
         meds = materialize(series.bucket_intervals(infusions.where(F.col("start_hour") < hours), 1, ["visit_id", "feature", "order_id"], ["rate", "amount"]))
-        cells["MEDS"] = meds, series.medication_exposure(meds, hours)
+        cells["MEDS"] = meds, series.medication_exposure(series.spread_series(meds, hours), hours)
     if "CHART" not in leave_out:
         # Unit shares and percentiles need all chart values; everything else is cut to the window on its way.
         chart = materialize(events.extract_chart_events(ctx.table("chartevents"), cohort).drop("event_ts"))
         chart = cleaning.dominant_unit_filter(chart, 0.95)
         chart = cleaning.apply_outlier_bounds(chart, cleaning.outlier_bounds(chart, 0, 98), outliers)
         chart = materialize(series.bucket_measurements(window(cohort, chart, None, hours)[1], hours, 1))
-        cells["CHART"] = chart, series.impute_series(series.densify(chart, hours, ["value"]))
+        cells["CHART"] = chart, series.impute_series(series.densify(series.spread_series(chart, hours), hours, ["value"]))
     for name, table, extract in (("PROC", "procedureevents", events.extract_icu_procedures), ("OUT", "outputevents", events.extract_output_events)):
         if name not in leave_out:
             found = materialize(series.bucket_presence(window(cohort, extract(ctx.table(table), cohort), None, hours)[1], hours, 1))

@@ -8,12 +8,12 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from cohortkit.operators import encoding, ordering, series
+from cohortkit.operators import encoding, ordering, series, windows
 from cohortkit.operators.encoding import dense_rows, entries_of, feature_layout, items_of, sparse_rows
 from cohortkit.operators.histories import with_comorbidities
 from cohortkit.plans import feature_jobs
 from cohortkit.plans.context import JobContext
-from cohortkit.plans.dataset_jobs import build_first_day_dataset, build_readmission_dataset
+from cohortkit.plans.dataset_jobs import build_first_day_dataset, build_readmission_dataset, event_features
 from cohortkit.plans.feature_jobs import export_xy
 from cohortkit.session import materialize
 from cohortkit.sources.xy import read_xy
@@ -135,6 +135,14 @@ def test_hourly_matrix_fills_its_series_in_many_tasks(spark, hospital, monkeypat
     assert len(rows) == 2 * 24 and len({r["task"] for r in rows}) == 2
 
 
+def test_first_day_events_fill_their_series_in_many_tasks(spark, hospital, monkeypatch):
+    monkeypatch.setattr(series, "TASK_CELLS", 2)
+    ctx = JobContext(spark, hospital)
+    _, _, entries = event_features(ctx, ctx.cohort("icu", "long_stay"), windows.window_first_hours, 24, "clip", ("MEDS", "PROC", "OUT"))
+    rows = entries[0].withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 2 * 24 and len({r["task"] for r in rows}) == 2
+
+
 def test_first_day_dataset_without_some_blocks(spark, hospital, tmp_path):
     out = str(tmp_path / "out")
     build_first_day_dataset(spark, hospital, ("CHART", "PROC", "OUT", "age", "ethnicity"), out_dir=out)
